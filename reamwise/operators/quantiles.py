@@ -67,11 +67,19 @@ def quartile_cut_points(df: DataFrame, value: str) -> Column:
     return cuts.select(F.array("q25", "q50", "q75")).scalar()
 
 
-def score_above(value: Column, cuts: Column) -> Column:
+def count_cut_points(cuts: Column, n: int, test) -> Column:
+    """How many of the ``n`` elements of ``cuts`` pass ``test`` (NULL elements never do)."""
+    total = F.lit(0)
+    for i in range(1, n + 1):
+        total = total + F.when(test(F.element_at(cuts, i)), 1).otherwise(0)
+    return total
+
+
+def score_above(value: Column, cuts: Column, n: int = 3) -> Column:
     """1 plus the number of cut points strictly below ``value``."""
-    return (F.size(F.filter(cuts, lambda c: value.cast("double") > c)) + 1).cast("int")
+    return (count_cut_points(cuts, n, lambda c: value.cast("double") > c) + 1).cast("int")
 
 
-def score_below(value: Column, cuts: Column) -> Column:
+def score_below(value: Column, cuts: Column, n: int = 3) -> Column:
     """1 plus the number of cut points strictly above ``value``."""
-    return (F.size(F.filter(cuts, lambda c: value.cast("double") < c)) + 1).cast("int")
+    return (count_cut_points(cuts, n, lambda c: value.cast("double") < c) + 1).cast("int")

@@ -35,7 +35,10 @@ def running_sum(df: DataFrame, group: list[str], key: Column, order: list[Column
         sliced = join_on_keys(keyed, keyed.groupBy(*group).agg(sketch), group, "left")
     else:
         sliced = keyed.withColumn("_bounds", keyed.agg(sketch).scalar())
-    sliced = sliced.withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))).drop("_bounds")
+    below = F.lit(0)
+    for i in range(1, ranges):
+        below = below + F.when(F.element_at("_bounds", i) < F.col("_key"), 1).otherwise(0)
+    sliced = sliced.withColumn("_slice", below).drop("_bounds")
     within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local", F.sum(value).over(within))
     totals = sliced.groupBy(*group, "_slice").agg(F.sum(value).alias("_slice_total"))
