@@ -1,8 +1,10 @@
 """Report entry points taking ``(spark, data_folder)``.
 
-Each function here builds a :class:`~reamwise.model.Model` over the folder
-holding the raw tables and returns the named report with its default
-parameters, as a lazy DataFrame.
+Each function builds a :class:`~reamwise.model.Model` over the folder holding
+the raw tables (one ``<table>.parquet`` each) and returns the named report
+with its default parameters, as a lazy DataFrame.  Jobs that write tables
+(ingestion, merges, publishing, streams) keep them under the shared
+checkpoint folder of the session unless told otherwise.
 """
 
 from __future__ import annotations
@@ -10,8 +12,280 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reamwise.model import Model
-from reamwise.plans import sales
+from reamwise.plans import accounts, quality, reps, sales, satisfaction, web
 
 
+# ---------------------------------------------------------------- sales
+
 def revenue_by_territory(spark: SparkSession, base: str) -> DataFrame:
     return sales.revenue_by_territory(Model(spark, base))
+
+
+def revenue_territory_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_territory_rollup(Model(spark, base))
+
+
+def sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sales_summary(Model(spark, base))
+
+
+def revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_by_month(Model(spark, base))
+
+
+def revenue_growth(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_growth(Model(spark, base))
+
+
+def revenue_running_total(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_running_total(Model(spark, base))
+
+
+def revenue_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_seasonality(Model(spark, base))
+
+
+def paper_type_mix(spark: SparkSession, base: str) -> DataFrame:
+    return sales.paper_type_mix(Model(spark, base))
+
+
+def top_accounts_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return sales.top_accounts_by_revenue(Model(spark, base))
+
+
+def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return sales.order_value_percentiles(Model(spark, base))
+
+
+def order_amount_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    return sales.order_amount_quantiles_approx(Model(spark, base))
+
+
+def order_time_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return sales.order_time_heatmap(Model(spark, base))
+
+
+def revenue_cube(spark: SparkSession, base: str) -> DataFrame:
+    return sales.revenue_cube(Model(spark, base))
+
+
+def price_compliance(spark: SparkSession, base: str) -> DataFrame:
+    return sales.price_compliance(Model(spark, base))
+
+
+def stratified_order_sample(spark: SparkSession, base: str) -> DataFrame:
+    return sales.stratified_order_sample(Model(spark, base))
+
+
+def order_change_rate(spark: SparkSession, base: str) -> DataFrame:
+    return sales.order_change_rate(Model(spark, base))
+
+
+def order_lines_unpivot(spark: SparkSession, base: str) -> DataFrame:
+    return sales.order_lines_unpivot(Model(spark, base))
+
+
+# ---------------------------------------------------------------- accounts
+
+def account_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_lifetime_value(Model(spark, base))
+
+
+def top_accounts_by_territory(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.top_accounts_by_territory(Model(spark, base))
+
+
+def account_spend_tiers(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_spend_tiers(Model(spark, base))
+
+
+def account_rfm(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_rfm(Model(spark, base))
+
+
+def account_order_cadence(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_order_cadence(Model(spark, base))
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.cohort_retention(Model(spark, base))
+
+
+def inactive_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.inactive_accounts(Model(spark, base))
+
+
+def revenue_concentration_abc(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.revenue_concentration_abc(Model(spark, base))
+
+
+def industry_profile(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.industry_profile(Model(spark, base))
+
+
+def time_to_first_order(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.time_to_first_order(Model(spark, base))
+
+
+def repeat_purchase_rate(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.repeat_purchase_rate(Model(spark, base))
+
+
+def account_dimension(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_dimension(Model(spark, base))
+
+
+def duplicate_account_names(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.duplicate_account_names(Model(spark, base))
+
+
+# ---------------------------------------------------------------- reps
+
+def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_scorecard(Model(spark, base))
+
+
+def rep_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_leaderboard(Model(spark, base))
+
+
+def rep_vs_peers(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_vs_peers(Model(spark, base))
+
+
+def rep_yearly_growth(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_yearly_growth(Model(spark, base))
+
+
+def rep_performance_tiers(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_performance_tiers(Model(spark, base))
+
+
+def rep_account_dependency(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_account_dependency(Model(spark, base))
+
+
+def rep_quota_attainment(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_quota_attainment(Model(spark, base))
+
+
+def rep_team_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_team_rollup(Model(spark, base))
+
+
+def rep_revenue_at_order_time(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_revenue_at_order_time(Model(spark, base))
+
+
+def rep_ticket_handling(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_ticket_handling(Model(spark, base))
+
+
+def rep_tenure_ramp(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_tenure_ramp(Model(spark, base))
+
+
+def csat_by_rep(spark: SparkSession, base: str) -> DataFrame:
+    return reps.csat_by_rep(Model(spark, base))
+
+
+def reps_by_satisfaction_and_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return reps.reps_by_satisfaction_and_revenue(Model(spark, base))
+
+
+# ---------------------------------------------------------------- web
+
+def web_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return web.web_sessions(Model(spark, base))
+
+
+def channel_mix_by_account(spark: SparkSession, base: str) -> DataFrame:
+    return web.channel_mix_by_account(Model(spark, base))
+
+
+def account_web_engagement(spark: SparkSession, base: str) -> DataFrame:
+    return web.account_web_engagement(Model(spark, base))
+
+
+def high_frequency_visitors(spark: SparkSession, base: str) -> DataFrame:
+    return web.high_frequency_visitors(Model(spark, base))
+
+
+def monthly_active_accounts_approx(spark: SparkSession, base: str) -> DataFrame:
+    return web.monthly_active_accounts_approx(Model(spark, base))
+
+
+def frequent_query_strings_approx(spark: SparkSession, base: str) -> DataFrame:
+    return web.frequent_query_strings_approx(Model(spark, base))
+
+
+def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
+    return web.feed_arrival_lag(Model(spark, base))
+
+
+def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return web.last_touch_attribution(Model(spark, base))
+
+
+def linear_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return web.linear_touch_attribution(Model(spark, base))
+
+
+def web_funnel_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return web.web_funnel_by_channel(Model(spark, base))
+
+
+def visit_to_order_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return web.visit_to_order_conversion(Model(spark, base))
+
+
+# ---------------------------------------------------------------- satisfaction
+
+def nps_by_territory(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.nps_by_territory(Model(spark, base))
+
+
+def nps_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.nps_monthly_trend(Model(spark, base))
+
+
+def survey_response_rate(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.survey_response_rate(Model(spark, base))
+
+
+def ticket_resolution_sla(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.ticket_resolution_sla(Model(spark, base))
+
+
+def ticket_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.ticket_backlog_by_day(Model(spark, base))
+
+
+def ticket_category_trend(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.ticket_category_trend(Model(spark, base))
+
+
+def reorder_after_ticket(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.reorder_after_ticket(Model(spark, base))
+
+
+def at_risk_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.at_risk_accounts(Model(spark, base))
+
+
+def account_health_profile(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.account_health_profile(Model(spark, base))
+
+
+def comment_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    return satisfaction.comment_word_counts(Model(spark, base))
+
+
+# ---------------------------------------------------------------- quality
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.data_quality_report(Model(spark, base))
+
+
+def sql_report_views(spark: SparkSession, base: str) -> DataFrame:
+    return quality.sql_report_views(Model(spark, base))
