@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reamwise.model import Model
-from reamwise.plans import accounts, quality, reps, sales, satisfaction, web
+from reamwise.plans import accounts, publishing, quality, reps, sales, satisfaction, web
+from reamwise.session import table_home
+from reamwise.sources import ingest
+from reamwise.sources.current_table import merge_current_orders, read_current_orders
+from reamwise.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- sales
@@ -289,3 +293,38 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_report_views(spark: SparkSession, base: str) -> DataFrame:
     return quality.sql_report_views(Model(spark, base))
+
+
+# ---------------------------------------------------------------- tables
+
+def ingest_orders_feed(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or table_home(spark, base, "orders_feed")
+    return ingest.ingest_orders_feed(read_table(spark, base, "orders_feed"), out)
+
+
+def ingest_web_visits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or table_home(spark, base, "web_visits")
+    return ingest.ingest_web_visits(read_table(spark, base, "web_visits"), out)
+
+
+def ingest_survey_responses(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or table_home(spark, base, "survey_responses")
+    return ingest.ingest_survey_responses(read_table(spark, base, "survey_responses"), out)
+
+
+def ingest_support_tickets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or table_home(spark, base, "support_tickets")
+    return ingest.ingest_support_tickets(read_table(spark, base, "support_tickets"), out)
+
+
+def current_orders_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the feed, then merge its accepted versions into the current-orders table."""
+    out = out_dir or table_home(spark, base, "orders_feed")
+    accepted = ingest.ingest_orders_feed(read_table(spark, base, "orders_feed"), out)
+    merge_current_orders(spark, f"{out}/current", accepted)
+    return read_current_orders(spark, f"{out}/current")
+
+
+def publish_territory_monthly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or table_home(spark, base, "territory_monthly")
+    return publishing.publish_territory_monthly(Model(spark, base), out)

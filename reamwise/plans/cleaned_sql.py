@@ -110,3 +110,26 @@ clean_tickets_h AS (
   FROM clean_tickets
 )
 """
+
+# The ingested tables themselves, in their documented column order.
+ACCEPTED_VERSIONS_SQL = CLEANED_VIEWS + """
+SELECT order_id, version, account_id, occurred_at, received_at, status, standard_qty, gloss_qty, poster_qty,
+       total_qty, standard_amt_usd, gloss_amt_usd, poster_amt_usd, total_amt_usd, notes
+FROM accepted
+"""
+
+CLEAN_VISITS_SQL = CLEANED_VIEWS + """
+SELECT visit_id, account_id, occurred_at, received_at, visit_date, channel, page, query_string, device
+FROM clean_visits
+"""
+
+VALID_RESPONSES_SQL = CLEANED_VIEWS + """
+SELECT response_id, account_id, order_id, submitted_at, nps_score, csat, comment, survey_channel
+FROM valid_responses
+"""
+
+CLEAN_TICKETS_SQL = CLEANED_VIEWS + """
+SELECT ticket_id, account_id, order_id, assignee_rep_id, opened_at, first_response_at, closed_at, status,
+       priority, category, subject, is_open, invalid, response_hours, resolution_hours
+FROM clean_tickets_h
+"""

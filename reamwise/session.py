@@ -55,3 +55,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def table_home(spark: SparkSession, source: str, name: str) -> str:
+    """Stable folder, under the shared checkpoint root, for a job's tables over one data source.
+
+    The same source always maps to the same folder, so rerunning a job
+    rewrites its own tables instead of creating new ones.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/reamwise/tables/{digest}/{name}"
