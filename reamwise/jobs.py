@@ -16,7 +16,8 @@ from reamwise.plans import accounts, publishing, quality, reps, sales, satisfact
 from reamwise.session import table_home
 from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
-from reamwise.sources.tables import read_table
+from reamwise.sources.tables import read_table, table_path
+from reamwise.streaming import orders as order_streams
 
 
 # ---------------------------------------------------------------- sales
@@ -328,3 +329,17 @@ def current_orders_upsert(spark: SparkSession, base: str, out_dir: str | None =
 def publish_territory_monthly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "territory_monthly")
     return publishing.publish_territory_monthly(Model(spark, base), out)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_current_orders(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the order feed into the current-orders table; reruns resume from the checkpoint."""
+    out = out_dir or table_home(spark, base, "order_stream_current")
+    return order_streams.stream_current_orders(spark, table_path(base, "orders_feed"), out)
+
+
+def stream_daily_revenue(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the order feed into daily live revenue; reruns resume from the checkpoint."""
+    out = out_dir or table_home(spark, base, "order_stream_daily")
+    return order_streams.stream_daily_revenue(spark, table_path(base, "orders_feed"), out)

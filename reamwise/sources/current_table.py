@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reamwise.model import current_order_rows
 from reamwise.operators.versions import latest_by
@@ -43,10 +44,11 @@ def merge_partitioned(spark: SparkSession, table: str, incoming: DataFrame, key:
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.repartition(partition).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
+    # Touched partition values: one per calendar day at most, so a small list.
+    touched_values = [r[0] for r in staged.select(partition).distinct().collect()]
     replace_partitions(staged.repartition(partition), table, [partition])
-    result = spark.read.parquet(table).join(staged.select(partition).distinct(), partition, "left_semi")
     remove_own(spark, staging)
-    return result.select(*cols)
+    return spark.read.parquet(table).filter(F.col(partition).isin(touched_values)).select(*cols)
 
 
 def merge_current_orders(spark: SparkSession, table: str, accepted: DataFrame) -> DataFrame:
