@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reamwise.model import Model
-from reamwise.plans import accounts, publishing, quality, reps, sales, satisfaction, web
+from reamwise.plans import accounts, learning, publishing, quality, reps, sales, satisfaction, web
 from reamwise.session import table_home
 from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
@@ -343,3 +343,21 @@ def stream_daily_revenue(spark: SparkSession, base: str, out_dir: str | None = N
     """Stream the order feed into daily live revenue; reruns resume from the checkpoint."""
     out = out_dir or table_home(spark, base, "order_stream_daily")
     return order_streams.stream_daily_revenue(spark, table_path(base, "orders_feed"), out)
+
+
+# ---------------------------------------------------------------- learned models
+
+def account_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    return learning.account_segments_kmeans(Model(spark, base))
+
+
+def churn_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    return learning.churn_risk_model(Model(spark, base))
+
+
+def detractor_comment_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return learning.detractor_comment_classifier(Model(spark, base))
+
+
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return learning.demand_forecast(Model(spark, base))
