@@ -144,6 +144,14 @@ def duplicate_account_names(spark: SparkSession, base: str) -> DataFrame:
     return accounts.duplicate_account_names(Model(spark, base))
 
 
+def similar_account_names(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.similar_account_names(Model(spark, base))
+
+
+def nearest_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.nearest_accounts(Model(spark, base))
+
+
 # ---------------------------------------------------------------- reps
 
 def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from reamwise.functions.calendar import calendar_months, month_start
 from reamwise.functions.measures import money, ratio, zero
 from reamwise.model import Model
-from reamwise.operators.joins import join_on_keys
 from reamwise.operators.quantiles import exact_percentiles, quartile_cut_points, score_above, score_below
 from reamwise.operators.running import running_sum
+from reamwise.operators.similarity import close_pairs
+from reamwise.operators.spatial import nearest_neighbours
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 
 
@@ -435,4 +436,49 @@ FROM accounts_dim QUALIFY count(*) OVER (PARTITION BY name_key) >= 2
 """
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["join_on_keys"]
+
+
+MIN_FUZZY_LENGTH = 6
+
+
+def similar_account_names(m: Model, max_distance: int = 2, min_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
+    """Pairs of accounts whose name keys differ by one or two character edits.
+
+    Exact matches are left to :func:`duplicate_account_names`; keys shorter
+    than ``min_length`` characters are not compared.  Candidate pairs come
+    from exact deletion-variant blocking, so no pair is missed and no pair
+    of unrelated names is measured.
+    """
+    dim = (m.accounts_dim.filter(F.char_length("name_key") >= min_length)
+           .select("account_id", "name_key"))
+    pairs = close_pairs(dim, "name_key", max_distance)
+    a = dim.select(F.col("account_id").alias("id_a"), F.col("name_key").alias("key_a"))
+    b = dim.select(F.col("account_id").alias("id_b"), F.col("name_key").alias("key_b"))
+    joined = pairs.join(a, "key_a").join(b, "key_b")
+    first = F.col("id_a") < F.col("id_b")
+    return joined.select(
+        F.least("id_a", "id_b").alias("account_a"), F.greatest("id_a", "id_b").alias("account_b"),
+        F.when(first, F.col("key_a")).otherwise(F.col("key_b")).alias("name_key_a"),
+        F.when(first, F.col("key_b")).otherwise(F.col("key_a")).alias("name_key_b"),
+        F.col("distance").cast("int"))
+
+
+def nearest_accounts(m: Model, k: int = 3) -> DataFrame:
+    """For each located account, its k nearest other accounts by haversine distance (km)."""
+    located = m.raw("accounts").filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return nearest_neighbours(located, "account_id", "latitude", "longitude", k)
+
+
+NEAREST_ACCOUNTS_SQL = """
+WITH located AS (SELECT account_id, latitude, longitude FROM accounts WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT a.account_id, b.account_id AS neighbor_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_km
+  FROM located a JOIN located b ON a.account_id <> b.account_id
+)
+SELECT account_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY distance_km, neighbor_id) AS rank FROM pairs)
+WHERE rank <= 3
+"""
