@@ -144,6 +144,14 @@ def duplicate_account_names(spark: SparkSession, base: str) -> DataFrame:
     return accounts.duplicate_account_names(Model(spark, base))
 
 
+def account_churn_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_churn_by_month(Model(spark, base))
+
+
+def account_owner_intervals(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_owner_intervals(Model(spark, base))
+
+
 def similar_account_names(spark: SparkSession, base: str) -> DataFrame:
     return accounts.similar_account_names(Model(spark, base))
 

@@ -482,3 +482,42 @@ SELECT account_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance_km FROM
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY distance_km, neighbor_id) AS rank FROM pairs)
 WHERE rank <= 3
 """
+
+
+def account_churn_by_month(m: Model, min_age_months: int = 3, as_of: str | None = None) -> DataFrame:
+    """Per month, active accounts and those whose last live order ever fell in that month.
+
+    Months closer than ``min_age_months`` calendar months to the as_of month
+    are left out, because their accounts have had no time to return.
+    """
+    day = m.as_of_or(as_of)
+    active = m.live_orders.select("account_id", month_start(F.col("order_date")).alias("month")).distinct()
+    last = active.groupBy("account_id").agg(F.max("month").alias("last_month"))
+    rows = (active.join(last, "account_id", "left")
+            .filter(calendar_months(F.col("month"), day) >= min_age_months))
+    per = rows.groupBy("month").agg(
+        F.count("*").alias("n_active"),
+        F.count_if(F.col("month") == F.col("last_month")).alias("n_lost"))
+    return per.select("month", F.col("n_active").cast("bigint"), F.col("n_lost").cast("bigint"),
+                      ratio("n_lost", "n_active").alias("lost_share"))
+
+
+ACCOUNT_CHURN_BY_MONTH_SQL = CLEANED_VIEWS + """
+, active AS (SELECT DISTINCT account_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM live),
+last AS (SELECT account_id, max(month) AS last_month FROM active GROUP BY 1)
+SELECT a.month, CAST(count(*) AS BIGINT) AS n_active,
+       CAST(count(*) FILTER (WHERE a.month = l.last_month) AS BIGINT) AS n_lost,
+       count(*) FILTER (WHERE a.month = l.last_month) / CAST(count(*) AS DOUBLE) AS lost_share
+FROM active a LEFT JOIN last l ON a.account_id IS NOT DISTINCT FROM l.account_id
+WHERE (year((SELECT as_of FROM as_of_date)) * 12 + month((SELECT as_of FROM as_of_date)))
+      - (year(a.month) * 12 + month(a.month)) >= 3
+GROUP BY 1
+"""
+
+
+def account_owner_intervals(m: Model) -> DataFrame:
+    """Cleaned, non-overlapping ownership periods per account (see :mod:`reamwise.operators.intervals`)."""
+    return m.owner_intervals
+
+
+ACCOUNT_OWNER_INTERVALS_SQL = CLEANED_VIEWS + "SELECT account_id, rep_id, valid_from, valid_to FROM owner_intervals\n"

@@ -17,6 +17,8 @@ CHECKED = [
     ("repeat_purchase_rate", accounts.repeat_purchase_rate, accounts.REPEAT_PURCHASE_RATE_SQL),
     ("account_dimension", accounts.account_dimension, accounts.ACCOUNT_DIMENSION_SQL),
     ("duplicate_account_names", accounts.duplicate_account_names, accounts.DUPLICATE_ACCOUNT_NAMES_SQL),
+    ("account_churn_by_month", accounts.account_churn_by_month, accounts.ACCOUNT_CHURN_BY_MONTH_SQL),
+    ("account_owner_intervals", accounts.account_owner_intervals, accounts.ACCOUNT_OWNER_INTERVALS_SQL),
 ]
 
 
