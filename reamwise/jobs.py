@@ -18,6 +18,7 @@ from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
 from reamwise.sources.tables import read_table, table_path
 from reamwise.streaming import orders as order_streams
+from reamwise.streaming import visits as visit_streams
 
 
 # ---------------------------------------------------------------- sales
@@ -377,3 +378,15 @@ def detractor_comment_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return learning.demand_forecast(Model(spark, base))
+
+
+def stream_channel_hourly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream web visits into hourly channel counts; reruns resume from the checkpoint."""
+    out = out_dir or table_home(spark, base, "visit_stream_hourly")
+    return visit_streams.stream_channel_hourly(spark, table_path(base, "web_visits"), out)
+
+
+def stream_web_sessions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stream web visits into sessions; reruns resume from the checkpoint."""
+    out = out_dir or table_home(spark, base, "visit_stream_sessions")
+    return visit_streams.stream_web_sessions(spark, table_path(base, "web_visits"), out)
