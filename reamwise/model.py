@@ -25,25 +25,40 @@ from pyspark.sql import functions as F
 
 from reamwise.functions.text import clean_name, name_key
 from reamwise.operators.intervals import non_overlapping_periods
-from reamwise.operators.versions import latest_by
 from reamwise.sources import ingest
 from reamwise.sources.tables import read_table
 
 PAPER_TYPES = ("standard", "gloss", "poster")
 
 
+# Codes of the accepted statuses, so the latest-version choice stays fixed-width.
+STATUS_CODES = {"placed": 0, "amended": 1, "cancelled": 2}
+VERSION_VALUES = ["account_id", "occurred_at", "received_at", "standard_qty", "gloss_qty", "poster_qty",
+                  "standard_amt_usd", "gloss_amt_usd", "poster_amt_usd"]
+
+
 def current_order_rows(accepted: DataFrame) -> DataFrame:
     """The current state of each order: its accepted version with the highest number.
 
-    Quantities count NULL as 0 and total_qty is recomputed from them; the order
-    amount is the sum of the three paper amounts with NULL as 0.  The result
-    depends only on the set of accepted versions, not on arrival order.
+    ``accepted`` may hold repeated copies of a version.  The choice is one
+    hash aggregation of per-column ``max_by(value, version)`` over
+    fixed-width values (status travels as a small code), so it combines
+    map-side and copies or older versions never cross the shuffle.
+    Quantities count NULL as 0 and total_qty is recomputed from them; the
+    order amount is the sum of the three paper amounts with NULL as 0.  The
+    result depends only on the set of accepted versions, not on arrival order.
     """
-    latest = latest_by(accepted, ["order_id"], ["version"],
-                       ["version", "account_id", "occurred_at", "received_at", "status",
-                        "standard_qty", "gloss_qty", "poster_qty",
-                        "standard_amt_usd", "gloss_amt_usd", "poster_amt_usd"])
-    return current_order_columns(latest)
+    code = F.lit(None).cast("int")
+    for name, value in STATUS_CODES.items():
+        code = F.when(F.col("status") == name, F.lit(value)).otherwise(code)
+    latest = (accepted.withColumn("_status", code)
+              .groupBy("order_id")
+              .agg(F.max("version").alias("version"),
+                   *[F.max_by(c, "version").alias(c) for c in [*VERSION_VALUES, "_status"]]))
+    status = F.lit(None).cast("string")
+    for name, value in STATUS_CODES.items():
+        status = F.when(F.col("_status") == value, F.lit(name)).otherwise(status)
+    return current_order_columns(latest.withColumn("status", status).drop("_status"))
 
 
 def current_order_columns(latest: DataFrame) -> DataFrame:
@@ -90,10 +105,15 @@ class Model:
     def accepted_versions(self) -> DataFrame:
         return ingest.order_feed_rows(self.raw("orders_feed")).accepted
 
+    @cached_property
+    def valid_versions(self) -> DataFrame:
+        """Accepted feed rows before repeated copies are removed."""
+        return ingest.order_feed_rows(self.raw("orders_feed")).valid
+
     @cached_property
     def current_orders_wide(self) -> DataFrame:
         """Current orders with the chosen version's per-paper amounts kept."""
-        return current_order_rows(self.accepted_versions)
+        return current_order_rows(self.valid_versions)
 
     @cached_property
     def current_orders(self) -> DataFrame:

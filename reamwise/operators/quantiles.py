@@ -63,8 +63,22 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def quartile_cut_points(df: DataFrame, value: str) -> Column:
     """Array of the 25th, 50th and 75th percentiles of ``value`` over all rows, as a scalar subquery."""
-    cuts = exact_percentiles(df, [], value, QUARTILES)
-    return cuts.select(F.array("q25", "q50", "q75")).scalar()
+    return quartile_cuts(df, [value])[value]
+
+
+def quartile_cuts(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Quartile cut points of several columns from one pass, as fields of one scalar subquery.
+
+    The columns are stacked into (measure, value) rows, so one exact
+    percentile computation grouped by measure serves them all.
+    """
+    stacked = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in columns])).alias("s"))
+        .select("s.*"))
+    q = exact_percentiles(stacked, ["measure"], "v", QUARTILES)
+    one = q.agg(*[F.max(F.when(F.col("measure") == c, F.array("q25", "q50", "q75"))).alias(c) for c in columns])
+    row = one.select(F.struct(*columns).alias("cuts")).scalar()
+    return {c: row.getField(c) for c in columns}
 
 
 def count_cut_points(cuts: Column, n: int, test) -> Column:

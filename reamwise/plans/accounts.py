@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reamwise.functions.calendar import calendar_months, month_start
 from reamwise.functions.measures import money, ratio, zero
 from reamwise.model import Model
-from reamwise.operators.quantiles import exact_percentiles, quartile_cut_points, score_above, score_below
+from reamwise.operators.quantiles import exact_percentiles, quartile_cuts, score_above, score_below
 from reamwise.operators.running import running_sum
 from reamwise.operators.similarity import close_pairs
 from reamwise.operators.spatial import nearest_neighbours
@@ -127,9 +127,8 @@ def account_rfm(m: Model, as_of: str | None = None) -> DataFrame:
                 F.sum("amount_usd").alias("revenue_usd"))
            .select("account_id", F.datediff(day, "last").cast("int").alias("recency_days"),
                    F.col("n_orders").cast("bigint"), money("revenue_usd").alias("revenue_usd")))
-    r_cuts = quartile_cut_points(per, "recency_days")
-    f_cuts = quartile_cut_points(per, "n_orders")
-    m_cuts = quartile_cut_points(per, "revenue_usd")
+    cuts = quartile_cuts(per, ["recency_days", "n_orders", "revenue_usd"])
+    r_cuts, f_cuts, m_cuts = cuts["recency_days"], cuts["n_orders"], cuts["revenue_usd"]
     scored = per.select("*", score_below(F.col("recency_days"), r_cuts).alias("r_score"),
                         score_above(F.col("n_orders"), f_cuts).alias("f_score"),
                         score_above(F.col("revenue_usd"), m_cuts).alias("m_score"))

@@ -17,7 +17,7 @@ from reamwise.functions.scores import nps_aggregates, nps_value
 from reamwise.model import Model
 from reamwise.operators.hierarchy import ancestor_pairs
 from reamwise.operators.intervals import value_at
-from reamwise.operators.quantiles import exact_percentiles, quartile_cut_points, score_above
+from reamwise.operators.quantiles import exact_percentiles, quartile_cuts, score_above
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 
 
@@ -407,8 +407,8 @@ def reps_by_satisfaction_and_revenue(m: Model) -> DataFrame:
     """Each rep in a 4 x 4 grid of revenue and CSAT quartiles over reps with a CSAT."""
     both = (rep_scorecard(m).select("rep_id", "revenue_usd")
             .join(csat_by_rep(m).filter(F.col("avg_csat").isNotNull()).select("rep_id", "avg_csat"), "rep_id"))
-    rev_cuts = quartile_cut_points(both, "revenue_usd")
-    csat_cuts = quartile_cut_points(both, "avg_csat")
+    cuts = quartile_cuts(both, ["revenue_usd", "avg_csat"])
+    rev_cuts, csat_cuts = cuts["revenue_usd"], cuts["avg_csat"]
     return both.select("rep_id", "revenue_usd", "avg_csat",
                        score_above(F.col("revenue_usd"), rev_cuts).alias("revenue_quartile"),
                        score_above(F.col("avg_csat"), csat_cuts).alias("csat_quartile"))

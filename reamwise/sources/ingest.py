@@ -31,10 +31,15 @@ QUANTITY_COLUMNS = ("standard_qty", "gloss_qty", "poster_qty")
 
 @dataclass(frozen=True)
 class Split:
-    """Accepted rows and quarantined rows (with a ``reason`` column) of one input."""
+    """Accepted rows and quarantined rows (with a ``reason`` column) of one input.
+
+    ``valid`` holds the accepted rows before repeated copies are removed,
+    for consumers that combine copies themselves.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    valid: DataFrame | None = None
 
 
 def normalised_status(col: Column) -> Column:
@@ -74,12 +79,12 @@ def order_feed_rows(feed: DataFrame) -> Split:
     """
     cols = ORDERS_FEED.fieldNames()
     tagged = feed.select(*cols).withColumn("reason", order_rejection_reason(feed))
-    accepted = (tagged.filter(F.col("reason").isNull())
-                .withColumn("status", normalised_status(F.col("status")))
-                .select(*cols)
-                .dropDuplicates(["order_id", "version"]))
+    valid = (tagged.filter(F.col("reason").isNull())
+             .withColumn("status", normalised_status(F.col("status")))
+             .select(*cols))
+    accepted = valid.dropDuplicates(["order_id", "version"])
     rejected = tagged.filter(F.col("reason").isNotNull()).dropDuplicates()
-    return Split(accepted, rejected)
+    return Split(accepted, rejected, valid)
 
 
 def ingest_orders_feed(feed: DataFrame, out_dir: str) -> DataFrame:

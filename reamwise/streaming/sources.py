@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reamwise.sources.files import is_dir, is_file
+
 
 def read_stream(spark: SparkSession, schema: StructType, path: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,12 +19,12 @@ def read_stream(spark: SparkSession, schema: StructType, path: str,
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.replace("file:", "")
-    if os.path.isfile(local):
+    has_glob = any(ch in path for ch in "*?[")
+    if not has_glob and is_file(spark, path):
         # A file stream source needs a folder or a glob; a one-character class
         # turns the file name into a glob that matches exactly that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    if not os.path.isdir(local):
+    if has_glob or not is_dir(spark, path):
         parts = path.rstrip("/").split("/")
         fixed = []
         for part in parts[:-1]:
