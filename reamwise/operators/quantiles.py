@@ -17,21 +17,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reamwise.operators.running import running_sum
+from reamwise.operators.running import DEFAULT_RANGES, running_sum
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str | Column,
-                      fractions: dict[str, float], count_as: str | None = None) -> DataFrame:
+                      fractions: dict[str, float], count_as: str | None = None,
+                      ranges: int = DEFAULT_RANGES) -> DataFrame:
     """One row per group with a non-NULL value: one double column per fraction.
 
     ``fractions`` maps output column names to fractions in [0, 1].  With
     ``count_as`` the number of non-NULL values is returned as well.
+    ``ranges`` is passed to the running count: 1 suits many small groups.
     """
     v = F.col(value) if isinstance(value, str) else value
     counts = (df.select(*group, v.cast("double").alias("_v"))
               .filter(F.col("_v").isNotNull())
               .groupBy(*group, "_v").agg(F.count("*").alias("_c")))
-    ranked = running_sum(counts, group, F.col("_v"), [F.col("_v")], "_c", out="_cum", total="_n")
+    ranked = running_sum(counts, group, F.col("_v"), [F.col("_v")], "_c", out="_cum", total="_n", ranges=ranges)
     first_pos = F.col("_cum") - F.col("_c")
     last_pos = F.col("_cum") - 1
     wanted = []

@@ -26,10 +26,17 @@ def running_sum(df: DataFrame, group: list[str], key: Column, order: list[Column
 
     Rows are ordered within each ``group`` by ``order``, whose first term must
     sort like the numeric ``key`` (ascending).  ``ranges`` bounds how many
-    parallel slices one group is cut into.
+    parallel slices one group is cut into; use 1 when there are many groups,
+    none of which can grow large (one slice per group, no sketch).
     """
-    probs = [i / ranges for i in range(1, ranges)]
     keyed = df.withColumn("_key", key.cast("double"))
+    if ranges <= 1:
+        # Many small groups: one slice per group, a plain window partitioned by group.
+        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return (keyed.withColumn(out, F.sum(value).over(w))
+                .withColumn(total, F.sum(value).over(Window.partitionBy(*group)))
+                .drop("_key"))
+    probs = [i / ranges for i in range(1, ranges)]
     sketch = F.percentile_approx("_key", probs, 1000).alias("_bounds")
     if group:
         sliced = join_on_keys(keyed, keyed.groupBy(*group).agg(sketch), group, "left")

@@ -41,6 +41,38 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column],
             .drop("_local", "_carried", "_bucket", *[f"_o{i}" for i in range(len(order))]))
 
 
+def adjacent_value(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str, out: str,
+                   previous: bool = True) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row of the same ``key`` in scan order.
+
+    Like ``lag``/``lead`` over ``PARTITION BY key ORDER BY bucket, order``,
+    but the window is partitioned by (key, bucket); the rows at bucket edges
+    take their neighbour from a per-(key, bucket) table of first and last
+    values.  ``bucket`` must be a coarse prefix of the order (a month number
+    for order dates).
+    """
+    b = df.withColumn("_bucket", bucket).select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    okeys = [F.col(f"_o{i}") for i in range(len(order))]
+    w = Window.partitionBy(key, "_bucket").orderBy(*okeys)
+    shift = F.lag if previous else F.lead
+    local = (b.withColumn("_local", shift(value).over(w))
+             .withColumn("_edge_row", shift(F.lit(1)).over(w).isNull()))
+    ends = b.groupBy(key, "_bucket").agg(F.max_by(value, F.struct(*okeys)).alias("_last"),
+                                         F.min_by(value, F.struct(*okeys)).alias("_first"))
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    edge = F.lag("_last").over(wb) if previous else F.lead("_first").over(wb)
+    ends = ends.select(key, "_bucket", edge.alias("_edge"))
+    return (local.join(ends, [key, "_bucket"], "left")
+            .withColumn(out, F.when(F.col("_edge_row"), F.col("_edge")).otherwise(F.col("_local")))
+            .drop("_local", "_edge_row", "_edge", "_bucket", *[f"_o{i}" for i in range(len(order))]))
+
+
+def month_number(ts: Column) -> Column:
+    """Months since year 0 of a timestamp or date."""
+    d = ts.cast("date")
+    return F.year(d) * 12 + F.month(d)
+
+
 def day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of a timestamp or date."""
     return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date"))

@@ -15,6 +15,7 @@ from reamwise.functions.measures import money, ratio, zero
 from reamwise.model import Model
 from reamwise.operators.quantiles import exact_percentiles, quartile_cuts, score_above, score_below
 from reamwise.operators.running import running_sum
+from reamwise.operators.sequences import adjacent_value, month_number
 from reamwise.operators.similarity import close_pairs
 from reamwise.operators.spatial import nearest_neighbours
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
@@ -169,16 +170,19 @@ def account_order_cadence(m: Model) -> DataFrame:
     """Gaps in days between consecutive live orders of accounts with two or more.
 
     Orders are sequenced per account by (occurred_at, order_id); same-day
-    orders give a gap of 0.  The median is the exact interpolated one.
+    orders give a gap of 0.  The median is the exact interpolated one.  The
+    previous order is found per (account, month) with month edges stitched
+    through a small table, so a very large account is not one sorted task.
     """
-    w = Window.partitionBy("account_id").orderBy("occurred_at", "order_id")
-    gaps = (m.live_orders.select("account_id", "order_date", "occurred_at", "order_id")
-            .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(w)))
+    orders = m.live_orders.select("account_id", "order_date", "occurred_at", "order_id")
+    with_prev = adjacent_value(orders, "account_id", month_number(F.col("occurred_at")),
+                               [F.col("occurred_at"), F.col("order_id")], "order_date", "prev_date")
+    gaps = (with_prev.withColumn("gap", F.datediff("order_date", "prev_date"))
             .filter(F.col("gap").isNotNull()))
     stats = gaps.groupBy("account_id").agg(
         F.count("*").alias("n_gaps"), F.avg(F.col("gap").cast("double")).alias("avg_gap_days"),
         F.max("gap").alias("max_gap_days"))
-    med = exact_percentiles(gaps, ["account_id"], "gap", {"median_gap_days": 0.5})
+    med = exact_percentiles(gaps, ["account_id"], "gap", {"median_gap_days": 0.5}, ranges=1)
     return (stats.join(med, "account_id", "left")
             .select("account_id", F.col("n_gaps").cast("bigint"), "avg_gap_days", "median_gap_days",
                     F.col("max_gap_days").cast("int")))

@@ -15,6 +15,7 @@ from reamwise.functions.scores import nps_aggregates, nps_group, nps_value
 from reamwise.functions.text import normalised_words
 from reamwise.model import Model
 from reamwise.operators.quantiles import exact_percentiles
+from reamwise.operators.sequences import adjacent_value, month_number
 from reamwise.plans.accounts import INACTIVE_CTE, account_lifetime_value, inactive_accounts
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 
@@ -205,10 +206,14 @@ FROM tk LEFT JOIN o ON tk.month = o.month
 
 
 def next_orders(m: Model) -> DataFrame:
-    """Each live order with its account's following live order date, by (occurred_at, order_id)."""
-    w = Window.partitionBy("account_id").orderBy("occurred_at", "order_id")
-    return (m.live_orders.select("order_id", "account_id", "order_date", "occurred_at")
-            .withColumn("next_date", F.when(F.col("account_id").isNotNull(), F.lead("order_date").over(w))))
+    """Each live order with its account's following live order date, by (occurred_at, order_id).
+
+    The lookup is partitioned by (account, month) with month edges stitched
+    through a small table, so a very large account is spread over many tasks.
+    """
+    orders = m.live_orders.select("order_id", "account_id", "order_date", "occurred_at")
+    return adjacent_value(orders, "account_id", month_number(F.col("occurred_at")),
+                          [F.col("occurred_at"), F.col("order_id")], "order_date", "next_date", previous=False)
 
 
 def reorder_after_ticket(m: Model, days: int = 90, as_of: str | None = None) -> DataFrame:

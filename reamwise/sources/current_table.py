@@ -34,20 +34,22 @@ def merge_partitioned(spark: SparkSession, table: str, incoming: DataFrame, key:
     Returns the rows of the touched partitions after the merge.
     """
     cols = incoming.columns
+    incoming = incoming.persist()
+    # Partition values the batch touches: at most one per calendar day, so a small list;
+    # as a literal filter it prunes the scan of the existing table to those partitions.
+    touched_values = [r[0] for r in incoming.select(partition).distinct().collect()]
     if table_exists(spark, table):
-        existing = spark.read.parquet(table).select(*cols)
-        touched = incoming.select(partition).distinct()
-        candidates = existing.join(touched, partition, "left_semi").unionByName(incoming)
+        existing = spark.read.parquet(table).filter(F.col(partition).isin(touched_values)).select(*cols)
+        candidates = existing.unionByName(incoming)
     else:
         candidates = incoming
     merged = latest_by(candidates, key, order, [c for c in cols if c not in key]).select(*cols)
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.repartition(partition).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    # Touched partition values: one per calendar day at most, so a small list.
-    touched_values = [r[0] for r in staged.select(partition).distinct().collect()]
     replace_partitions(staged.repartition(partition), table, [partition])
     remove_own(spark, staging)
+    incoming.unpersist()
     return spark.read.parquet(table).filter(F.col(partition).isin(touched_values)).select(*cols)
 
 
