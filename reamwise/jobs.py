@@ -153,6 +153,14 @@ def account_owner_intervals(spark: SparkSession, base: str) -> DataFrame:
     return accounts.account_owner_intervals(Model(spark, base))
 
 
+def declining_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.declining_accounts(Model(spark, base))
+
+
+def rep_portfolio_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return reps.rep_portfolio_concentration(Model(spark, base))
+
+
 def similar_account_names(spark: SparkSession, base: str) -> DataFrame:
     return accounts.similar_account_names(Model(spark, base))
 

@@ -524,3 +524,43 @@ def account_owner_intervals(m: Model) -> DataFrame:
 
 
 ACCOUNT_OWNER_INTERVALS_SQL = CLEANED_VIEWS + "SELECT account_id, rep_id, valid_from, valid_to FROM owner_intervals\n"
+
+
+def declining_accounts(m: Model, days: int = 365, as_of: str | None = None) -> DataFrame:
+    """Accounts whose live revenue in the last ``days`` days fell against the ``days`` before.
+
+    Windows are ``(as_of - days, as_of]`` and ``(as_of - 2 days, as_of - days]``.
+    One row per known account with revenue in the earlier window and less in
+    the later one: both revenues, the change and the change as a fraction.
+    """
+    day = m.as_of_or(as_of)
+    d = F.col("order_date")
+    recent = (d > F.date_sub(day, days)) & (d <= day)
+    earlier = (d > F.date_sub(day, 2 * days)) & (d <= F.date_sub(day, days))
+    per = (m.live_orders.filter(d > F.date_sub(day, 2 * days))
+           .join(m.raw("accounts").select("account_id"), "account_id", "left_semi")
+           .groupBy("account_id")
+           .agg(F.coalesce(F.sum(F.when(earlier, F.col("amount_usd"))), F.lit(0)).alias("prior"),
+                F.coalesce(F.sum(F.when(recent, F.col("amount_usd"))), F.lit(0)).alias("recent")))
+    return (per.filter((F.col("prior") > 0) & (F.col("recent") < F.col("prior")))
+            .select("account_id", money("prior").alias("prior_usd"), money("recent").alias("recent_usd"),
+                    money(F.col("recent") - F.col("prior")).alias("change_usd"),
+                    ratio(F.col("recent") - F.col("prior"), F.col("prior")).alias("change_rate")))
+
+
+DECLINING_ACCOUNTS_SQL = CLEANED_VIEWS + """
+, per AS (
+  SELECT l.account_id,
+    coalesce(sum(amount_usd) FILTER (WHERE order_date > (SELECT as_of FROM as_of_date) - 730
+                                       AND order_date <= (SELECT as_of FROM as_of_date) - 365), 0) AS prior,
+    coalesce(sum(amount_usd) FILTER (WHERE order_date > (SELECT as_of FROM as_of_date) - 365
+                                       AND order_date <= (SELECT as_of FROM as_of_date)), 0) AS recent
+  FROM live l JOIN accounts a ON l.account_id = a.account_id
+  WHERE order_date > (SELECT as_of FROM as_of_date) - 730
+  GROUP BY l.account_id
+)
+SELECT account_id, CAST(prior AS DECIMAL(18, 2)) AS prior_usd, CAST(recent AS DECIMAL(18, 2)) AS recent_usd,
+       CAST(recent - prior AS DECIMAL(18, 2)) AS change_usd,
+       CAST(recent - prior AS DOUBLE) / CAST(prior AS DOUBLE) AS change_rate
+FROM per WHERE prior > 0 AND recent < prior
+"""

@@ -430,3 +430,31 @@ SELECT rep_id, revenue_usd, avg_csat,
        AS INTEGER) AS csat_quartile
 FROM both_, cuts
 """
+
+
+def rep_portfolio_concentration(m: Model) -> DataFrame:
+    """How concentrated each rep's credited revenue is across its accounts.
+
+    ``hhi`` is the Herfindahl index, the sum of squared revenue shares of
+    the rep's buying accounts (1 = one account, near 0 = many equal ones);
+    ``effective_accounts`` is its inverse.  Reps with credited revenue above 0.
+    """
+    per = credited_orders(m).groupBy("rep_id", "account_id").agg(F.sum("amount_usd").alias("usd"))
+    total = per.groupBy("rep_id").agg(F.sum("usd").alias("total"), F.count("*").alias("n_buying_accounts"))
+    shares = per.join(total.filter(F.col("total") > 0), "rep_id").withColumn(
+        "s", F.col("usd").cast("double") / F.col("total").cast("double"))
+    out = shares.groupBy("rep_id").agg(F.first("n_buying_accounts").alias("n_buying_accounts"),
+                                       F.first("total").alias("total"), F.sum(F.col("s") * F.col("s")).alias("hhi"))
+    return out.select("rep_id", F.col("n_buying_accounts").cast("bigint"), money("total").alias("revenue_usd"),
+                      "hhi", ratio(F.lit(1.0), F.col("hhi")).alias("effective_accounts"))
+
+
+REP_PORTFOLIO_CONCENTRATION_SQL = CLEANED_VIEWS + SCORECARD_CTE + """
+, per AS (SELECT rep_id, account_id, sum(amount_usd) AS usd FROM credited GROUP BY 1, 2),
+tot AS (SELECT rep_id, sum(usd) AS total, count(*) AS n FROM per GROUP BY 1 HAVING sum(usd) > 0)
+SELECT p.rep_id, CAST(any_value(t.n) AS BIGINT) AS n_buying_accounts,
+       CAST(any_value(t.total) AS DECIMAL(18, 2)) AS revenue_usd,
+       sum(pow(CAST(p.usd AS DOUBLE) / CAST(t.total AS DOUBLE), 2)) AS hhi,
+       1.0 / sum(pow(CAST(p.usd AS DOUBLE) / CAST(t.total AS DOUBLE), 2)) AS effective_accounts
+FROM per p JOIN tot t ON p.rep_id = t.rep_id GROUP BY p.rep_id
+"""

@@ -368,7 +368,3 @@ def comment_word_counts(m: Model, k: int = TOP_WORDS) -> DataFrame:
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("nps_group", F.col("rank").cast("int"), "word", F.col("n_occurrences").cast("bigint"),
                          F.col("n_responses").cast("bigint"))
-
-
-
-

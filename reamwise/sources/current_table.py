@@ -2,10 +2,9 @@
 
 The table is Parquet partitioned by order_date.  Every version of an order
 shares its occurred_at, so an order never changes partition; a merge reads
-only the partitions its incoming rows touch (a semi join that dynamic
-partition pruning turns into a partition filter), keeps the highest version
-per order, and replaces just those partitions.  The merged partitions are
-staged first because Spark cannot overwrite a path it is reading.
+only the partitions its incoming rows touch (a literal partition filter),
+keeps the highest version per order, and replaces just those partitions
+with a dynamic partition overwrite.
 
 Merging is idempotent and order-independent: the same versions merged
 twice, in any order or batches, give the same table.
@@ -13,14 +12,12 @@ twice, in any order or batches, give the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reamwise.model import current_order_rows
 from reamwise.operators.versions import latest_by
-from reamwise.sources.files import remove_own, table_exists
+from reamwise.sources.files import table_exists
 from reamwise.sources.sinks import replace_partitions
 
 CURRENT_COLUMNS = ["order_id", "account_id", "order_date", "occurred_at", "received_at", "version", "status",
@@ -44,11 +41,9 @@ def merge_partitioned(spark: SparkSession, table: str, incoming: DataFrame, key:
     else:
         candidates = incoming
     merged = latest_by(candidates, key, order, [c for c in cols if c not in key]).select(*cols)
-    staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.repartition(partition).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    replace_partitions(staged.repartition(partition), table, [partition])
-    remove_own(spark, staging)
+    # Dynamic partition overwrite reads the touched partitions inside the same job and
+    # swaps them only at commit, so the table can be both the input and the output.
+    replace_partitions(merged.repartition(partition), table, [partition])
     incoming.unpersist()
     return spark.read.parquet(table).filter(F.col(partition).isin(touched_values)).select(*cols)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reamwise.functions.calendar import hours_between
 from reamwise.functions.text import nfc, strip_whitespace
-from reamwise.sources.schemas import ORDERS_FEED, SUPPORT_TICKETS, SURVEY_RESPONSES, WEB_VISITS
+from reamwise.sources.schemas import ORDERS_FEED, SUPPORT_TICKETS, SURVEY_RESPONSES
 from reamwise.sources.sinks import write_table
 
 # Order statuses the order system may send, after trimming and lower-casing.
@@ -183,10 +183,3 @@ def ingest_support_tickets(tickets: DataFrame, out_dir: str) -> DataFrame:
     """Write clean tickets to ``out_dir/tickets``."""
     write_table(clean_ticket_rows(tickets), f"{out_dir}/tickets")
     return tickets.sparkSession.read.parquet(f"{out_dir}/tickets")
-
-
-__all__ = [
-    "CHANNELS", "ORDER_STATUSES", "Split", "WEB_VISITS", "clean_ticket_rows", "clean_visit_rows",
-    "ingest_orders_feed", "ingest_support_tickets", "ingest_survey_responses", "ingest_web_visits",
-    "normalised_channel", "normalised_status", "order_feed_rows", "survey_rows",
-]

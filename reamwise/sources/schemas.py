@@ -6,7 +6,7 @@ changing a report's types.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+    DateType, DecimalType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
@@ -75,6 +75,3 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "survey_responses": SURVEY_RESPONSES,
     "support_tickets": SUPPORT_TICKETS,
 }
-
-QUARANTINE_REASON = StructField("reason", StringType(), False)
-FLAG = BooleanType()

@@ -19,6 +19,7 @@ CHECKED = [
     ("duplicate_account_names", accounts.duplicate_account_names, accounts.DUPLICATE_ACCOUNT_NAMES_SQL),
     ("account_churn_by_month", accounts.account_churn_by_month, accounts.ACCOUNT_CHURN_BY_MONTH_SQL),
     ("account_owner_intervals", accounts.account_owner_intervals, accounts.ACCOUNT_OWNER_INTERVALS_SQL),
+    ("declining_accounts", accounts.declining_accounts, accounts.DECLINING_ACCOUNTS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CHECKED = [
     ("rep_ticket_handling", reps.rep_ticket_handling, reps.REP_TICKET_HANDLING_SQL),
     ("rep_tenure_ramp", reps.rep_tenure_ramp, reps.REP_TENURE_RAMP_SQL),
     ("csat_by_rep", reps.csat_by_rep, reps.CSAT_BY_REP_SQL),
+    ("rep_portfolio_concentration", reps.rep_portfolio_concentration, reps.REP_PORTFOLIO_CONCENTRATION_SQL),
     ("reps_by_satisfaction_and_revenue", reps.reps_by_satisfaction_and_revenue,
      reps.REPS_BY_SATISFACTION_AND_REVENUE_SQL),
 ]
