@@ -4,8 +4,8 @@ Points are bucketed into latitude/longitude cells.  Each unresolved point
 looks at the points in its 3 x 3 block of cells and keeps its k nearest;
 the answer is final when the k-th distance is below the distance from the
 point to the edge of the block, since every point outside the block is at
-least that far.  Points not yet resolved try again with cells ``growth``
-times larger; at the last level one block covers the globe, so every
+least that far.  The first cell size gives about k points per cell on
+average.  Points not yet resolved try again with cells ``growth`` times larger; at the last level one block covers the globe, so every
 point is resolved exactly.  Dense areas are resolved with small cells,
 so no point is ever compared with all others unless it is isolated.
 
@@ -40,19 +40,34 @@ def _block_radius_km(lat: F.Column, lon: F.Column, cx: F.Column, cy: F.Column, c
     return F.least(north_south, to_meridian(lon - lon_lo), to_meridian(lon_hi - lon))
 
 
+def starting_cell(pts: DataFrame, k: int, smallest: float = 0.001) -> float:
+    """Cell size (degrees) holding about k points on average over the points' bounding box.
+
+    Dense data starts with small cells, so a crowded area is resolved with
+    few candidates per point; sparse points move on to larger cells.
+    """
+    box = pts.agg(F.count("*").alias("n"), (F.max("lat") - F.min("lat")).alias("h"),
+                  (F.max("lon") - F.min("lon")).alias("w")).first()
+    if not box["n"]:
+        return 360.0
+    area = max(box["h"] or 0.0, smallest) * max(box["w"] or 0.0, smallest)
+    return min(360.0, max(smallest, math.sqrt(area * k / box["n"])))
+
+
 def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, k: int,
-                       start_cell: float = 0.25, growth: float = 4.0) -> DataFrame:
+                       start_cell: float | None = None, growth: float = 4.0) -> DataFrame:
     """For each point, its k nearest other points: (key, rank, neighbor, distance_km).
 
     Ties in distance go to the smaller neighbour key.  Each level's
     unresolved points are checkpointed, so later levels do not recompute
-    earlier ones.
+    earlier ones.  Without ``start_cell`` the first cell size comes from the
+    data's density (:func:`starting_cell`).
     """
     checkpoint_root(points.sparkSession)
-    pts = points.select(F.col(key).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-    pending = pts.checkpoint()
+    pts = points.select(F.col(key).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).checkpoint()
+    pending = pts
     found: list[DataFrame] = []
-    cell = start_cell
+    cell = start_cell if start_cell is not None else starting_cell(pts, k)
     while True:
         final = cell >= 360.0
         c = 360.0 if final else cell

@@ -1,23 +1,27 @@
 """Hourly channel counts and sessions from the web-visit stream.
 
-Every micro-batch is merged into a visits table, partitioned by visit day,
-that keeps each visit_id once together with the id of the batch that first
-delivered it; a repeated delivery in a later batch changes nothing.  A row
-is late when it arrived more than the lateness limit after it happened;
-late rows are kept in a late-rows table and never counted.
-
-* Hourly counts are recomputed for the visit days a batch touched, from the
-  visits table, so they never depend on how rows were split into batches.
+Every table a batch writes is partitioned by (visit_date, batch) and each
+batch writes only its own partitions, so nothing already stored is ever
+rewritten: the cost of a batch follows the batch, not the table.
+
+* Repeated deliveries: a batch keeps the visit_ids not delivered by an
+  earlier batch, found with an anti join on the narrow (visit_date,
+  visit_id) columns of the days the batch touches.
+* A row is late when it arrived more than the lateness limit after it
+  happened; late rows go to a late-rows table and are never counted.
+* Hourly counts are additive per batch: new visits per (hour, channel), and
+  accounts seen in an (hour, channel) for the first time, kept as a first-
+  seen set.  The result sums the per-batch parts.
 * Sessions are closed against a watermark, the latest arrival time seen
   minus the lateness limit: with rows arriving in arrival order, no
-  on-time row can happen before the watermark, so a session whose end plus
-  the session gap lies before it can no longer change and is written out.
-  Visits of still-open sessions are carried to the next batch as a small
-  state table, versioned by batch id.
-
-All writes of a batch replace whole partitions or versioned folders keyed
-by the batch id, so a retried batch or a restart from the streaming
-checkpoint neither loses nor double-counts a visit.
+  on-time row can happen before it, so a session whose end plus the
+  session gap lies before the watermark can no longer change and is
+  written out.  Visits of still-open sessions are carried to the next
+  batch as a small state table, versioned by batch id.
+
+A retried batch rewrites exactly its own partitions and reads only earlier
+batches, so a retry or a restart from the streaming checkpoint neither
+loses nor double-counts a visit.
 """
 
 from __future__ import annotations
@@ -28,7 +32,6 @@ from pyspark.sql import functions as F
 from reamwise.functions.calendar import hours_between
 from reamwise.operators.sequences import sessionize
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
-from reamwise.sources.current_table import merge_partitioned
 from reamwise.sources.files import child_names, table_exists
 from reamwise.sources.ingest import clean_visit_rows
 from reamwise.sources.schemas import WEB_VISITS
@@ -38,22 +41,39 @@ from reamwise.streaming.sources import read_stream
 HOURLY_LATENESS_HOURS = 24
 SESSION_LATENESS_HOURS = 2
 SESSION_GAP_SECONDS = 30 * 60
-VISIT_COLUMNS = ["visit_id", "account_id", "occurred_at", "received_at", "visit_date", "channel", "page",
-                 "query_string", "device", "late", "first_batch"]
 SESSION_COLUMNS = ["account_id", "session_start", "session_end", "n_visits"]
+BATCH_PARTITIONS = ["visit_date", "batch"]
 
 
-def merge_visit_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: float) -> DataFrame:
-    """Merge one batch into the visits table; return the touched days' rows after the merge."""
+def _earlier(spark: SparkSession, path: str, dates: list, batch_id: int, columns: list[str]) -> DataFrame | None:
+    """Rows of earlier batches on the given days, only the named columns."""
+    if not table_exists(spark, path):
+        return None
+    return (spark.read.parquet(path).filter(F.col("visit_date").isin(dates) & (F.col("batch") < batch_id))
+            .select(*columns))
+
+
+def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: float) -> DataFrame:
+    """Store the batch's visits not delivered before; return them with a ``late`` flag."""
     spark = batch.sparkSession
-    clean = clean_visit_rows(batch)
-    tagged = clean.withColumn(
-        "late", hours_between(F.col("occurred_at"), F.col("received_at")) > F.lit(float(lateness_hours))
-    ).withColumn("first_batch", F.lit(batch_id).cast("long")).withColumn("_first", -F.col("first_batch"))
-    touched = merge_partitioned(spark, f"{out_dir}/visits", tagged, ["visit_id"], ["_first"], "visit_date")
-    replace_partitions(touched.filter("late").drop("_first").repartition("visit_date"), f"{out_dir}/late",
-                       ["visit_date"])
-    return touched.drop("_first")
+    clean = (clean_visit_rows(batch)
+             .withColumn("late", hours_between(F.col("occurred_at"), F.col("received_at"))
+                         > F.lit(float(lateness_hours)))
+             .withColumn("batch", F.lit(batch_id).cast("long"))
+             .persist())
+    # Days the batch touches: at most one per calendar day, so a short list.
+    dates = [r[0] for r in clean.select("visit_date").distinct().collect()]
+    if not dates:
+        clean.unpersist()
+        return clean.limit(0)
+    seen = _earlier(spark, f"{out_dir}/visits", dates, batch_id, ["visit_date", "visit_id"])
+    fresh = clean if seen is None else clean.join(seen, ["visit_date", "visit_id"], "left_anti")
+    replace_partitions(fresh.repartition("visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
+    stored = spark.read.parquet(f"{out_dir}/visits").filter(
+        F.col("visit_date").isin(dates) & (F.col("batch") == batch_id))
+    replace_partitions(stored.filter("late").repartition("visit_date"), f"{out_dir}/late", BATCH_PARTITIONS)
+    clean.unpersist()
+    return stored
 
 
 def _progress(spark: SparkSession, out_dir: str, batch_id: int) -> object:
@@ -68,20 +88,38 @@ def _progress(spark: SparkSession, out_dir: str, batch_id: int) -> object:
 
 # ---------------------------------------------------------------- hourly channel counts
 
-def hourly_counts(visits: DataFrame) -> DataFrame:
-    """Distinct visits and known accounts per hour window and channel, over on-time rows."""
-    on_time = visits.filter(~F.col("late"))
-    return (on_time.groupBy(F.date_trunc("hour", F.col("occurred_at")).cast("timestamp_ntz").alias("window_start"),
-                            "channel")
-            .agg(F.count_distinct("visit_id").alias("n_visits"), F.count_distinct("account_id").alias("n_accounts"))
-            .withColumn("visit_date", F.col("window_start").cast("date")))
+def _hour(col: str = "occurred_at") -> F.Column:
+    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
 
 
 def process_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark = batch.sparkSession
     batch = batch.persist()
     try:
-        touched = merge_visit_batch(batch, batch_id, out_dir, HOURLY_LATENESS_HOURS)
-        replace_partitions(hourly_counts(touched).repartition("visit_date"), f"{out_dir}/hourly", ["visit_date"])
+        fresh = new_visits(batch, batch_id, out_dir, HOURLY_LATENESS_HOURS).filter(~F.col("late")).persist()
+        dates = [r[0] for r in fresh.select("visit_date").distinct().collect()]
+        if not dates:
+            fresh.unpersist()
+            return
+        combos = (fresh.filter(F.col("account_id").isNotNull())
+                  .select("visit_date", _hour().alias("window_start"), "channel", "account_id").distinct())
+        seen = _earlier(spark, f"{out_dir}/accounts_seen", dates, batch_id,
+                        ["visit_date", "window_start", "channel", "account_id"])
+        first_seen = combos if seen is None else combos.join(
+            seen, ["visit_date", "window_start", "channel", "account_id"], "left_anti")
+        first_seen = first_seen.withColumn("batch", F.lit(batch_id).cast("long"))
+        replace_partitions(first_seen.repartition("visit_date"), f"{out_dir}/accounts_seen", BATCH_PARTITIONS)
+        visits = fresh.groupBy("visit_date", _hour().alias("window_start"), "channel").agg(
+            F.count("*").alias("n_visits"))
+        accounts = first_seen.groupBy("visit_date", "window_start", "channel").agg(
+            F.count("*").alias("n_accounts"))
+        parts = (visits.join(accounts, ["visit_date", "window_start", "channel"], "full")
+                 .select("visit_date", "window_start", "channel",
+                         F.coalesce("n_visits", F.lit(0)).alias("n_visits"),
+                         F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+                         F.lit(batch_id).cast("long").alias("batch")))
+        replace_partitions(parts.repartition("visit_date"), f"{out_dir}/hourly_parts", BATCH_PARTITIONS)
+        fresh.unpersist()
     finally:
         batch.unpersist()
 
@@ -97,11 +135,15 @@ def stream_channel_hourly(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not table_exists(spark, f"{out_dir}/hourly"):
+    """Visits and distinct known accounts per hour window and channel: the sum of the batch parts."""
+    if not table_exists(spark, f"{out_dir}/hourly_parts"):
         return spark.createDataFrame([], "window_start timestamp_ntz, channel string, n_visits bigint, "
                                          "n_accounts bigint")
-    return spark.read.parquet(f"{out_dir}/hourly").select(
-        "window_start", "channel", F.col("n_visits").cast("bigint"), F.col("n_accounts").cast("bigint"))
+    parts = spark.read.parquet(f"{out_dir}/hourly_parts")
+    return (parts.groupBy("window_start", "channel")
+            .agg(F.sum("n_visits").cast("bigint").alias("n_visits"),
+                 F.sum("n_accounts").cast("bigint").alias("n_accounts"))
+            .filter(F.col("n_visits") > 0))
 
 
 # ---------------------------------------------------------------- sessions
@@ -124,9 +166,8 @@ def process_session_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        touched = merge_visit_batch(batch, batch_id, out_dir, SESSION_LATENESS_HOURS)
-        fresh = (touched.filter((F.col("first_batch") == batch_id) & ~F.col("late")
-                                & F.col("account_id").isNotNull())
+        fresh = (new_visits(batch, batch_id, out_dir, SESSION_LATENESS_HOURS)
+                 .filter(~F.col("late") & F.col("account_id").isNotNull())
                  .select("visit_id", "account_id", "occurred_at"))
         prev_max = _progress(spark, out_dir, batch_id)
         batch_max = batch.agg(F.max("received_at")).first()[0]
