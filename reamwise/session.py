@@ -57,13 +57,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+# Version of the on-disk layout of job tables; a change of layout gets new folders,
+# so a stream never resumes from state written in an older layout.
+TABLE_LAYOUT_VERSION = 2
+
+
 def table_home(spark: SparkSession, source: str, name: str) -> str:
     """Stable folder, under the shared checkpoint root, for a job's tables over one data source.
 
     The same source always maps to the same folder, so rerunning a job
-    rewrites its own tables instead of creating new ones.
+    rewrites its own tables (or, for a stream, resumes from its checkpoint)
+    instead of creating new ones.
     """
     import hashlib
 
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/reamwise/tables/{digest}/{name}"
+    return f"{checkpoint_root(spark)}/reamwise/tables/v{TABLE_LAYOUT_VERSION}/{digest}/{name}"
