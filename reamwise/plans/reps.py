@@ -85,7 +85,7 @@ def rep_vs_peers(m: Model) -> DataFrame:
     group = Window.partitionBy("territory_id")
     ordered = group.orderBy("revenue_usd")
     sc = rep_scorecard(m)
-    avg = F.avg(F.col("revenue_usd").cast("double")).over(group)
+    avg = ratio(F.sum("revenue_usd").over(group), F.count("*").over(group))
     return sc.select("rep_id", "territory_id", "revenue_usd", avg.alias("territory_avg_usd"),
                      ratio(F.col("revenue_usd"), avg).alias("ratio_to_avg"),
                      F.percent_rank().over(ordered).alias("pct_rank"))
@@ -93,9 +93,10 @@ def rep_vs_peers(m: Model) -> DataFrame:
 
 REP_VS_PEERS_SQL = CLEANED_VIEWS + SCORECARD_CTE + """
 SELECT rep_id, territory_id, revenue_usd,
-       avg(CAST(revenue_usd AS DOUBLE)) OVER (PARTITION BY territory_id) AS territory_avg_usd,
-       CAST(revenue_usd AS DOUBLE) / nullif(avg(CAST(revenue_usd AS DOUBLE)) OVER (PARTITION BY territory_id), 0)
-         AS ratio_to_avg,
+       CAST(sum(revenue_usd) OVER (PARTITION BY territory_id) AS DOUBLE)
+         / count(*) OVER (PARTITION BY territory_id) AS territory_avg_usd,
+       CAST(revenue_usd AS DOUBLE) / nullif(CAST(sum(revenue_usd) OVER (PARTITION BY territory_id) AS DOUBLE)
+         / count(*) OVER (PARTITION BY territory_id), 0) AS ratio_to_avg,
        coalesce(CAST(rank() OVER (PARTITION BY territory_id ORDER BY revenue_usd) - 1 AS DOUBLE)
          / nullif(count(*) OVER (PARTITION BY territory_id) - 1, 0), 0) AS pct_rank
 FROM scorecard
@@ -129,7 +130,7 @@ FROM per a LEFT JOIN per b ON a.rep_id = b.rep_id AND b.year = a.year - 1
 def rep_performance_tiers(m: Model, band: float = 0.1) -> DataFrame:
     """Every rep 'above', 'par' or 'below' against the mean revenue of current reps."""
     sc = rep_scorecard(m).join(m.reps.select("rep_id", "end_date"), "rep_id")
-    mean = sc.filter(F.col("end_date").isNull()).agg(F.avg(F.col("revenue_usd").cast("double"))).scalar()
+    mean = sc.filter(F.col("end_date").isNull()).agg(ratio(F.sum("revenue_usd"), F.count("*"))).scalar()
     rev = F.col("revenue_usd").cast("double")
     tier = (F.when(rev >= F.lit(1 + band) * F.col("company_mean_usd"), "above")
              .when(rev < F.lit(1 - band) * F.col("company_mean_usd"), "below").otherwise("par"))
@@ -139,7 +140,7 @@ def rep_performance_tiers(m: Model, band: float = 0.1) -> DataFrame:
 
 REP_PERFORMANCE_TIERS_SQL = CLEANED_VIEWS + SCORECARD_CTE + """
 , mean AS (
-  SELECT avg(CAST(s.revenue_usd AS DOUBLE)) AS m FROM scorecard s JOIN sales_reps r ON s.rep_id = r.rep_id
+  SELECT CAST(sum(s.revenue_usd) AS DOUBLE) / count(*) AS m FROM scorecard s JOIN sales_reps r ON s.rep_id = r.rep_id
   WHERE r.end_date IS NULL
 )
 SELECT rep_id, revenue_usd, m AS company_mean_usd,

@@ -218,14 +218,15 @@ def revenue_running_total(m: Model, months: int = 3) -> DataFrame:
     trail = Window.orderBy("period").rowsBetween(1 - months, 0)
     return s.select("period", "revenue_usd",
                     money(F.sum("revenue_usd").over(ytd)).alias("ytd_usd"),
-                    F.avg(F.col("revenue_usd").cast("double")).over(trail).alias("moving_avg_usd"))
+                    ratio(F.sum("revenue_usd").over(trail), F.count("*").over(trail)).alias("moving_avg_usd"))
 
 
 REVENUE_RUNNING_TOTAL_SQL = MONTHLY_SERIES_CTES + """
 SELECT period, revenue_usd,
        CAST(sum(revenue_usd) OVER (PARTITION BY year(period) ORDER BY period
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18, 2)) AS ytd_usd,
-       avg(CAST(revenue_usd AS DOUBLE)) OVER (ORDER BY period ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_usd
+       CAST(sum(revenue_usd) OVER (ORDER BY period ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / count(*) OVER (ORDER BY period ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_usd
 FROM series
 """
 
@@ -241,8 +242,8 @@ def revenue_seasonality(m: Model) -> DataFrame:
     complete = (F.col("period") < month_start(last)) | (last == F.last_day(last))
     kept = s.filter(complete)
     per = kept.groupBy(F.month("period").alias("month_of_year")).agg(
-        F.count("*").alias("n_months"), F.avg(F.col("revenue_usd").cast("double")).alias("avg_revenue_usd"))
-    overall = kept.agg(F.avg(F.col("revenue_usd").cast("double"))).scalar()
+        F.count("*").alias("n_months"), ratio(F.sum("revenue_usd"), F.count("*")).alias("avg_revenue_usd"))
+    overall = kept.agg(ratio(F.sum("revenue_usd"), F.count("*"))).scalar()
     return per.select(F.col("month_of_year").cast("int"), F.col("n_months").cast("bigint"),
                       "avg_revenue_usd", ratio(F.col("avg_revenue_usd"), overall).alias("seasonal_index"))
 
@@ -254,8 +255,9 @@ kept AS (
   WHERE period < CAST(date_trunc('month', d) AS DATE) OR d = last_day(d)
 )
 SELECT CAST(month(period) AS INTEGER) AS month_of_year, CAST(count(*) AS BIGINT) AS n_months,
-       avg(CAST(revenue_usd AS DOUBLE)) AS avg_revenue_usd,
-       avg(CAST(revenue_usd AS DOUBLE)) / nullif((SELECT avg(CAST(revenue_usd AS DOUBLE)) FROM kept), 0) AS seasonal_index
+       CAST(sum(revenue_usd) AS DOUBLE) / count(*) AS avg_revenue_usd,
+       (CAST(sum(revenue_usd) AS DOUBLE) / count(*))
+         / nullif((SELECT CAST(sum(revenue_usd) AS DOUBLE) / count(*) FROM kept), 0) AS seasonal_index
 FROM kept GROUP BY 1
 """
 
