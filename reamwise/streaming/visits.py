@@ -1,9 +1,11 @@
 """Hourly channel counts and sessions from the web-visit stream.
 
-Every table a batch writes is partitioned by (visit_date, batch) and each
-batch writes only its own partitions, so nothing already stored is ever
-rewritten: the cost of a batch follows the batch, not the table.
+Each batch writes only its own partitions of every table, so nothing
+already stored is ever rewritten: the cost of a batch follows the batch,
+not the table.
 
+* The visits table is partitioned by (visit_date, batch); the smaller
+  tables (late rows, first-seen accounts, hourly parts) by batch alone.
 * Repeated deliveries: a batch keeps the visit_ids not delivered by an
   earlier batch, found with an anti join on the narrow (visit_date,
   visit_id) columns of the days the batch touches.
@@ -43,6 +45,9 @@ SESSION_LATENESS_HOURS = 2
 SESSION_GAP_SECONDS = 30 * 60
 SESSION_COLUMNS = ["account_id", "session_start", "session_end", "n_visits"]
 BATCH_PARTITIONS = ["visit_date", "batch"]
+# Smaller per-batch tables are partitioned by batch only and sorted by day, so
+# Parquet row-group statistics still skip other days when they are filtered.
+BATCH_ONLY = ["batch"]
 
 
 def _earlier(spark: SparkSession, path: str, dates: list, batch_id: int, columns: list[str]) -> DataFrame | None:
@@ -71,7 +76,7 @@ def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: fl
     replace_partitions(fresh.repartition("visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
     stored = spark.read.parquet(f"{out_dir}/visits").filter(
         F.col("visit_date").isin(dates) & (F.col("batch") == batch_id))
-    replace_partitions(stored.filter("late").repartition("visit_date"), f"{out_dir}/late", BATCH_PARTITIONS)
+    replace_partitions(stored.filter("late").sortWithinPartitions("visit_date"), f"{out_dir}/late", BATCH_ONLY)
     clean.unpersist()
     return stored
 
@@ -108,7 +113,7 @@ def process_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         first_seen = combos if seen is None else combos.join(
             seen, ["visit_date", "window_start", "channel", "account_id"], "left_anti")
         first_seen = first_seen.withColumn("batch", F.lit(batch_id).cast("long"))
-        replace_partitions(first_seen.repartition("visit_date"), f"{out_dir}/accounts_seen", BATCH_PARTITIONS)
+        replace_partitions(first_seen.sortWithinPartitions("visit_date"), f"{out_dir}/accounts_seen", BATCH_ONLY)
         visits = fresh.groupBy("visit_date", _hour().alias("window_start"), "channel").agg(
             F.count("*").alias("n_visits"))
         accounts = first_seen.groupBy("visit_date", "window_start", "channel").agg(
@@ -118,7 +123,7 @@ def process_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                          F.coalesce("n_visits", F.lit(0)).alias("n_visits"),
                          F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
                          F.lit(batch_id).cast("long").alias("batch")))
-        replace_partitions(parts.repartition("visit_date"), f"{out_dir}/hourly_parts", BATCH_PARTITIONS)
+        replace_partitions(parts.sortWithinPartitions("visit_date"), f"{out_dir}/hourly_parts", BATCH_ONLY)
         fresh.unpersist()
     finally:
         batch.unpersist()
