@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reamwise.llm.decontamination import benchmark_leaks
 from reamwise.llm.near_duplicates import near_duplicates
 from reamwise.llm.pieces import decode_pieces, encode_pieces
+from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
+from reamwise.llm.samples import labelled_sample
 from reamwise.llm.tables import read_corpus
 
 
@@ -30,3 +33,21 @@ def document_pieces(spark: SparkSession, base: str, model_file: str | None = Non
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, one document of each to keep."""
     return near_duplicates(read_corpus(spark, base, "documents"), width=2, percent=80)
+
+
+def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items found in documents, edited in at most a fifth of their words."""
+    return benchmark_leaks(read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"))
+
+
+def line_model(spark: SparkSession, base: str) -> LineModel:
+    """The line labeller fitted on up to 1,500 good and 1,500 bad labelled documents."""
+    sample = labelled_sample(read_corpus(spark, base, "documents"), read_corpus(spark, base, "labels"), "quality", 1_500)
+    return fit_line_model([t for t, _ in sample], [q == 1 for _, q in sample])
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    return quality_rules(read_corpus(spark, base, "documents").select("doc_id", "text"), line_model(spark, base)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share")

@@ -17,6 +17,7 @@ from reamwise.llm.columns import offsets
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+LINE_FEED = np.arange(256) == 10
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -71,12 +72,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Find and hash the words of every text; ``lower`` folds A-Z first."""
+def split_words(column: pa.Array, lower: bool = True, gap: np.ndarray = SPACE) -> Words:
+    """Find and hash the words of every text; ``lower`` folds A-Z first.
+
+    ``gap`` marks the bytes that end a word; with line feeds alone, the "words" are lines.
+    """
     data, begin = text_bytes(column)
     if lower:
         data = LOWER[data]
-    inside = ~SPACE[data]
+    inside = ~gap[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[begin] = True
     before = np.empty(len(data) + 1, dtype=bool)
