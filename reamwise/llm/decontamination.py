@@ -190,15 +190,30 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, r
     fewer than ``least_words`` words, or without text or id, match nothing, as do
     documents without words.  Repeated items and documents give repeated rows.
     """
+    out = None
+    for leaks in _leak_columns(benchmark, edits, recall, least_words, item_id, item_text):
+        found = (docs.select(docs[id].alias("_doc"), F.explode(leaks(docs[text])).alias("_leak"))
+                 .select(F.col("_doc").alias(id), F.col("_leak.item").alias(item_id), "_leak.edits", "_leak.end_word"))
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, recall: float = 0.99,
+                  least_words: int = 5, text: str = "text", item_id: str = "item_id",
+                  item_text: str = "text") -> DataFrame:
+    """``docs`` without the documents in which :func:`benchmark_leaks` finds an item."""
+    for leaks in _leak_columns(benchmark, edits, recall, least_words, item_id, item_text):
+        docs = docs.where(F.size(leaks(docs[text])) == 0)
+    return docs
+
+
+def _leak_columns(benchmark: DataFrame, edits: float, recall: float, least_words: int, item_id: str, item_text: str):
+    """For each block of items, the column function from a text to the items found in it."""
     items = benchmark.select(benchmark[item_id].cast("long").alias("item"), benchmark[item_text].alias("text")) \
         .where("item is not null and text is not null")
     blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
-    spark, out = docs.sparkSession, None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        sent = spark.sparkContext.broadcast(Items([r.item for r in rows], [r.text for r in rows], edits, recall, least_words))
-        leaks = arrow_column(_LEAKS, lambda sent=sent: _find(sent.value))
-        found = (docs.select(docs[id].alias("_doc"), F.explode(leaks(docs[text])).alias("_leak"))
-                 .select(F.col("_doc").alias(id), F.col("_leak.item").alias(item_id), "_leak.edits", "_leak.end_word"))
-        out = found if out is None else out.unionByName(found)
-    return out
+        sent = benchmark.sparkSession.sparkContext.broadcast(
+            Items([r.item for r in rows], [r.text for r in rows], edits, recall, least_words))
+        yield arrow_column(_LEAKS, lambda sent=sent: _find(sent.value))

@@ -12,6 +12,7 @@ from reamwise.llm.near_duplicates import near_duplicates
 from reamwise.llm.pieces import decode_pieces, encode_pieces
 from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
 from reamwise.llm.samples import labelled_sample
+from reamwise.llm.secrets import find_secrets
 from reamwise.llm.tables import read_corpus
 
 
@@ -51,3 +52,19 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules(read_corpus(spark, base, "documents").select("doc_id", "text"), line_model(spark, base)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "content_share")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Number of secrets in every document, their places, and a digest of those of the three basic kinds."""
+    found = find_secrets(read_corpus(spark, base, "documents"))
+    basic = ("assign", "access", "hex")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in basic],
+                        F.sha2(written(of_kinds(*basic)), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
