@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reamwise.llm.compression import fit_compression_model, score_quality
 from reamwise.llm.decontamination import benchmark_leaks
 from reamwise.llm.near_duplicates import near_duplicates
 from reamwise.llm.pieces import decode_pieces, encode_pieces
 from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
-from reamwise.llm.samples import labelled_sample
+from reamwise.llm.samples import labelled_sample, remainder
 from reamwise.llm.secrets import find_secrets
 from reamwise.llm.tables import read_corpus
+from reamwise.llm.toxicity import fit_lexicon, score_toxicity
 
 
 def piece_model(folder: str | None = None) -> str:
@@ -44,7 +46,7 @@ def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def line_model(spark: SparkSession, base: str) -> LineModel:
     """The line labeller fitted on up to 1,500 good and 1,500 bad labelled documents."""
     sample = labelled_sample(read_corpus(spark, base, "documents"), read_corpus(spark, base, "labels"), "quality", 1_500)
-    return fit_line_model([t for t, _ in sample], [q == 1 for _, q in sample])
+    return fit_line_model([t for t, _, _ in sample], [q == 1 for _, q, _ in sample])
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -68,3 +70,21 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in basic],
                         F.sha2(written(of_kinds(*basic)), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from four fifths of the labelled ones."""
+    docs, held_out = read_corpus(spark, base, "documents"), remainder(F.col("doc_id"), 5) == 0
+    sample = labelled_sample(docs, read_corpus(spark, base, "labels").where(~held_out), "toxic")
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_lexicon(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "n_matches")
+
+
+def document_resemblance(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, by compression with examples from three quarters of the labelled ones."""
+    docs, held_out = read_corpus(spark, base, "documents"), remainder(F.col("doc_id"), 4) == 2
+    sample = labelled_sample(docs, read_corpus(spark, base, "labels").where(~held_out), "quality")
+    scored = score_quality(docs.select("doc_id", "text"), fit_compression_model(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
