@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reamwise.llm.compression import fit_compression_model, score_quality
 from reamwise.llm.decontamination import benchmark_leaks
+from reamwise.llm.language_model import score_texts, train_language_model
 from reamwise.llm.near_duplicates import near_duplicates
 from reamwise.llm.pieces import decode_pieces, encode_pieces
 from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
@@ -88,3 +89,12 @@ def document_resemblance(spark: SparkSession, base: str) -> DataFrame:
     scored = score_quality(docs.select("doc_id", "text"), fit_compression_model(sample))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a language model trained on six sevenths of them."""
+    docs, held_out = read_corpus(spark, base, "documents").select("doc_id", "text"), remainder(F.col("doc_id"), 7) == 2
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

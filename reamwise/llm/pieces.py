@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from reamwise.llm.columns import arrow_column, offsets
+from reamwise.llm.lookup import Lookup
 
 SPACE_MARK = "▁"
 NO_PAIR = np.int64(1 << 30)
@@ -73,17 +74,7 @@ class Encoder:
 
     def __init__(self, tables: PieceTables):
         self.t = tables
-        # A direct-mapped table answers most pair lookups; colliding pairs stay in the sorted list.
-        self.bits = np.uint64(64 - 20)
-        slot = self._slot(tables.pair_keys)
-        self.slot_key = np.full(1 << 20, -1, np.int64)
-        self.slot_rank = np.full(1 << 20, NO_PAIR, np.int64)
-        self.slot_key[slot], self.slot_rank[slot] = tables.pair_keys, tables.pair_ranks
-        lost = self.slot_key[slot] != tables.pair_keys
-        self.rest_keys, self.rest_ranks = tables.pair_keys[lost], tables.pair_ranks[lost]
-        crowded = np.zeros(1 << 20, bool)
-        crowded[slot[lost]] = True
-        self.crowded = crowded
+        self.pairs = Lookup(tables.pair_keys, tables.pair_ranks, NO_PAIR)
         self.plain = np.full(1 << 16, -1, np.int64)
         low = tables.char_codes < 1 << 16
         self.plain[tables.char_codes[low]] = tables.char_symbols[low]
@@ -96,19 +87,9 @@ class Encoder:
         self.begin = np.zeros(0, np.int64)
         self.size = np.zeros(0, np.int64)
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.bits).astype(np.int64)
-
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of each symbol pair, NO_PAIR where they do not merge."""
-        keys = np.where((a >= 0) & (b >= 0), a * self.t.width + b, -2)
-        slot = self._slot(keys)
-        out = np.where(self.slot_key[slot] == keys, self.slot_rank[slot], NO_PAIR)
-        ask = np.flatnonzero(self.crowded[slot] & (out == NO_PAIR))
-        if len(ask) and len(self.rest_keys):
-            at = np.minimum(np.searchsorted(self.rest_keys, keys[ask]), len(self.rest_keys) - 1)
-            out[ask] = np.where(self.rest_keys[at] == keys[ask], self.rest_ranks[at], NO_PAIR)
-        return out
+        return self.pairs.get(np.where((a >= 0) & (b >= 0), a * self.t.width + b, -2))
 
     def _symbols(self, text: str) -> np.ndarray:
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
