@@ -11,6 +11,7 @@ from reamwise.llm.compression import fit_compression_model, score_quality
 from reamwise.llm.decontamination import benchmark_leaks
 from reamwise.llm.language_model import score_texts, train_language_model
 from reamwise.llm.near_duplicates import near_duplicates
+from reamwise.llm.passages import shared_passages
 from reamwise.llm.pieces import decode_pieces, encode_pieces
 from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
 from reamwise.llm.samples import labelled_sample, remainder
@@ -98,3 +99,8 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def document_shared_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, edited in at most a fifth of their words."""
+    return shared_passages(read_corpus(spark, base, "documents"))
