@@ -9,6 +9,7 @@ are then aligned exactly.  Edits count in words, A-Z lower-cased.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from reamwise.llm.words import mix, split_words
 #: Places sampled per hash, and hashes taken from one random walk.
 SAMPLED, HASHES = 3, 4
 MOST_WALKS = 16
+#: Items up to this many times as long as another share a first test of where they may lie.
+BAND = 1.3
 #: Items whose tables are sent to the executors at once; more are handled in blocks.
 BLOCK_ITEMS = 10_000
 
@@ -81,7 +84,12 @@ class Items:
                            np.stack([words.hash[words.first[k]:words.first[k] + m] for k in rows]))
                        for m, rows in by_size.items()}
         used = [w.reshape(-1) for _, w in self.groups.values()]
-        self.vocabulary = np.unique(np.concatenate(used)) if used else np.zeros(0, np.uint64)
+        self.vocabulary, uses = np.unique(np.concatenate(used or [np.zeros(0, np.uint64)]), return_counts=True)
+        # Edits can take all but one of an item's (most edits + 1) rarest words, so a window near it holds one.
+        rarest = [np.take_along_axis(w, np.argsort(uses[np.searchsorted(self.vocabulary, w)], axis=1, kind="stable")
+                                     [:, :self.most_edits(m) + 1], axis=1).reshape(-1)
+                  for m, (_, w) in self.groups.items()]
+        self.telling = np.unique(np.concatenate(rarest or [np.zeros(0, np.uint64)]))
         self.walks = self._walks_for(recall)
         self.tables = {m: self._table(w) for m, (_, w) in self.groups.items()}
 
@@ -119,25 +127,45 @@ class Items:
 
 def _find(items: Items):
     """Function from texts to each text's matching items."""
-    bits = np.zeros(1 << 22, bool)
-    bits[items.vocabulary & np.uint64((1 << 22) - 1)] = True
-
-    def windows_near(known: np.ndarray, document: np.ndarray, m: int) -> np.ndarray:
-        """Starts of the windows with enough words of any item to be within the allowed edits of one."""
-        ends = np.arange(len(known) - 1 - m + 1) + m
-        enough = known[ends] - known[ends - m] >= m - items.most_edits(m)
-        return np.flatnonzero(enough & (document[ends - 1] == document[ends - m]))
+    def among(some: np.ndarray) -> np.ndarray:
+        bits = np.zeros(1 << 22, bool)
+        bits[some & np.uint64((1 << 22) - 1)] = True
+        return bits
+
+    known, telling = among(items.vocabulary), among(items.telling)
+
+    bands: dict[int, list[int]] = {}
+    for m in sorted(items.groups):
+        least = max(bands, default=0)
+        bands.setdefault(least if least and m <= BAND * least else m, []).append(m)
+
+    def windows_near(strange: np.ndarray, told: np.ndarray, document: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each item size, starts of the windows with few enough words that no item has, and a telling one.
+
+        Items of similar size share one test of every place, by the shortest of
+        them; only what passes it is tested for each size.
+        """
+        for least, sizes in bands.items():
+            if len(document) < least:
+                continue
+            missing = strange[least:] - strange[:-least]
+            near = np.flatnonzero(missing <= items.most_edits(sizes[-1]))
+            for m in sizes:
+                at = near[near + m <= len(document)]
+                at = at[(strange[at + m] - strange[at] <= items.most_edits(m)) & (told[at + m] > told[at])]
+                yield m, at[document[at + m - 1] == document[at]]
 
     def work(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         document = words.document()
-        in_use = bits[words.hash & np.uint64((1 << 22) - 1)]
-        known = np.concatenate([[0], np.cumsum(in_use, dtype=np.int32)])
+        place = words.hash & np.uint64((1 << 22) - 1)
+        strange, told = (np.concatenate([[0], np.cumsum(x[place], dtype=np.int32)]).astype(np.int32)
+                         for x in (~known, telling))
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        for m, (ids, rows) in items.groups.items():
-            if len(words.hash) < m:
+        for m, starts in windows_near(strange, told, document):
+            if not len(starts):
                 continue
-            starts = windows_near(known, document, m)
+            ids, rows = items.groups[m]
             keys, owner = items.tables[m]
             for at in range(0, len(starts), 20_000):
                 some = starts[at:at + 20_000]
