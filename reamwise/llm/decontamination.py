@@ -21,7 +21,7 @@ from reamwise.llm.columns import arrow_column
 from reamwise.llm.words import mix, split_words
 
 #: Places sampled per hash, and hashes taken from one random walk.
-SAMPLED, HASHES = 3, 4
+SAMPLED, HASHES = 2, 8
 MOST_WALKS = 16
 #: Items up to this many times as long as another share a first test of where they may lie.
 BAND = 1.3
@@ -48,14 +48,17 @@ def walk_hashes(windows: np.ndarray, walk: int) -> np.ndarray:
     out += np.arange(HASHES, dtype=np.uint64) << np.uint64(40)
     padded = np.concatenate([windows, np.zeros((rows, 1), np.uint64)], axis=1)
     flat, base, at = padded.reshape(-1), np.arange(rows) * (m + 1), np.zeros(rows, np.int64)
-    for step in range(int(places.max()) + 1):
+    read: dict[int, list[int]] = {}
+    for h, steps_read in enumerate(places.tolist()):
+        for step in steps_read:
+            read.setdefault(step, []).append(h)
+    for step in range(max(read) + 1):
         word = flat[base + at]
-        for h in np.flatnonzero((places == step).any(axis=1)):
-            for _ in range(int((places[h] == step).sum())):
-                out[:, h] = mix(out[:, h] ^ word)
+        for h in read.get(step, ()):
+            out[:, h] = (out[:, h] + word) * np.uint64(0xBF58476D1CE4E5B9)
         move = ((word ^ keys[step]) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)
-        at = np.minimum(at + move.astype(np.int64), m)
-    return out
+        at = np.minimum(at + move.view(np.int64), m)
+    return mix(out)
 
 
 def edit_distances(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
