@@ -108,7 +108,7 @@ def gradient_steps(weights: np.ndarray, size: np.ndarray, rows: np.ndarray, kind
             row, first = np.unique(some[order, k], return_index=True)
             total = np.add.reduceat(slope[order], first, axis=0)
             size[row] += (total ** 2).mean(axis=1)
-            weights[row] -= RATE * total / np.sqrt(size[row] + 1e-6)[:, None]
+            weights[row] -= RATE * total / np.sqrt(size[row] + 1)[:, None]
 
 
 def _train_round(texts: DataFrame, own: np.ndarray, weights: np.ndarray) -> np.ndarray:
