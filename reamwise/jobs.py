@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reamwise.model import Model
-from reamwise.plans import accounts, learning, publishing, quality, reps, sales, satisfaction, web
+from reamwise.plans import accounts, learning, products, publishing, quality, reps, sales, satisfaction, web
 from reamwise.session import table_home
 from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
@@ -398,3 +398,25 @@ def stream_web_sessions(spark: SparkSession, base: str, out_dir: str | None = No
     """Stream web visits into sessions; reruns resume from the checkpoint."""
     out = out_dir or table_home(spark, base, "visit_stream_sessions")
     return visit_streams.stream_web_sessions(spark, table_path(base, "web_visits"), out)
+
+
+# ---------------------------------------------------------------- products
+
+def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(base, name))
+
+
+def sales_top_products(spark: SparkSession, base: str) -> DataFrame:
+    return products.sales_top_products(_table(spark, base, "lineitem"), _table(spark, base, "part"))
+
+
+def satisfaction_return_rate(spark: SparkSession, base: str) -> DataFrame:
+    return products.satisfaction_return_rate(_table(spark, base, "lineitem"), _table(spark, base, "part"))
+
+
+def sales_discount_impact(spark: SparkSession, base: str) -> DataFrame:
+    return products.sales_discount_impact(_table(spark, base, "lineitem"))
+
+
+def satisfaction_ship_delay(spark: SparkSession, base: str) -> DataFrame:
+    return products.satisfaction_ship_delay(_table(spark, base, "lineitem"), _table(spark, base, "orders"))

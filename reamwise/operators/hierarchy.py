@@ -12,14 +12,15 @@ of rounds and a lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reamwise.session import scratch_dir
 
 
-def ancestor_pairs(links: DataFrame, child: str = "child", parent: str = "parent",
-                   max_rounds: int = 10_000) -> DataFrame:
+def ancestor_pairs(links: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """All (child, ancestor) pairs reachable through one or more links.
 
     ``links`` has one row per link with non-NULL ``child`` and ``parent``.
@@ -35,7 +36,7 @@ def ancestor_pairs(links: DataFrame, child: str = "child", parent: str = "parent
     edges = materialise(links.select(F.col(child).alias("c"), F.col(parent).alias("p")).distinct(), "edges")
     known = edges
     frontier = edges
-    for i in range(max_rounds):
+    for i in count():
         e = edges.select(F.col("c").alias("ec"), F.col("p").alias("ep"))
         step = (frontier.join(e, frontier["p"] == e["ec"])
                 .select(frontier["c"].alias("c"), e["ep"].alias("p")).distinct())

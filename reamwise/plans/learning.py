@@ -56,11 +56,11 @@ def _assign(df: DataFrame, centroids: list[list[float]]) -> DataFrame:
         .drop("_best")
 
 
-def account_segments_kmeans(m: Model, k: int = 4, seed: int = 42, max_rounds: int = 200) -> DataFrame:
+def account_segments_kmeans(m: Model, k: int = 4, seed: int = 42) -> DataFrame:
     """k-means segments of buying accounts on standardised recency, frequency and revenue.
 
     Spark ML's k-means|| gives the starting centroids; Lloyd rounds then run
-    as DataFrame aggregations until the centroids stop moving, so the result
+    as DataFrame aggregations until no account changes its segment, so the result
     is a fixed point: every centroid is the mean of its accounts and every
     account sits with a nearest centroid.  Segments are numbered by their
     centroid's revenue feature, ascending.
@@ -71,8 +71,15 @@ def account_segments_kmeans(m: Model, k: int = 4, seed: int = 42, max_rounds: in
     k_eff = max(1, min(k, n))
     start = KMeans(k=k_eff, seed=seed, maxIter=50, featuresCol="features").fit(vec)
     centroids = [list(map(float, c)) for c in start.clusterCenters()]
-    for _ in range(max_rounds):
+    seen: set[tuple] = set()
+    while True:
         assigned = _assign(feats, centroids)
+        # The same assignment again means that no account has moved since.
+        state = tuple(assigned.agg(F.bit_xor(F.xxhash64("account_id", "segment")),
+                                   F.sum(F.hash("account_id", "segment").cast("long"))).first())
+        if state in seen:
+            break
+        seen.add(state)
         means = {r["segment"]: [r[f] for f in SEGMENT_FEATURES]
                  for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()}
         new = []
@@ -82,8 +89,6 @@ def account_segments_kmeans(m: Model, k: int = 4, seed: int = 42, max_rounds: in
             else:
                 far = assigned.orderBy(F.col("_d2").desc(), F.col("account_id")).first()
                 new.append([float(far[f]) for f in SEGMENT_FEATURES])
-        if new == centroids:
-            break
         centroids = new
     order = sorted(range(len(centroids)), key=lambda j: (centroids[j][2], j))
     relabel = F.create_map(*[x for new_id, old in enumerate(order) for x in (F.lit(old), F.lit(new_id))])
@@ -171,7 +176,7 @@ def detractor_comment_classifier(m: Model, features: int = 1 << 18, seed: int =
          .select("response_id", normalised_words(F.col("comment")).alias("words"),
                  F.when(F.col("nps_score") <= 6, 1.0).otherwise(0.0).alias("label"))).checkpoint()
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.02,
                             elasticNetParam=0.0)
     model = Pipeline(stages=[tf, idf, lr]).fit(r.filter(~held_out("response_id")))

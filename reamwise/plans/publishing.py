@@ -12,6 +12,7 @@ from reamwise.functions.measures import MONEY, money, zero
 from reamwise.functions.scores import is_detractor, is_promoter, nps_value
 from reamwise.model import Model
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
+from reamwise.sources.files import table_exists
 from reamwise.sources.sinks import replace_partitions
 
 REPORT_COLUMNS = ["month", "territory_id", "n_orders", "revenue_usd", "n_tickets", "n_scored", "nps"]
@@ -73,16 +74,24 @@ def publish_territory_monthly(m: Model, out_dir: str, months: list[str] | None =
     """Publish the report to ``out_dir`` partitioned by month, replacing only the months written.
 
     With ``months`` only those months are recomputed and replaced; every
-    other month's folder is left untouched.  Returns the published table.
+    other month's folder is left untouched.  A month in question that no longer
+    has any row is replaced by a marker row, which readers leave out.  Returns the
+    published table.
     """
     report = territory_monthly(m)
     if months:
         report = report.filter(F.col("month").isin([F.lit(x).cast("date") for x in months]))
+    if table_exists(m.spark, out_dir):
+        before = m.spark.read.parquet(out_dir).select(F.col("month").cast("date").alias("month")).distinct()
+        if months:
+            before = before.filter(F.col("month").isin([F.lit(x).cast("date") for x in months]))
+        gone = before.join(report.select("month"), "month", "left_anti").checkpoint()
+        report = report.unionByName(gone, allowMissingColumns=True)
     replace_partitions(report.repartition("month"), out_dir, ["month"])
     return read_published(m.spark, out_dir)
 
 
 def read_published(spark, out_dir: str) -> DataFrame:
-    published = spark.read.parquet(out_dir)
+    published = spark.read.parquet(out_dir).where("n_orders IS NOT NULL")
     return published.select(F.col("month").cast("date").alias("month"),
                             *[c for c in REPORT_COLUMNS if c != "month"])

@@ -35,12 +35,14 @@ def build_session(master: str | None = None, app_name: str = "reamwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that setting
-    is absent (a laptop or a test) is a fresh local folder created and set.
+    The cluster names it in ``spark.checkpoint.dir``.  Only in local mode may
+    that setting be absent; a fresh local folder is then created and set.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="reamwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
