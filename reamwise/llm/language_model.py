@@ -27,7 +27,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Class 0 is the end of a text, the next ones are the most frequent words', the rest are told apart by word endings.
 CLASSES, OWN = 64, 32
 FEATURE_ROWS = 1 << 14
-STEP_TOKENS = 8_192
+STEP_TOKENS = 4_096
 RATE = 0.5
 #: Passes of training, each over its own share of the documents.
 ROUNDS = 2
@@ -104,11 +104,15 @@ def gradient_steps(weights: np.ndarray, size: np.ndarray, rows: np.ndarray, kind
         slope = class_chances(weights, some)
         slope[np.arange(len(wanted)), wanted] -= 1
         for k in range(some.shape[1]):
-            order = np.argsort(some[:, k], kind="stable")
-            row, first = np.unique(some[order, k], return_index=True)
+            # Rows fit in 16 bits, for which numpy sorts by radix.
+            order = np.argsort(some[:, k].astype(np.uint16), kind="stable")
+            found = some[order, k]
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            row = found[first]
             total = np.add.reduceat(slope[order], first, axis=0)
-            size[row] += (total ** 2).mean(axis=1)
-            weights[row] -= RATE * total / np.sqrt(size[row] + 1)[:, None]
+            size[row] += np.einsum("rc,rc->r", total, total) / CLASSES
+            total *= (RATE / np.sqrt(size[row] + 1)).astype(np.float32)[:, None]
+            weights[row] -= total
 
 
 def _train_round(texts: DataFrame, own: np.ndarray, weights: np.ndarray) -> np.ndarray:
