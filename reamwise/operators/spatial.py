@@ -5,19 +5,19 @@ looks at the points in its 3 x 3 block of cells and keeps its k nearest;
 the answer is final when the k-th distance is below the distance from the
 point to the edge of the block, since every point outside the block is at
 least that far.  The first cell size gives about k points per cell on
-average.  Points not yet resolved try again with cells ``growth`` times larger; at the last level one block covers the globe, so every
-point is resolved exactly.  Dense areas are resolved with small cells,
-so no point is ever compared with all others unless it is isolated.
+average.  Points not yet resolved try again with cells ``growth`` times
+larger.  Dense areas are resolved with small cells, so only the few isolated
+points that no grid resolves are compared with all others, in blocks.
 
-The grid does not wrap around the antimeridian; points within 90 degrees
-of longitude of each other are assumed, as for one continent.
+A whole number of cells goes around the globe, so blocks reach across
+longitude 180.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reamwise.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -26,18 +26,36 @@ from reamwise.session import checkpoint_root
 OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _block_radius_km(lat: F.Column, lon: F.Column, cx: F.Column, cy: F.Column, cell: float) -> F.Column:
+def _block_radius_km(lat: Column, lon: Column, cell: float) -> Column:
     """Distance from a point to the edge of the 3 x 3 cell block around its cell."""
-    lat_lo, lat_hi = (cy - 1) * cell, (cy + 2) * cell
-    lon_lo, lon_hi = (cx - 1) * cell, (cx + 2) * cell
-    km_per_deg = EARTH_RADIUS_KM * math.pi / 180.0
-    north_south = F.least(lat - lat_lo, lat_hi - lat) * km_per_deg
+    def to_edge(degrees: Column) -> Column:
+        inside = degrees / cell - F.floor(degrees / cell)
+        return cell * (1 + F.least(inside, 1 - inside))
 
-    def to_meridian(dlon: F.Column) -> F.Column:
-        d = F.least(dlon, F.lit(90.0))
-        return EARTH_RADIUS_KM * F.asin(F.sin(F.radians(d)) * F.cos(F.radians(lat)))
+    north_south = F.radians(to_edge(lat))
+    sideways = F.radians(F.least(to_edge(lon + 180.0), F.lit(90.0)))
+    return EARTH_RADIUS_KM * F.least(north_south, F.asin(F.sin(sideways) * F.cos(F.radians(lat))))
 
-    return F.least(north_south, to_meridian(lon - lon_lo), to_meridian(lon_hi - lon))
+
+def _in_cells(pending: DataFrame, candidates: DataFrame, around: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides keyed by cell (cx, cy), with ``around`` cells around the globe; candidates go to the cells next to theirs too."""
+    cell = 360.0 / around
+
+    def keys(lat: str, lon: str, dx: Column | int = 0, dy: Column | int = 0) -> list[Column]:
+        return [F.pmod(F.floor((F.col(lon) + 180.0) / cell) + dx, F.lit(around)).alias("cx"),
+                (F.floor(F.col(lat) / cell) + dy).alias("cy")]
+
+    shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in OFFSETS]))
+    near = candidates.select("*", shifts.alias("s")).select(
+        "nid", "nlat", "nlon", *keys("nlat", "nlon", F.col("s.dx"), F.col("s.dy")))
+    return pending.select("*", *keys("lat", "lon")), near
+
+
+def _in_blocks(pending: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides keyed so that every pending point meets every candidate, spread over all tasks."""
+    blocks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pending.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("cx"), F.lit(0).alias("cy")),
+            candidates.select("*", F.pmod(F.xxhash64("nid"), F.lit(blocks)).alias("cx"), F.lit(0).alias("cy")))
 
 
 def starting_cell(pts: DataFrame, k: int, smallest: float = 0.001) -> float:
@@ -65,36 +83,26 @@ def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, k: int,
     """
     checkpoint_root(points.sparkSession)
     pts = points.select(F.col(key).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).checkpoint()
+    candidates = pts.select(F.col("id").alias("nid"), F.col("lat").alias("nlat"), F.col("lon").alias("nlon"))
     pending = pts
     found: list[DataFrame] = []
     cell = start_cell if start_cell is not None else starting_cell(pts, k)
     while True:
-        final = cell >= 360.0
-        c = 360.0 if final else cell
-        q = pending.select("id", "lat", "lon", F.floor(F.col("lon") / c).alias("cx"),
-                           F.floor(F.col("lat") / c).alias("cy"))
-        shifts = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in OFFSETS]))
-        cand = (pts.select(F.col("id").alias("nid"), F.col("lat").alias("nlat"), F.col("lon").alias("nlon"),
-                           F.floor(F.col("lon") / c).alias("ncx"), F.floor(F.col("lat") / c).alias("ncy"))
-                .select("*", shifts.alias("s"))
-                .select("nid", "nlat", "nlon", (F.col("ncx") + F.col("s.dx")).alias("cx"),
-                        (F.col("ncy") + F.col("s.dy")).alias("cy")))
+        around = int(360.0 / cell)
+        final = around < 3
+        q, cand = _in_blocks(pending, candidates) if final else _in_cells(pending, candidates, around)
         pairs = (q.join(cand, ["cx", "cy"]).filter(F.col("nid") != F.col("id"))
                  .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("nlat"), F.col("nlon"))))
         w = Window.partitionBy("id").orderBy("distance_km", "nid")
         top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        radius = _block_radius_km(F.col("lat"), F.col("lon"), F.col("cx"), F.col("cy"), c)
-        stats = (top.groupBy("id").agg(F.count("*").alias("n"), F.max("distance_km").alias("kth"),
-                                       F.first(radius).alias("radius")))
         if final:
-            resolved = pending.select("id")
-        else:
-            resolved = stats.filter((F.col("n") == k) & (F.col("kth") < F.col("radius"))).select("id")
-        resolved = resolved.checkpoint()
+            found.append(top.select("id", "rank", "nid", "distance_km").checkpoint())
+            break
+        stats = top.groupBy("id").agg(F.count("*").alias("n"), F.max("distance_km").alias("kth"), F.first(
+            _block_radius_km(F.col("lat"), F.col("lon"), 360.0 / around)).alias("radius"))
+        resolved = stats.filter((F.col("n") == k) & (F.col("kth") < F.col("radius"))).select("id").checkpoint()
         found.append(top.join(resolved, "id", "left_semi")
                      .select("id", "rank", "nid", "distance_km").checkpoint())
-        if final:
-            break
         pending = pending.join(resolved, "id", "left_anti").checkpoint()
         if pending.isEmpty():
             break

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 from reamwise.plans import accounts
@@ -47,3 +48,22 @@ def test_similar_names_count_code_points(spark):
 
 def test_nearest_accounts_match_brute_force_sql(model, mid_dir):
     assert_matches(accounts.nearest_accounts(model), mid_dir, accounts.NEAREST_ACCOUNTS_SQL)
+
+
+def test_nearest_neighbours_equal_brute_force_across_longitude_180(spark):
+    # Made-up points: a crowd on both sides of longitude 180, one near each pole, one far from all others.
+    from reamwise.operators.spatial import nearest_neighbours
+
+    def distance(a, b):
+        (la, oa), (lb, ob) = ([math.radians(x) for x in p] for p in (a, b))
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((ob - oa) / 2) ** 2
+        return 2 * math.asin(math.sqrt(h))
+
+    points = {1: (0.0, 179.99), 2: (0.0, -179.99), 3: (0.0, 179.9), 4: (0.05, -179.95), 5: (0.0, 180.0),
+              6: (89.9, 10.0), 7: (89.9, -170.0), 8: (-89.5, 0.0), 9: (20.0, 3.0)}
+    df = spark.createDataFrame([(i, *p) for i, p in points.items()], "id long, lat double, lon double")
+    want = {(i, rank, j) for i, p in points.items()
+            for rank, j in enumerate(sorted(points.keys() - {i}, key=lambda j: (distance(p, points[j]), j))[:2], 1)}
+    for cell in (1.0, 50.0):
+        got = nearest_neighbours(df, "id", "lat", "lon", 2, start_cell=cell)
+        assert {(r["id"], r["rank"], r["neighbor_id"]) for r in got.collect()} == want
