@@ -41,6 +41,24 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column],
             .drop("_local", "_carried", "_bucket", *[f"_o{i}" for i in range(len(order))]))
 
 
+def running_counts(df: DataFrame, key: str, bucket: Column, order: list[Column], values: list[str]) -> DataFrame:
+    """Replace every column of ``values`` by its running sum up to each row, per ``key``.
+
+    Scans like :func:`carry_forward`; rows that are equal in ``order`` count for
+    each other.
+    """
+    b = df.withColumn("_bucket", bucket).select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    okeys = [f"_o{i}" for i in range(len(order))]
+    within = Window.partitionBy(key, "_bucket").orderBy(*okeys)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (b.groupBy(key, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+              .select(key, "_bucket", *[F.sum(v).over(earlier).alias(f"_before_{v}") for v in values]))
+    local = b.withColumns({v: F.sum(v).over(within) for v in values})
+    return (local.join(before, [key, "_bucket"], "left")
+            .withColumns({v: F.col(v) + F.coalesce(F.col(f"_before_{v}"), F.lit(0)) for v in values})
+            .drop("_bucket", *okeys, *[f"_before_{v}" for v in values]))
+
+
 def adjacent_value(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str, out: str,
                    previous: bool = True) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same ``key`` in scan order.

@@ -216,16 +216,19 @@ def _seasonal_forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
     forecast(month) = qty(month - 12 months) x growth, where growth is the
     last 12 months of history over the 12 months before them (1 when that is
     0), and a target more than 12 months past the history uses the same
-    month of the last history year.
+    month of the last history year.  With less than two years of history,
+    growth compares only the months that have one a year before them; a target
+    without such a month gets the average of the history.
     """
     idx = F.year("month") * 12 + F.month("month")
     h = history.withColumn("i", idx)
-    end = h.groupBy("paper_type").agg(F.max("i").alias("end"))
-    g = (h.join(end, "paper_type")
+    span = h.groupBy("paper_type").agg(F.min("i").alias("begin"), F.max("i").alias("end"))
+    compared = (F.col("i") > F.col("end") - 12) & (F.col("i") - 12 >= F.col("begin"))
+    g = (h.join(span, "paper_type")
          .groupBy("paper_type")
-         .agg(F.sum(F.when(F.col("i") > F.col("end") - 12, F.col("qty"))).alias("last12"),
+         .agg(F.sum(F.when(compared, F.col("qty"))).alias("last12"),
               F.sum(F.when((F.col("i") <= F.col("end") - 12) & (F.col("i") > F.col("end") - 24), F.col("qty")))
-              .alias("prev12"), F.first("end").alias("end")))
+              .alias("prev12"), F.first("end").alias("end"), F.avg("qty").alias("average")))
     growth = F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12")).otherwise(F.lit(1.0))
     t = (targets.withColumn("i", idx).join(g, "paper_type")
          .withColumn("growth", growth)
@@ -234,8 +237,8 @@ def _seasonal_forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
     years_ahead = F.ceil((F.col("i") - F.col("end")) / 12.0)
     return (t.join(base, ["paper_type", "base_i"], "left")
             .select("paper_type", "month",
-                    F.greatest(F.lit(0.0), F.coalesce(F.col("base_qty"), F.lit(0.0))
-                               * F.pow(F.col("growth"), years_ahead)).alias("forecast_qty")))
+                    F.greatest(F.lit(0.0), F.coalesce(F.col("base_qty") * F.pow(F.col("growth"), years_ahead),
+                                                      F.col("average"))).alias("forecast_qty")))
 
 
 def demand_forecast(m: Model, holdout: int = HOLDOUT_MONTHS, horizon: int = FORECAST_MONTHS) -> DataFrame:

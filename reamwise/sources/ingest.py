@@ -113,7 +113,7 @@ def clean_visit_rows(visits: DataFrame) -> DataFrame:
 def ingest_web_visits(visits: DataFrame, out_dir: str) -> DataFrame:
     """Write clean visits to ``out_dir/visits``, partitioned by visit_date."""
     clean = clean_visit_rows(visits)
-    write_table(clean.repartition("visit_date"), f"{out_dir}/visits", partition_by=["visit_date"])
+    write_table(clean.hint("rebalance", "visit_date"), f"{out_dir}/visits", partition_by=["visit_date"])
     return (visits.sparkSession.read.parquet(f"{out_dir}/visits")
             .select(*[c for c in clean.columns]))
 
@@ -135,19 +135,19 @@ def survey_rows(responses: DataFrame) -> Split:
     rejected = responses.filter(nps_bad | csat_bad).withColumn(
         "reason", F.concat_ws(",", F.when(nps_bad, F.lit("nps_out_of_range")),
                               F.when(csat_bad, F.lit("csat_out_of_range"))))
-    comment = strip_whitespace(nfc(F.col("comment")))
     fixed = responses.select(
         "response_id", "account_id", "order_id", "submitted_at",
         F.when(~nps_bad, F.col("nps_score")).alias("nps_score"),
         F.when(~csat_bad, F.col("csat")).alias("csat"),
-        F.when(comment != "", comment).alias("comment"),
-        "survey_channel")
+        "comment", "survey_channel")
     general = fixed.filter(F.col("order_id").isNull())
-    latest = (fixed.filter(F.col("order_id").isNotNull())
-              .groupBy("account_id", "order_id")
-              .agg(F.max_by(F.struct(*cols), F.struct("submitted_at", "response_id")).alias("r"))
-              .select("r.*"))
-    return Split(general.unionByName(latest).select(*cols), rejected)
+    # One aggregate per column, and comments cleaned last: reports that use scores only never read comments.
+    newest, keys = F.struct("submitted_at", "response_id"), ["account_id", "order_id"]
+    latest = (fixed.filter(F.col("order_id").isNotNull()).groupBy(*keys)
+              .agg(*[F.max_by(c, newest).alias(c) for c in cols if c not in keys]))
+    comment = strip_whitespace(nfc(F.col("comment")))
+    accepted = general.unionByName(latest).withColumn("comment", F.when(comment != "", comment))
+    return Split(accepted.select(*cols), rejected)
 
 
 def ingest_survey_responses(responses: DataFrame, out_dir: str) -> DataFrame:

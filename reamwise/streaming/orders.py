@@ -25,7 +25,7 @@ from reamwise.sources.files import table_exists
 from reamwise.sources.ingest import order_feed_rows
 from reamwise.sources.schemas import ORDERS_FEED
 from reamwise.sources.sinks import replace_partitions
-from reamwise.streaming.sources import read_stream
+from reamwise.streaming.sources import FILES_PER_BATCH, read_stream
 
 
 def _daily_totals(current: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def process_order_batch(batch: DataFrame, batch_id: int, out_dir: str, daily: bo
 
 
 def run_order_stream(spark: SparkSession, source: str, out_dir: str, daily: bool = True,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Process everything that has arrived under ``source`` and stop.
 
     Uses the ``availableNow`` trigger: all files present at start are taken
@@ -78,14 +78,14 @@ def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_current_orders(spark: SparkSession, source: str, out_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the order stream over what has arrived and return the current-orders table."""
     run_order_stream(spark, source, out_dir, daily=False, max_files_per_trigger=max_files_per_trigger)
     return read_current_orders(spark, f"{out_dir}/current")
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, out_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the order stream over what has arrived and return live revenue per order date."""
     run_order_stream(spark, source, out_dir, daily=True, max_files_per_trigger=max_files_per_trigger)
     return read_daily_revenue(spark, out_dir)

@@ -38,7 +38,7 @@ from reamwise.sources.files import child_names, table_exists
 from reamwise.sources.ingest import clean_visit_rows
 from reamwise.sources.schemas import WEB_VISITS
 from reamwise.sources.sinks import replace_partitions
-from reamwise.streaming.sources import read_stream
+from reamwise.streaming.sources import FILES_PER_BATCH, read_stream
 
 HOURLY_LATENESS_HOURS = 24
 SESSION_LATENESS_HOURS = 2
@@ -73,7 +73,7 @@ def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: fl
         return clean.limit(0)
     seen = _earlier(spark, f"{out_dir}/visits", dates, batch_id, ["visit_date", "visit_id"])
     fresh = clean if seen is None else clean.join(seen, ["visit_date", "visit_id"], "left_anti")
-    replace_partitions(fresh.repartition("visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
+    replace_partitions(fresh.hint("rebalance", "visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
     stored = spark.read.parquet(f"{out_dir}/visits").filter(
         F.col("visit_date").isin(dates) & (F.col("batch") == batch_id))
     replace_partitions(stored.filter("late").sortWithinPartitions("visit_date"), f"{out_dir}/late", BATCH_ONLY)
@@ -130,7 +130,7 @@ def process_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def stream_channel_hourly(spark: SparkSession, source: str, out_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the hourly channel stream over what has arrived and return its counts."""
     visits = read_stream(spark, WEB_VISITS, source, max_files_per_trigger)
     (visits.writeStream.foreachBatch(lambda df, bid: process_hourly_batch(df, bid, out_dir))
@@ -202,7 +202,7 @@ def process_session_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None
 
 
 def stream_web_sessions(spark: SparkSession, source: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the session stream over what has arrived and return its sessions.
 
     Sessions still open when the input is exhausted are returned as well,

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from reamwise.model import Model
-from reamwise.plans import accounts, reps, sales, web
+from reamwise.plans import accounts, learning, reps, sales, web
 from reamwise.sources import schemas
 
 T = dt.datetime
@@ -147,6 +147,27 @@ def test_session_gap_of_exactly_thirty_minutes_continues(spark):
     assert got == [(base, 2), (base + dt.timedelta(minutes=60, microseconds=1), 1)]
 
 
+def test_linear_attribution_counts_both_ends_of_the_window(spark):
+    at = T(2024, 1, 10, 12)
+    week = dt.timedelta(days=7)
+    tick = dt.timedelta(microseconds=1)
+    times = [(at - week, "search"), (at - week - tick, "email"), (at, "social"), (at + tick, "email"),
+             (at - dt.timedelta(days=2), "search"), (at - dt.timedelta(days=3), "fax")]
+    visits = [(i, 1, t, t, channel, "/", None, "desktop") for i, (t, channel) in enumerate(times)]
+    rows = [feed_row(1, 1, 1, at, "placed", amt="40.00"), feed_row(2, 1, 2, at, "placed", amt="5.00")]
+    m = Model(spark, tables=base_tables(spark, rows, visits_rows=visits))
+    got = {r["channel"]: (r["credited_orders"], r["credited_usd"]) for r in web.linear_touch_attribution(m).collect()}
+    assert got == {"search": (0.5, 20.0), "social": (0.25, 10.0), "unknown": (0.25, 10.0), "none": (1.0, 5.0)}
+
+
+def test_forecast_from_eighteen_steady_months_stays_steady(spark):
+    rows = [feed_row(i, 1, 1, T(2023 + i // 12, i % 12 + 1, 28), "placed", std=100) for i in range(18)]
+    rows.append(feed_row(18, 1, 1, T(2024, 7, 31), "placed", std=100))
+    m = Model(spark, tables=base_tables(spark, rows))
+    got = [r["forecast_qty"] for r in learning.demand_forecast(m).collect()]
+    assert len(got) == 6 and set(got) == {100.0}
+
+
 def test_empty_feed_gives_empty_groups_and_zero_summary(spark):
     m = Model(spark, tables=base_tables(spark, []))
     assert sales.revenue_by_month(m).count() == 0

@@ -33,3 +33,9 @@ def test_flagship_prunes_columns(spark, small_dir):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and not any("notes" in s for s in schemas)
     assert "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("report", [jobs.nps_by_territory, jobs.nps_monthly_trend, jobs.csat_by_rep])
+def test_score_reports_read_no_comments(spark, small_dir, report):
+    plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "survey_responses" in plan and "comment" not in plan

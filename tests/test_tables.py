@@ -63,6 +63,25 @@ def test_merge_in_batches_any_order_equals_one_shot(spark, mid_dir):
     assert_matches(read_current_orders(spark, table), mid_dir, sales.CURRENT_ORDERS_SQL)
 
 
+def test_merge_only_adds_files_and_completes_an_interrupted_write(spark, small_dir):
+    accepted = ingest.order_feed_rows(read_table(spark, small_dir, "orders_feed")).accepted
+    table = f"{fresh(spark)}/current"
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+    # A write that stopped half-way leaves some of the batch's orders in the table.
+    merge_current_orders(spark, table, accepted.filter(F.col("order_id") % 2 == 0))
+    written = files()
+    merge_current_orders(spark, table, accepted)
+    assert written < files()
+    assert_matches(read_current_orders(spark, table), small_dir, sales.CURRENT_ORDERS_SQL)
+    complete = files()
+    merge_current_orders(spark, table, accepted)
+    assert spark.read.parquet(*complete).count() == read_current_orders(spark, table).count()
+    assert_matches(read_current_orders(spark, table), small_dir, sales.CURRENT_ORDERS_SQL)
+
+
 def test_publish_replaces_only_republished_months(spark, mid_dir):
     m = Model(spark, mid_dir)
     out = f"{fresh(spark)}/report"
