@@ -109,22 +109,25 @@ def backward_micros(ts: Column) -> Column:
 
 
 def sessionize(visits: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
-               out: str = "session_start") -> DataFrame:
+               out: str = "session_start", end: str | None = None) -> DataFrame:
     """Tag each row with the start time of its session.
 
     Per ``key``, rows sorted by (``ts``, ``tiebreak``) start a new session at
-    the first row and at every row more than ``gap_seconds`` after the
-    previous one (exactly ``gap_seconds`` continues the session).
+    the first row and at every row more than ``gap_seconds`` after the end of
+    all rows before it (exactly ``gap_seconds`` continues the session).  A row
+    ends at ``ts``, or at column ``end`` where rows are periods, such as parts
+    of sessions.  ``tiebreak`` must tell rows with equal ``ts`` apart.
     """
+    end = end or ts
     day = F.col(ts).cast("date")
-    w = Window.partitionBy(key, day).orderBy(ts, tiebreak)
-    with_prev = visits.withColumn("_prev", F.lag(ts).over(w))
-    day_last = (visits.groupBy(key, day.alias("_day")).agg(F.max(ts).alias("_last")))
-    prev_day = Window.partitionBy(key).orderBy("_day")
-    day_last = day_last.withColumn("_prev_day_last", F.lag("_last").over(prev_day)).drop("_last")
-    joined = (with_prev.withColumn("_day", day).join(day_last, [key, "_day"], "left")
-              .withColumn("_prev", F.coalesce("_prev", "_prev_day_last"))
-              .drop("_prev_day_last", "_day"))
+    before = Window.partitionBy(key, day).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    day_ends = visits.groupBy(key, day.alias("_day")).agg(F.max(end).alias("_end"))
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    day_ends = day_ends.select(key, "_day", F.max("_end").over(earlier_days).alias("_days_end"))
+    joined = (visits.withColumn("_prev", F.max(end).over(before)).withColumn("_day", day)
+              .join(day_ends, [key, "_day"], "left")
+              .withColumn("_prev", F.greatest("_prev", "_days_end"))
+              .drop("_days_end", "_day"))
     gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
     starts = joined.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))

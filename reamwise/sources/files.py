@@ -25,21 +25,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                for s in fs.listStatus(p))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run (staging output)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -14,12 +14,14 @@ not the table.
 * Hourly counts are additive per batch: new visits per (hour, channel), and
   accounts seen in an (hour, channel) for the first time, kept as a first-
   seen set.  The result sums the per-batch parts.
-* Sessions are closed against a watermark, the latest arrival time seen
-  minus the lateness limit: with rows arriving in arrival order, no
-  on-time row can happen before it, so a session whose end plus the
-  session gap lies before the watermark can no longer change and is
-  written out.  Visits of still-open sessions are carried to the next
-  batch as a small state table, versioned by batch id.
+* Each batch stores the sessions that its own new visits form; reading joins
+  those parts where they are no further apart than the session gap.  So an
+  on-time visit that arrives in any later file extends, or links, the
+  sessions it belongs to, and the order of the files does not matter.
+* An hour or a session is closed once the latest arrival time seen, less the
+  lateness limit, has passed it: with rows arriving in order, it can no longer
+  change.  Readers get closed ones only, unless they ask for the open ones;
+  a stream job returns all, since its input is exhausted.
 
 A retried batch rewrites exactly its own partitions and reads only earlier
 batches, so a retry or a restart from the streaming checkpoint neither
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from reamwise.functions.calendar import hours_between
 from reamwise.operators.sequences import sessionize
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
-from reamwise.sources.files import child_names, table_exists
+from reamwise.sources.files import table_exists
 from reamwise.sources.ingest import clean_visit_rows
 from reamwise.sources.schemas import WEB_VISITS
 from reamwise.sources.sinks import replace_partitions
@@ -43,7 +45,6 @@ from reamwise.streaming.sources import FILES_PER_BATCH, read_stream
 HOURLY_LATENESS_HOURS = 24
 SESSION_LATENESS_HOURS = 2
 SESSION_GAP_SECONDS = 30 * 60
-SESSION_COLUMNS = ["account_id", "session_start", "session_end", "n_visits"]
 BATCH_PARTITIONS = ["visit_date", "batch"]
 # Smaller per-batch tables are partitioned by batch only and sorted by day, so
 # Parquet row-group statistics still skip other days when they are filtered.
@@ -66,11 +67,15 @@ def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: fl
                          > F.lit(float(lateness_hours)))
              .withColumn("batch", F.lit(batch_id).cast("long"))
              .persist())
-    # Days the batch touches: at most one per calendar day, so a short list.
-    dates = [r[0] for r in clean.select("visit_date").distinct().collect()]
-    if not dates:
+    # Days the batch touches: at most one row per calendar day, so a short list.
+    days = clean.groupBy("visit_date").agg(F.max("received_at").alias("latest")).collect()
+    if not days:
         clean.unpersist()
         return clean.limit(0)
+    dates = [d["visit_date"] for d in days]
+    latest = max((d["latest"] for d in days if d["latest"] is not None), default=None)
+    progress = spark.createDataFrame([(latest, batch_id)], "latest timestamp_ntz, batch bigint")
+    replace_partitions(progress, f"{out_dir}/progress", BATCH_ONLY)
     seen = _earlier(spark, f"{out_dir}/visits", dates, batch_id, ["visit_date", "visit_id"])
     fresh = clean if seen is None else clean.join(seen, ["visit_date", "visit_id"], "left_anti")
     replace_partitions(fresh.hint("rebalance", "visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
@@ -81,14 +86,11 @@ def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: fl
     return stored
 
 
-def _progress(spark: SparkSession, out_dir: str, batch_id: int) -> object:
-    """Latest arrival time over all batches up to ``batch_id``, recorded per batch."""
-    earlier = [int(n.split("=")[1]) for n in child_names(spark, f"{out_dir}/progress") if n.startswith("batch=")]
-    earlier = [b for b in earlier if b < batch_id]
-    prev = None
-    if earlier:
-        prev = spark.read.parquet(f"{out_dir}/progress/batch={max(earlier)}").first()["max_received"]
-    return prev
+def _closed(spark: SparkSession, out_dir: str, end: F.Column, lateness_hours: int) -> F.Column:
+    """Whether no visit up to ``end`` can still arrive on time, judged by the latest arrival so far."""
+    latest = spark.read.parquet(f"{out_dir}/progress").agg(F.max("latest")).first()[0]
+    return F.coalesce(end < F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_hours} HOURS"),
+                      F.lit(False))
 
 
 # ---------------------------------------------------------------- hourly channel counts
@@ -131,20 +133,28 @@ def process_hourly_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def stream_channel_hourly(spark: SparkSession, source: str, out_dir: str,
                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Run the hourly channel stream over what has arrived and return its counts."""
+    """Run the hourly channel stream over what has arrived and return its counts.
+
+    Windows that are still open when the input is exhausted are returned as
+    well, since no further row is coming; a later run resumes and may add to
+    them.
+    """
     visits = read_stream(spark, WEB_VISITS, source, max_files_per_trigger)
     (visits.writeStream.foreachBatch(lambda df, bid: process_hourly_batch(df, bid, out_dir))
      .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
      .awaitTermination())
-    return read_hourly(spark, out_dir)
+    return read_hourly(spark, out_dir, include_open=True)
 
 
-def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Visits and distinct known accounts per hour window and channel: the sum of the batch parts."""
+def read_hourly(spark: SparkSession, out_dir: str, include_open: bool = False) -> DataFrame:
+    """Visits and distinct known accounts per closed hour window and channel: the sum of the batch parts."""
     if not table_exists(spark, f"{out_dir}/hourly_parts"):
         return spark.createDataFrame([], "window_start timestamp_ntz, channel string, n_visits bigint, "
                                          "n_accounts bigint")
     parts = spark.read.parquet(f"{out_dir}/hourly_parts")
+    if not include_open:
+        window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        parts = parts.filter(_closed(spark, out_dir, window_end, HOURLY_LATENESS_HOURS))
     return (parts.groupBy("window_start", "channel")
             .agg(F.sum("n_visits").cast("bigint").alias("n_visits"),
                  F.sum("n_accounts").cast("bigint").alias("n_accounts"))
@@ -153,52 +163,15 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-def _sessions(visits: DataFrame) -> DataFrame:
-    tagged = sessionize(visits, "account_id", "occurred_at", "visit_id", SESSION_GAP_SECONDS)
-    return tagged.groupBy("account_id", "session_start").agg(
-        F.max("occurred_at").alias("session_end"), F.count("*").alias("n_visits"))
-
-
-def _latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    ids = [int(n.split("=")[1]) for n in child_names(spark, f"{out_dir}/open") if n.startswith("batch=")]
-    ids = [i for i in ids if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{out_dir}/open/batch={max(ids)}")
-
-
 def process_session_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        fresh = (new_visits(batch, batch_id, out_dir, SESSION_LATENESS_HOURS)
-                 .filter(~F.col("late") & F.col("account_id").isNotNull())
-                 .select("visit_id", "account_id", "occurred_at"))
-        prev_max = _progress(spark, out_dir, batch_id)
-        batch_max = batch.agg(F.max("received_at")).first()[0]
-        high = max([x for x in (prev_max, batch_max) if x is not None], default=None)
-        spark.createDataFrame([(high,)], "max_received timestamp_ntz").write.mode("overwrite").parquet(
-            f"{out_dir}/progress/batch={batch_id}")
-        state = _latest_state(spark, out_dir, before=batch_id)
-        open_visits = fresh if state is None else state.unionByName(fresh).dropDuplicates(["visit_id"])
-        tagged = sessionize(open_visits, "account_id", "occurred_at", "visit_id", SESSION_GAP_SECONDS)
-        ends = tagged.groupBy("account_id", "session_start").agg(F.max("occurred_at").alias("session_end"))
-        if high is None:
-            closed_keys = ends.limit(0)
-        else:
-            watermark = F.lit(high).cast("timestamp_ntz") - F.expr(f"INTERVAL {SESSION_LATENESS_HOURS} HOURS")
-            limit = F.col("session_end") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
-            closed_keys = ends.filter(limit < watermark)
-        keys = ["account_id", "session_start"]
-        closed = tagged.join(closed_keys.select(*keys), keys, "left_semi")
-        still_open = tagged.join(closed_keys.select(*keys), keys, "left_anti")
-        (closed.groupBy(*keys).agg(F.max("occurred_at").alias("session_end"), F.count("*").alias("n_visits"))
-         .withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_dir}/sessions"))
-        still_open.select("visit_id", "account_id", "occurred_at").write.mode("overwrite").parquet(
-            f"{out_dir}/open/batch={batch_id}")
-    finally:
-        batch.unpersist()
+    fresh = (new_visits(batch, batch_id, out_dir, SESSION_LATENESS_HOURS)
+             .filter(~F.col("late") & F.col("account_id").isNotNull())
+             .select("visit_id", "account_id", "occurred_at"))
+    tagged = sessionize(fresh, "account_id", "occurred_at", "visit_id", SESSION_GAP_SECONDS)
+    parts = (tagged.groupBy("account_id", "session_start")
+             .agg(F.max("occurred_at").alias("session_end"), F.count("*").alias("n_visits"))
+             .withColumn("batch", F.lit(batch_id).cast("long")))
+    replace_partitions(parts, f"{out_dir}/session_parts", BATCH_ONLY)
 
 
 def stream_web_sessions(spark: SparkSession, source: str, out_dir: str,
@@ -217,15 +190,18 @@ def stream_web_sessions(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_sessions(spark: SparkSession, out_dir: str, include_open: bool = False) -> DataFrame:
-    empty = spark.createDataFrame([], "account_id bigint, session_start timestamp_ntz, "
-                                      "session_end timestamp_ntz, n_visits bigint")
-    closed = (spark.read.parquet(f"{out_dir}/sessions").select(*SESSION_COLUMNS)
-              if table_exists(spark, f"{out_dir}/sessions") else empty)
+    """Closed sessions: the parts of all batches, joined where they belong together."""
+    if not table_exists(spark, f"{out_dir}/session_parts"):
+        return spark.createDataFrame([], "account_id bigint, session_start timestamp_ntz, "
+                                         "session_end timestamp_ntz, n_visits bigint")
+    parts = spark.read.parquet(f"{out_dir}/session_parts").withColumnRenamed("session_start", "part_start")
+    sessions = (sessionize(parts, "account_id", "part_start", "batch", SESSION_GAP_SECONDS, end="session_end")
+                .groupBy("account_id", "session_start")
+                .agg(F.max("session_end").alias("session_end"), F.sum("n_visits").cast("bigint").alias("n_visits")))
     if include_open:
-        state = _latest_state(spark, out_dir)
-        if state is not None:
-            closed = closed.unionByName(_sessions(state).select(*SESSION_COLUMNS))
-    return closed.select("account_id", "session_start", "session_end", F.col("n_visits").cast("bigint"))
+        return sessions
+    gap_end = F.col("session_end") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    return sessions.filter(_closed(spark, out_dir, gap_end, SESSION_LATENESS_HOURS))
 
 
 # Batch definitions of the two streams' final results, over the raw tables.

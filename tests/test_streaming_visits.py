@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reamwise.sources.schemas import WEB_VISITS
 from reamwise.sources.tables import read_table
 from reamwise.streaming import visits
 from tests.oracle import assert_matches
@@ -37,3 +39,37 @@ def test_session_stream_in_batches_equals_definition(spark, small_dir):
     got = visits.stream_web_sessions(spark, f"{landing}/*/*", out, max_files_per_trigger=1)
     assert_matches(got, small_dir, visits.STREAM_SESSIONS_SQL)
     assert visits.read_sessions(spark, out).count() > 0
+
+
+def at(hours: float) -> datetime:
+    return datetime(2025, 3, 1) + timedelta(hours=hours)
+
+
+def batch_of(spark, rows: list[tuple[int, int, float]]):
+    """Made-up visits (visit_id, account_id, hour) that arrive when they happen."""
+    full = [(visit, account, at(hour), at(hour), "search", "/", None, "phone") for visit, account, hour in rows]
+    return spark.createDataFrame(full, WEB_VISITS)
+
+
+def test_files_out_of_order_give_the_same_sessions(spark):
+    # The visit at 10:20 comes last and links what would otherwise be two sessions.
+    batches = [[(1, 7, 10.0), (5, 8, 23.9)], [(3, 7, 10 + 40 / 60), (4, 7, 30.0)],
+               [(6, 8, 24.2), (1, 7, 10.0)], [(2, 7, 10 + 20 / 60)]]
+    want = {(7, at(10), at(10 + 40 / 60), 3), (7, at(30), at(30), 1), (8, at(23.9), at(24.2), 2)}
+    for order in (batches, batches[::-1]):
+        out = tempfile.mkdtemp(prefix="sessions-out-")
+        for i, rows in enumerate(order):
+            visits.process_session_batch(batch_of(spark, rows), i, out)
+        visits.process_session_batch(batch_of(spark, order[-1]), len(order) - 1, out)  # a retry
+        assert {tuple(r) for r in visits.read_sessions(spark, out, include_open=True).collect()} == want
+        closed = visits.read_sessions(spark, out).collect()
+        assert {tuple(r) for r in closed} == {w for w in want if w[2] != at(30)}
+
+
+def test_hour_is_published_once_closed(spark):
+    out = tempfile.mkdtemp(prefix="visits-out-")
+    visits.process_hourly_batch(batch_of(spark, [(1, 7, 10.5), (2, 8, 34.9)]), 0, out)
+    assert visits.read_hourly(spark, out).count() == 0
+    visits.process_hourly_batch(batch_of(spark, [(3, 7, 35.1)]), 1, out)
+    assert [r["window_start"] for r in visits.read_hourly(spark, out).collect()] == [at(10)]
+    assert visits.read_hourly(spark, out, include_open=True).count() == 3
