@@ -136,6 +136,9 @@ def _find(items: Items):
         return bits
 
     known, telling = among(items.vocabulary), among(items.telling)
+    # Filler words around each document give its ends, and documents shorter than an item, windows too.  They count as
+    # edits, and there is one more of them than any item allows, so no window reaches into two documents.
+    filler = 1 + max(map(items.most_edits, items.groups), default=0)
 
     bands: dict[int, list[int]] = {}
     for m in sorted(items.groups):
@@ -155,15 +158,20 @@ def _find(items: Items):
             near = np.flatnonzero(missing <= items.most_edits(sizes[-1]))
             for m in sizes:
                 at = near[near + m <= len(document)]
-                at = at[(strange[at + m] - strange[at] <= items.most_edits(m)) & (told[at + m] > told[at])]
-                yield m, at[document[at + m - 1] == document[at]]
+                yield m, at[(strange[at + m] - strange[at] <= items.most_edits(m)) & (told[at + m] > told[at])]
 
     def work(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        document = words.document()
+        # Each document's filler comes before it; the last one's end has its own.
+        begin = words.first + filler * np.arange(1, len(words.first) + 1)
+        document = np.repeat(np.arange(len(texts) + 1), np.append(np.diff(words.first), 0) + filler)
+        real = np.arange(len(words.hash)) + filler * (words.document() + 1)
+        value = np.zeros(len(document), np.uint64)
+        value[real] = words.hash
         place = words.hash & np.uint64((1 << 22) - 1)
-        strange, told = (np.concatenate([[0], np.cumsum(x[place], dtype=np.int32)]).astype(np.int32)
-                         for x in (~known, telling))
+        foreign, tells = np.ones(len(value), bool), np.zeros(len(value), bool)
+        foreign[real], tells[real] = ~known[place], telling[place]
+        strange, told = (np.concatenate([[0], np.cumsum(x, dtype=np.int32)]).astype(np.int32) for x in (foreign, tells))
         found: dict[tuple[int, int], tuple[int, int]] = {}
         for m, starts in windows_near(strange, told, document):
             if not len(starts):
@@ -172,7 +180,7 @@ def _find(items: Items):
             keys, owner = items.tables[m]
             for at in range(0, len(starts), 20_000):
                 some = starts[at:at + 20_000]
-                windows = words.hash[some[:, None] + np.arange(m)]
+                windows = value[some[:, None] + np.arange(m)]
                 pairs = []
                 for walk in range(items.walks):
                     hashes = walk_hashes(windows, walk)
@@ -183,23 +191,23 @@ def _find(items: Items):
                     pairs.append(np.stack([some[np.repeat(w, count)], owner[hit]], axis=1))
                 pairs = np.unique(np.concatenate(pairs), axis=0)
                 for p in range(0, len(pairs), 5_000):
-                    _align(words, document, ids, rows, m, pairs[p:p + 5_000], found)
+                    _align(value, begin, document, ids, rows, m, pairs[p:p + 5_000], found)
         out = [[] for _ in range(len(texts))]
         for (doc, item), (edits, end) in sorted(found.items()):
             out[doc].append({"item": item, "edits": edits, "end_word": end})
         return pa.array(out, pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int64()), ("end_word", pa.int64())])))
 
-    def _align(words, document, ids, rows, m, pairs, found) -> None:
+    def _align(value, begin, document, ids, rows, m, pairs, found) -> None:
         """Keep each document's best alignment with each item within the allowed edits."""
         most = items.most_edits(m)
         doc = document[pairs[:, 0]]
         places = pairs[:, 0, None] + np.arange(-most, m + most)
-        inside = (places >= words.first[doc][:, None]) & (places < words.first[doc + 1][:, None])
-        regions = np.where(inside, words.hash[np.clip(places, 0, len(words.hash) - 1)], np.uint64(0))
+        inside = (places >= begin[doc][:, None]) & (places < begin[doc + 1][:, None] - filler)
+        regions = np.where(inside, value[np.clip(places, 0, len(value) - 1)], np.uint64(0))
         edits, end = edit_distances(rows[pairs[:, 1]], regions)
         for k in np.flatnonzero(edits <= most):
             key = (int(doc[k]), int(ids[pairs[k, 1]]))
-            at = int(pairs[k, 0] - most + end[k] - words.first[doc[k]])
+            at = int(pairs[k, 0] - most + end[k] - begin[doc[k]])
             found[key] = min(found.get(key, (most + 1, 0)), (int(edits[k]), at))
 
     return work
