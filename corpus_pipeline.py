@@ -7,7 +7,7 @@ benchmark passages go, secrets are masked, and the texts are encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reamwise.llm.decontamination import without_leaks
@@ -25,9 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group whose sets of five-word shingles are at least 80 percent alike."""
+    """One document of every group whose sets of five-word shingles are at least 80 percent alike.
+
+    Of rows that repeat a doc_id one stays, the first by text; rows without an id are left alone.
+    """
     copies = near_duplicates(docs, width=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    stay = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    first = Window.partitionBy("doc_id").orderBy("text", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    one = stay.join(repeated, "doc_id").withColumn("_turn", F.row_number().over(first)).where("_turn = 1")
+    return stay.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
