@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from reamwise.llm.compression import fit_compression_model, score_quality
 from reamwise.llm.decontamination import benchmark_leaks
+from reamwise.llm.infilling import fill_in_middle, original_text
 from reamwise.llm.language_model import score_texts, train_language_model
+from reamwise.llm.languages import fit_languages, identify_languages
 from reamwise.llm.near_duplicates import near_duplicates
 from reamwise.llm.passages import shared_passages
 from reamwise.llm.pieces import decode_pieces, encode_pieces
 from reamwise.llm.quality_rules import LineModel, fit_line_model, quality_rules
+from reamwise.llm.resampling import resample
 from reamwise.llm.samples import labelled_sample, remainder
 from reamwise.llm.secrets import find_secrets
 from reamwise.llm.tables import read_corpus
@@ -104,3 +107,25 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
 def document_shared_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of 50 words and more that documents share, edited in at most a fifth of their words."""
     return shared_passages(read_corpus(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, by compression with examples from three quarters of the documents."""
+    docs, held_out = read_corpus(spark, base, "documents"), remainder(F.col("doc_id"), 4) == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
+
+
+def document_infills(spark: SparkSession, base: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle example, and the digest of the text restored from it."""
+    made = fill_in_middle(read_corpus(spark, base, "documents").select("doc_id", "text"))
+    restored = original_text(F.col("fim_text"), F.col("fim_form"))
+    return made.select("doc_id", F.col("fim_tokens").alias("n"), F.col("fim_form").alias("form"), "prefix_chars", "middle_chars",
+                       F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_resample(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with their ranks; every document is listed."""
+    return resample(read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"))
