@@ -10,18 +10,12 @@ configured with (``spark-submit`` settings or ``local[*]``).
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 
 from reamwise import jobs
 from reamwise.session import build_session
 
 
-def report_names() -> list[str]:
-    return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                  if fn.__module__ == jobs.__name__)
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reamwise", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?", help="report name (see --list)")
@@ -30,9 +24,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     if args.list or not args.report:
-        print("\n".join(report_names()))
+        print("\n".join(jobs.report_names()))
         return 0
-    if args.report not in report_names() or not args.data or not args.output:
+    if args.report not in jobs.report_names() or not args.data or not args.output:
         parser.error("give a known report, a data folder and an output folder")
     spark = build_session()
     getattr(jobs, args.report)(spark, args.data).write.mode("overwrite").parquet(args.output)

@@ -9,348 +9,176 @@ checkpoint folder of the session unless told otherwise.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reamwise.model import Model
-from reamwise.plans import accounts, learning, products, publishing, quality, reps, sales, satisfaction, web
+from reamwise.model import Model, over_folder
+from reamwise.plans import accounts, billing, changes, customers, learning, products, publishing, quality, quotes, reps, \
+    sales, satisfaction, service, web
 from reamwise.session import table_home
 from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
-from reamwise.sources.tables import read_table, table_path
+from reamwise.sources.tables import read_plain, read_table, table_path
 from reamwise.streaming import orders as order_streams
 from reamwise.streaming import visits as visit_streams
 
 
 # ---------------------------------------------------------------- sales
 
-def revenue_by_territory(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_by_territory(Model(spark, base))
-
-
-def revenue_territory_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_territory_rollup(Model(spark, base))
-
-
-def sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    return sales.sales_summary(Model(spark, base))
-
-
-def revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_by_month(Model(spark, base))
-
-
-def revenue_growth(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_growth(Model(spark, base))
-
-
-def revenue_running_total(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_running_total(Model(spark, base))
-
-
-def revenue_seasonality(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_seasonality(Model(spark, base))
-
-
-def paper_type_mix(spark: SparkSession, base: str) -> DataFrame:
-    return sales.paper_type_mix(Model(spark, base))
-
-
-def top_accounts_by_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return sales.top_accounts_by_revenue(Model(spark, base))
-
-
-def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return sales.order_value_percentiles(Model(spark, base))
-
-
-def order_amount_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
-    return sales.order_amount_quantiles_approx(Model(spark, base))
-
-
-def order_time_heatmap(spark: SparkSession, base: str) -> DataFrame:
-    return sales.order_time_heatmap(Model(spark, base))
-
-
-def revenue_cube(spark: SparkSession, base: str) -> DataFrame:
-    return sales.revenue_cube(Model(spark, base))
-
-
-def price_compliance(spark: SparkSession, base: str) -> DataFrame:
-    return sales.price_compliance(Model(spark, base))
-
-
-def stratified_order_sample(spark: SparkSession, base: str) -> DataFrame:
-    return sales.stratified_order_sample(Model(spark, base))
-
-
-def order_change_rate(spark: SparkSession, base: str) -> DataFrame:
-    return sales.order_change_rate(Model(spark, base))
-
-
-def order_lines_unpivot(spark: SparkSession, base: str) -> DataFrame:
-    return sales.order_lines_unpivot(Model(spark, base))
+revenue_by_territory = over_folder(sales.revenue_by_territory)
+revenue_territory_rollup = over_folder(sales.revenue_territory_rollup)
+sales_summary = over_folder(sales.sales_summary)
+revenue_by_month = over_folder(sales.revenue_by_month)
+revenue_growth = over_folder(sales.revenue_growth)
+revenue_running_total = over_folder(sales.revenue_running_total)
+revenue_seasonality = over_folder(sales.revenue_seasonality)
+paper_type_mix = over_folder(sales.paper_type_mix)
+top_accounts_by_revenue = over_folder(sales.top_accounts_by_revenue)
+order_value_percentiles = over_folder(sales.order_value_percentiles)
+order_amount_quantiles_approx = over_folder(sales.order_amount_quantiles_approx)
+order_time_heatmap = over_folder(sales.order_time_heatmap)
+revenue_cube = over_folder(sales.revenue_cube)
+price_compliance = over_folder(sales.price_compliance)
+stratified_order_sample = over_folder(sales.stratified_order_sample)
+order_change_rate = over_folder(sales.order_change_rate)
+order_lines_unpivot = over_folder(sales.order_lines_unpivot)
+revenue_restatements = over_folder(changes.revenue_restatements)
+price_volume_effects = over_folder(changes.price_volume_effects)
+gross_to_net_revenue = over_folder(billing.gross_to_net_revenue)
 
 
 # ---------------------------------------------------------------- accounts
 
-def account_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_lifetime_value(Model(spark, base))
-
-
-def top_accounts_by_territory(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.top_accounts_by_territory(Model(spark, base))
-
-
-def account_spend_tiers(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_spend_tiers(Model(spark, base))
-
-
-def account_rfm(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_rfm(Model(spark, base))
-
-
-def account_order_cadence(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_order_cadence(Model(spark, base))
-
-
-def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.cohort_retention(Model(spark, base))
-
-
-def inactive_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.inactive_accounts(Model(spark, base))
-
-
-def revenue_concentration_abc(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.revenue_concentration_abc(Model(spark, base))
-
-
-def industry_profile(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.industry_profile(Model(spark, base))
-
-
-def time_to_first_order(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.time_to_first_order(Model(spark, base))
-
-
-def repeat_purchase_rate(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.repeat_purchase_rate(Model(spark, base))
-
-
-def account_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_dimension(Model(spark, base))
-
-
-def duplicate_account_names(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.duplicate_account_names(Model(spark, base))
-
-
-def account_churn_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_churn_by_month(Model(spark, base))
-
-
-def account_owner_intervals(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_owner_intervals(Model(spark, base))
-
-
-def declining_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.declining_accounts(Model(spark, base))
-
-
-def rep_portfolio_concentration(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_portfolio_concentration(Model(spark, base))
-
-
-def similar_account_names(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.similar_account_names(Model(spark, base))
-
-
-def nearest_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.nearest_accounts(Model(spark, base))
+account_lifetime_value = over_folder(accounts.account_lifetime_value)
+top_accounts_by_territory = over_folder(accounts.top_accounts_by_territory)
+account_spend_tiers = over_folder(accounts.account_spend_tiers)
+account_rfm = over_folder(accounts.account_rfm)
+account_order_cadence = over_folder(accounts.account_order_cadence)
+cohort_retention = over_folder(accounts.cohort_retention)
+inactive_accounts = over_folder(accounts.inactive_accounts)
+revenue_concentration_abc = over_folder(accounts.revenue_concentration_abc)
+industry_profile = over_folder(accounts.industry_profile)
+time_to_first_order = over_folder(accounts.time_to_first_order)
+repeat_purchase_rate = over_folder(accounts.repeat_purchase_rate)
+account_dimension = over_folder(accounts.account_dimension)
+duplicate_account_names = over_folder(accounts.duplicate_account_names)
+account_churn_by_month = over_folder(accounts.account_churn_by_month)
+account_owner_intervals = over_folder(accounts.account_owner_intervals)
+declining_accounts = over_folder(accounts.declining_accounts)
+rep_portfolio_concentration = over_folder(reps.rep_portfolio_concentration)
+similar_account_names = over_folder(accounts.similar_account_names)
+nearest_accounts = over_folder(accounts.nearest_accounts)
+account_territory_moves = over_folder(customers.account_territory_moves)
 
 
 # ---------------------------------------------------------------- reps
 
-def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_scorecard(Model(spark, base))
-
-
-def rep_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_leaderboard(Model(spark, base))
-
-
-def rep_vs_peers(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_vs_peers(Model(spark, base))
-
-
-def rep_yearly_growth(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_yearly_growth(Model(spark, base))
-
-
-def rep_performance_tiers(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_performance_tiers(Model(spark, base))
-
-
-def rep_account_dependency(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_account_dependency(Model(spark, base))
-
-
-def rep_quota_attainment(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_quota_attainment(Model(spark, base))
-
-
-def rep_team_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_team_rollup(Model(spark, base))
-
-
-def rep_revenue_at_order_time(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_revenue_at_order_time(Model(spark, base))
-
-
-def rep_ticket_handling(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_ticket_handling(Model(spark, base))
-
-
-def rep_tenure_ramp(spark: SparkSession, base: str) -> DataFrame:
-    return reps.rep_tenure_ramp(Model(spark, base))
-
-
-def csat_by_rep(spark: SparkSession, base: str) -> DataFrame:
-    return reps.csat_by_rep(Model(spark, base))
-
-
-def reps_by_satisfaction_and_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return reps.reps_by_satisfaction_and_revenue(Model(spark, base))
+rep_scorecard = over_folder(reps.rep_scorecard)
+rep_leaderboard = over_folder(reps.rep_leaderboard)
+rep_vs_peers = over_folder(reps.rep_vs_peers)
+rep_yearly_growth = over_folder(reps.rep_yearly_growth)
+rep_performance_tiers = over_folder(reps.rep_performance_tiers)
+rep_account_dependency = over_folder(reps.rep_account_dependency)
+rep_quota_attainment = over_folder(reps.rep_quota_attainment)
+rep_team_rollup = over_folder(reps.rep_team_rollup)
+rep_revenue_at_order_time = over_folder(reps.rep_revenue_at_order_time)
+rep_ticket_handling = over_folder(reps.rep_ticket_handling)
+rep_tenure_ramp = over_folder(reps.rep_tenure_ramp)
+csat_by_rep = over_folder(reps.csat_by_rep)
+reps_by_satisfaction_and_revenue = over_folder(reps.reps_by_satisfaction_and_revenue)
+rep_quote_win_rate = over_folder(quotes.rep_quote_win_rate)
+rep_pipeline_coverage = over_folder(quotes.rep_pipeline_coverage)
 
 
 # ---------------------------------------------------------------- web
 
-def web_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return web.web_sessions(Model(spark, base))
-
-
-def channel_mix_by_account(spark: SparkSession, base: str) -> DataFrame:
-    return web.channel_mix_by_account(Model(spark, base))
-
-
-def account_web_engagement(spark: SparkSession, base: str) -> DataFrame:
-    return web.account_web_engagement(Model(spark, base))
-
-
-def high_frequency_visitors(spark: SparkSession, base: str) -> DataFrame:
-    return web.high_frequency_visitors(Model(spark, base))
-
-
-def monthly_active_accounts_approx(spark: SparkSession, base: str) -> DataFrame:
-    return web.monthly_active_accounts_approx(Model(spark, base))
-
-
-def frequent_query_strings_approx(spark: SparkSession, base: str) -> DataFrame:
-    return web.frequent_query_strings_approx(Model(spark, base))
-
-
-def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
-    return web.feed_arrival_lag(Model(spark, base))
-
-
-def last_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
-    return web.last_touch_attribution(Model(spark, base))
-
-
-def linear_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
-    return web.linear_touch_attribution(Model(spark, base))
-
-
-def web_funnel_by_channel(spark: SparkSession, base: str) -> DataFrame:
-    return web.web_funnel_by_channel(Model(spark, base))
-
-
-def visit_to_order_conversion(spark: SparkSession, base: str) -> DataFrame:
-    return web.visit_to_order_conversion(Model(spark, base))
+web_sessions = over_folder(web.web_sessions)
+channel_mix_by_account = over_folder(web.channel_mix_by_account)
+account_web_engagement = over_folder(web.account_web_engagement)
+high_frequency_visitors = over_folder(web.high_frequency_visitors)
+monthly_active_accounts_approx = over_folder(web.monthly_active_accounts_approx)
+frequent_query_strings_approx = over_folder(web.frequent_query_strings_approx)
+feed_arrival_lag = over_folder(web.feed_arrival_lag)
+last_touch_attribution = over_folder(web.last_touch_attribution)
+linear_touch_attribution = over_folder(web.linear_touch_attribution)
+web_funnel_by_channel = over_folder(web.web_funnel_by_channel)
+visit_to_order_conversion = over_folder(web.visit_to_order_conversion)
 
 
 # ---------------------------------------------------------------- satisfaction
 
-def nps_by_territory(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.nps_by_territory(Model(spark, base))
-
-
-def nps_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.nps_monthly_trend(Model(spark, base))
-
-
-def survey_response_rate(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.survey_response_rate(Model(spark, base))
-
-
-def ticket_resolution_sla(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.ticket_resolution_sla(Model(spark, base))
-
-
-def ticket_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.ticket_backlog_by_day(Model(spark, base))
-
-
-def ticket_category_trend(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.ticket_category_trend(Model(spark, base))
-
-
-def reorder_after_ticket(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.reorder_after_ticket(Model(spark, base))
-
-
-def at_risk_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.at_risk_accounts(Model(spark, base))
-
-
-def account_health_profile(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.account_health_profile(Model(spark, base))
-
-
-def comment_word_counts(spark: SparkSession, base: str) -> DataFrame:
-    return satisfaction.comment_word_counts(Model(spark, base))
+nps_by_territory = over_folder(satisfaction.nps_by_territory)
+nps_monthly_trend = over_folder(satisfaction.nps_monthly_trend)
+survey_response_rate = over_folder(satisfaction.survey_response_rate)
+ticket_resolution_sla = over_folder(satisfaction.ticket_resolution_sla)
+ticket_backlog_by_day = over_folder(satisfaction.ticket_backlog_by_day)
+ticket_category_trend = over_folder(satisfaction.ticket_category_trend)
+reorder_after_ticket = over_folder(satisfaction.reorder_after_ticket)
+at_risk_accounts = over_folder(satisfaction.at_risk_accounts)
+account_health_profile = over_folder(satisfaction.account_health_profile)
+survey_invitation_funnel = over_folder(service.survey_invitation_funnel)
+nps_after_support = over_folder(service.nps_after_support)
+ticket_first_response_sla = over_folder(service.ticket_first_response_sla)
+comment_word_counts = over_folder(satisfaction.comment_word_counts)
 
 
 # ---------------------------------------------------------------- quality
 
-def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.data_quality_report(Model(spark, base))
-
-
-def sql_report_views(spark: SparkSession, base: str) -> DataFrame:
-    return quality.sql_report_views(Model(spark, base))
+data_quality_report = over_folder(quality.data_quality_report)
+sql_report_views = over_folder(quality.sql_report_views)
 
 
 # ---------------------------------------------------------------- tables
 
 def ingest_orders_feed(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "orders_feed")
-    return ingest.ingest_orders_feed(read_table(spark, base, "orders_feed"), out)
+    return ingest.ingest_orders_feed(readread_plain(spark, base, "orders_feed"), out)
 
 
 def ingest_web_visits(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "web_visits")
-    return ingest.ingest_web_visits(read_table(spark, base, "web_visits"), out)
+    return ingest.ingest_web_visits(readread_plain(spark, base, "web_visits"), out)
 
 
 def ingest_survey_responses(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "survey_responses")
-    return ingest.ingest_survey_responses(read_table(spark, base, "survey_responses"), out)
+    return ingest.ingest_survey_responses(readread_plain(spark, base, "survey_responses"), out)
 
 
 def ingest_support_tickets(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "support_tickets")
-    return ingest.ingest_support_tickets(read_table(spark, base, "support_tickets"), out)
+    return ingest.ingest_support_tickets(readread_plain(spark, base, "support_tickets"), out)
 
 
 def current_orders_upsert(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed, then merge its accepted versions into the current-orders table."""
     out = out_dir or table_home(spark, base, "orders_feed")
-    accepted = ingest.ingest_orders_feed(read_table(spark, base, "orders_feed"), out)
+    accepted = ingest.ingest_orders_feed(readread_plain(spark, base, "orders_feed"), out)
     merge_current_orders(spark, f"{out}/current", accepted)
     return read_current_orders(spark, f"{out}/current")
 
 
+def sales_lines(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Write the wide table of sales lines, partitioned by order month."""
+    return sales.sales_lines(Model(spark, base), table or table_home(spark, base, "sales_lines"))
+
+
+def reconcile_invoices(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the differences between orders and invoices, and the invoice lines that cannot be compared."""
+    return billing.reconcile_invoices(Model(spark, base), out_dir or table_home(spark, base, "invoice_check"))
+
+
+def merge_duplicate_accounts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the customer master and all facts under surviving account ids."""
+    return customers.merge_duplicate_accounts(Model(spark, base), out_dir or table_home(spark, base, "customer_master"))
+
+
+def account_activity_timeline(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Write every account's history in order of time."""
+    return customers.account_activity_timeline(Model(spark, base), table or table_home(spark, base, "account_timeline"))
+
+
 def publish_territory_monthly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or table_home(spark, base, "territory_monthly")
     return publishing.publish_territory_monthly(Model(spark, base), out)
@@ -372,20 +200,10 @@ def stream_daily_revenue(spark: SparkSession, base: str, out_dir: str | None = N
 
 # ---------------------------------------------------------------- learned models
 
-def account_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
-    return learning.account_segments_kmeans(Model(spark, base))
-
-
-def churn_risk_model(spark: SparkSession, base: str) -> DataFrame:
-    return learning.churn_risk_model(Model(spark, base))
-
-
-def detractor_comment_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return learning.detractor_comment_classifier(Model(spark, base))
-
-
-def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return learning.demand_forecast(Model(spark, base))
+account_segments_kmeans = over_folder(learning.account_segments_kmeans)
+churn_risk_model = over_folder(learning.churn_risk_model)
+detractor_comment_classifier = over_folder(learning.detractor_comment_classifier)
+demand_forecast = over_folder(learning.demand_forecast)
 
 
 def stream_channel_hourly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -402,21 +220,25 @@ def stream_web_sessions(spark: SparkSession, base: str, out_dir: str | None = No
 
 # ---------------------------------------------------------------- products
 
-def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
-
-
 def sales_top_products(spark: SparkSession, base: str) -> DataFrame:
-    return products.sales_top_products(_table(spark, base, "lineitem"), _table(spark, base, "part"))
+    return products.sales_top_products(read_plain(spark, base, "lineitem"), read_plain(spark, base, "part"))
 
 
 def satisfaction_return_rate(spark: SparkSession, base: str) -> DataFrame:
-    return products.satisfaction_return_rate(_table(spark, base, "lineitem"), _table(spark, base, "part"))
+    return products.satisfaction_return_rate(read_plain(spark, base, "lineitem"), read_plain(spark, base, "part"))
 
 
 def sales_discount_impact(spark: SparkSession, base: str) -> DataFrame:
-    return products.sales_discount_impact(_table(spark, base, "lineitem"))
+    return products.sales_discount_impact(read_plain(spark, base, "lineitem"))
 
 
 def satisfaction_ship_delay(spark: SparkSession, base: str) -> DataFrame:
-    return products.satisfaction_ship_delay(_table(spark, base, "lineitem"), _table(spark, base, "orders"))
+    return products.satisfaction_ship_delay(read_plain(spark, base, "lineitem"), read_plain(spark, base, "orders"))
+
+
+def report_names() -> list[str]:
+    """Names of all reports and jobs here: the functions that need no more than a session and a data folder."""
+    def needed(function) -> list[str]:
+        return [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+
+    return sorted(name for name, f in globals().items() if inspect.isfunction(f) and needed(f) == ["spark", "base"])

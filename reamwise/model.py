@@ -18,6 +18,7 @@ plans stay lazy and the date is never taken from the clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +80,18 @@ def current_order_columns(latest: DataFrame) -> DataFrame:
     )
 
 
+def order_line_rows(orders: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per order and paper type with a quantity above 0, with the order's columns ``keep``.
+
+    ``orders`` has a quantity and an amount column per paper type; a NULL amount is 0.
+    """
+    lines = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("paper_type"), F.col(f"{t}_qty").alias("qty"),
+                 F.coalesce(F.col(f"{t}_amt_usd"), F.lit(0)).cast("decimal(18,2)").alias("amount_usd"))
+        for t in PAPER_TYPES]))
+    return orders.select(*keep, lines.alias("_line")).select(*keep, "_line.*").filter(F.col("qty") > 0)
+
+
 class Model:
     """Raw and cleaned frames of one data folder.
 
@@ -131,17 +144,16 @@ class Model:
     def as_of_or(self, as_of: str | None) -> Column:
         return F.lit(as_of).cast("date") if as_of is not None else self.as_of
 
+    @cached_property
+    def live_orders_wide(self) -> DataFrame:
+        """Live orders with their per-paper amounts."""
+        return self.current_orders_wide.filter(~F.col("is_cancelled"))
+
     @cached_property
     def order_lines(self) -> DataFrame:
         """Live orders as one row per paper type with a quantity above 0."""
-        live = self.current_orders_wide.filter(~F.col("is_cancelled"))
-        lines = F.explode(F.array(*[
-            F.struct(F.lit(t).alias("paper_type"), F.col(f"{t}_qty").alias("qty"),
-                     F.coalesce(F.col(f"{t}_amt_usd"), F.lit(0)).cast("decimal(18,2)").alias("amount_usd"))
-            for t in PAPER_TYPES]))
-        return (live.select("order_id", "account_id", "order_date", lines.alias("l"))
-                .select("order_id", "l.paper_type", "account_id", "order_date", "l.qty", "l.amount_usd")
-                .filter(F.col("qty") > 0))
+        return (order_line_rows(self.live_orders_wide, ["order_id", "account_id", "order_date"])
+                .select("order_id", "paper_type", "account_id", "order_date", "qty", "amount_usd"))
 
     # ------------------------------------------------------------ accounts and reps
     @cached_property
@@ -188,3 +200,11 @@ class Model:
     @cached_property
     def clean_tickets(self) -> DataFrame:
         return ingest.clean_ticket_rows(self.raw("support_tickets"))
+
+
+def over_folder(report: Callable[[Model], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The report, with its default parameters, as a function of a session and a data folder."""
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        return report(Model(spark, base))
+    run.__name__, run.__doc__ = report.__name__, report.__doc__
+    return run

@@ -40,3 +40,18 @@ def value_at(events: DataFrame, periods: DataFrame, key: str, ts: str, value: st
     cond = ((F.col(key) == F.col("_pk")) & (F.col(ts) >= F.col("_ps"))
             & (F.col("_pe").isNull() | (F.col(ts) < F.col("_pe"))))
     return events.join(p, cond, "left").drop("_pk", "_ps", "_pe")
+
+
+def listed_value_at(events: DataFrame, periods: DataFrame, key: str, day: str, value: str,
+                    start: str = "valid_from", end: str = "valid_to") -> DataFrame:
+    """Attach to each event the ``value`` of the period that contains ``day``, from a short list of periods.
+
+    Periods may overlap: the one that started last wins.  Every event stays one
+    row, with NULL when no period covers it.  ``periods`` must be a table that does
+    not grow, such as a price list: its rows are gathered per ``key`` and broadcast.
+    """
+    lists = (periods.groupBy(F.col(key).alias("_key"))
+             .agg(F.sort_array(F.collect_list(F.struct(start, end, value)), asc=False).alias("_periods")))
+    current = F.filter("_periods", lambda p: (p[start] <= F.col(day)) & (p[end].isNull() | (F.col(day) < p[end])))
+    return (events.join(F.broadcast(lists), F.col(key) == F.col("_key"), "left")
+            .withColumn(value, F.get(current, F.lit(0))[value]).drop("_key", "_periods"))

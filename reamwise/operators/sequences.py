@@ -59,6 +59,23 @@ def running_counts(df: DataFrame, key: str, bucket: Column, order: list[Column],
             .drop("_bucket", *okeys, *[f"_before_{v}" for v in values]))
 
 
+def numbered(df: DataFrame, key: str, bucket: Column, order: list[Column], out: str) -> DataFrame:
+    """Add ``out``: the number of each row within its ``key``, from 1 and without gaps, in (``bucket``, ``order``).
+
+    Like ``row_number`` over ``PARTITION BY key ORDER BY bucket, order``, but rows
+    are numbered within (key, bucket) and shifted by the rows of earlier buckets.
+    """
+    b = df.withColumn("_bucket", bucket)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (b.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+              .select(F.col(key).alias("_key"), F.col("_bucket").alias("_b"), F.sum("_n").over(earlier).alias("_before")))
+    local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order))
+    return (b.withColumn("_local", local)
+            .join(before, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")))
+            .withColumn(out, F.col("_local") + F.coalesce("_before", F.lit(0)))
+            .drop("_bucket", "_local", "_key", "_b", "_before"))
+
+
 def adjacent_value(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str, out: str,
                    previous: bool = True) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same ``key`` in scan order.

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from reamwise.functions.calendar import month_start, period_start
 from reamwise.functions.measures import money, ratio, zero
-from reamwise.model import Model
+from reamwise.functions.text import strip_whitespace
+from reamwise.model import Model, order_line_rows
+from reamwise.operators.intervals import listed_value_at, value_at
 from reamwise.operators.quantiles import exact_percentiles
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
+from reamwise.sources.snapshots import write_snapshot
 
 GRAIN_STEP = {"month": "1 month", "quarter": "3 months", "year": "1 year"}
 
@@ -415,15 +418,10 @@ GROUP BY CUBE (d.territory_id, l.paper_type, year(l.order_date))
 def price_compliance(m: Model) -> DataFrame:
     """Order lines whose amount differs from quantity times the list price of the order date.
 
-    The price book (12 rows that never grow) is broadcast; each line matches
-    at most one period because periods of a paper type do not overlap.
+    Where several prices are valid at once, the one that started last counts.
     Lines without a valid price are listed with NULL price columns.
     """
-    book = F.broadcast(m.raw("price_book").select(
-        F.col("paper_type").alias("_pt"), "valid_from", "valid_to", "unit_price_usd"))
-    cond = ((F.col("paper_type") == F.col("_pt")) & (F.col("valid_from") <= F.col("order_date"))
-            & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
-    priced = m.order_lines.join(book, cond, "left")
+    priced = listed_value_at(m.order_lines, m.raw("price_book"), "paper_type", "order_date", "unit_price_usd")
     expected = money(F.col("qty") * F.col("unit_price_usd"))
     return (priced.withColumn("expected_usd", expected)
             .filter(F.col("expected_usd").isNull() | (F.col("amount_usd") != F.col("expected_usd")))
@@ -431,19 +429,57 @@ def price_compliance(m: Model) -> DataFrame:
                     "expected_usd", money(F.col("amount_usd") - F.col("expected_usd")).alias("diff_usd")))
 
 
-PRICE_COMPLIANCE_SQL = CLEANED_VIEWS + """
+# Order lines with the list price of the order date.
+PRICED_LINES = """
 , priced AS (
   SELECT l.*, p.unit_price_usd, CAST(l.qty * p.unit_price_usd AS DECIMAL(18, 2)) AS expected_usd
   FROM order_lines l LEFT JOIN price_book p
     ON l.paper_type = p.paper_type AND p.valid_from <= l.order_date
    AND (p.valid_to IS NULL OR l.order_date < p.valid_to)
+  QUALIFY row_number() OVER (PARTITION BY l.order_id, l.paper_type ORDER BY p.valid_from DESC) = 1
 )
+"""
+
+PRICE_COMPLIANCE_SQL = CLEANED_VIEWS + PRICED_LINES + """
 SELECT order_id, paper_type, order_date, qty, amount_usd, unit_price_usd, expected_usd,
        CAST(amount_usd - expected_usd AS DECIMAL(18, 2)) AS diff_usd
 FROM priced WHERE expected_usd IS NULL OR amount_usd <> expected_usd
 """
 
 
+def sales_lines(m: Model, table: str) -> DataFrame:
+    """The wide table of sales lines for analysts: one row per order line with its account, reps and list price.
+
+    rep_id, rep_name and the territory are those of the account's current rep,
+    order_rep_id is who owned the account when the order was placed.  Accounts are
+    joined to orders, before these are split into lines.  The lines are written to
+    ``table``, partitioned by order_month.
+    """
+    accounts = (m.accounts_dim.select("account_id", "account_name", "industry", "rep_id", "territory_id", "territory_name")
+                .join(m.reps.select("rep_id", strip_whitespace("rep_name").alias("rep_name")), "rep_id", "left"))
+    orders = value_at(m.live_orders_wide, m.owner_intervals, "account_id", "occurred_at", "rep_id", "order_rep_id")
+    keep = ["order_id", "account_id", "order_date", "order_rep_id", *[c for c in accounts.columns if c != "account_id"]]
+    lines = order_line_rows(orders.join(accounts, "account_id", "left"), keep)
+    priced = listed_value_at(lines, m.raw("price_book"), "paper_type", "order_date", "unit_price_usd")
+    wide = priced.select("order_id", "paper_type", "order_date", "account_id", "account_name", "industry", "rep_id",
+                         "rep_name", "territory_id", "territory_name", "order_rep_id", "unit_price_usd", "qty", "amount_usd",
+                         month_start(F.col("order_date")).alias("order_month"))
+    # Rebalancing writes few files per month and still splits a large month over several tasks.
+    return write_snapshot(wide.hint("rebalance", "order_month"), table, ["order_month"]).drop("order_month")
+
+
+SALES_LINES_SQL = CLEANED_VIEWS + PRICED_LINES + r"""
+SELECT l.order_id, l.paper_type, l.order_date, l.account_id, d.account_name, d.industry, d.rep_id,
+       regexp_replace(r.rep_name, '^\s+|\s+$', '', 'g') AS rep_name, d.territory_id, d.territory_name,
+       w.rep_id AS order_rep_id, l.unit_price_usd, l.qty, l.amount_usd
+FROM priced l JOIN current_orders o ON l.order_id = o.order_id
+LEFT JOIN accounts_dim d ON l.account_id = d.account_id
+LEFT JOIN sales_reps r ON d.rep_id = r.rep_id
+LEFT JOIN owner_intervals w ON l.account_id = w.account_id AND w.valid_from <= o.occurred_at
+  AND (w.valid_to IS NULL OR o.occurred_at < w.valid_to)
+"""
+
+
 def stratified_order_sample(m: Model, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of live orders, the same fraction in every territory.
 

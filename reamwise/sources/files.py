@@ -33,3 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]

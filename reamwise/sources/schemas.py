@@ -6,7 +6,7 @@ changing a report's types.
 """
 
 from pyspark.sql.types import (
-    DateType, DecimalType, DoubleType, IntegerType, LongType,
+    BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
@@ -64,6 +64,20 @@ SUPPORT_TICKETS = _schema(
     ("status", StringType()), ("priority", StringType()), ("category", StringType()),
     ("subject", StringType()))
 
+QUOTES = _schema(
+    ("quote_id", LongType()), ("account_id", LongType()), ("rep_id", LongType()),
+    ("created_at", TimestampNTZType()), ("expected_order_date", DateType()), ("status", StringType()),
+    ("closed_at", TimestampNTZType()), ("order_id", LongType()), ("amount_usd", DecimalType(14, 2)))
+
+INVOICE_LINES = _schema(
+    ("invoice_line_id", LongType()), ("order_id", LongType()), ("paper_type", StringType()),
+    ("invoice_date", DateType()), ("qty", IntegerType()), ("unit_price_usd", DecimalType(10, 2)),
+    ("discount_pct", DecimalType(5, 2)), ("returned_qty", IntegerType()))
+
+SURVEY_INVITATIONS = _schema(
+    ("invitation_id", LongType()), ("account_id", LongType()), ("order_id", LongType()),
+    ("sent_at", TimestampNTZType()), ("survey_channel", StringType()), ("bounced", BooleanType()))
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "territories": TERRITORIES,
     "price_book": PRICE_BOOK,
@@ -74,4 +88,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "web_visits": WEB_VISITS,
     "survey_responses": SURVEY_RESPONSES,
     "support_tickets": SUPPORT_TICKETS,
+    "quotes": QUOTES,
+    "invoice_lines": INVOICE_LINES,
+    "survey_invitations": SURVEY_INVITATIONS,
 }

@@ -21,3 +21,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(base, name))
     return df.select(*schema.fieldNames())
+
+
+def read_plain(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a table that has no declared schema, as its files describe it."""
+    return spark.read.parquet(table_path(base, name))

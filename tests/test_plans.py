@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
@@ -12,9 +11,9 @@ from reamwise import jobs
 # Jobs that write tables or run streams take an output folder; they are covered elsewhere.
 WRITERS = {"ingest_orders_feed", "ingest_web_visits", "ingest_survey_responses", "ingest_support_tickets",
            "current_orders_upsert", "publish_territory_monthly", "stream_current_orders", "stream_daily_revenue",
-           "stream_channel_hourly", "stream_web_sessions"}
-REPORTS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                 if fn.__module__ == jobs.__name__ and name not in WRITERS)
+           "stream_channel_hourly", "stream_web_sessions", "sales_lines", "merge_duplicate_accounts",
+           "account_activity_timeline", "reconcile_invoices"}
+REPORTS = [name for name in jobs.report_names() if name not in WRITERS]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
