@@ -1,4 +1,5 @@
-from reamwise.__main__ import main, report_names
+from reamwise.__main__ import main
+from reamwise.jobs import report_names
 
 
 def test_lists_every_report(capsys):
