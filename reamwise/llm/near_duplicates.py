@@ -8,7 +8,8 @@ a chosen miss probability.  What survives is verified on the full sets.
 
 No group of copies is expanded into pairs: every band bucket links its members
 to one pivot.  Members that stay apart from each other after that (different
-components in one bucket) are compared in blocks, so no link is lost.
+components in one bucket) are compared in blocks, so no link is lost, and only
+links that join components leave a block.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ from reamwise.llm.words import Words, mix, split_words, window_hashes
 BANDS, ROWS = 32, 5
 BATCH = 16
 MISS = 1e-7
-BLOCK = 256
+#: Members of a block; a text counts once more for every WEIGHT_BYTES it has.
+BLOCK, WEIGHT_BYTES = 256, 16_384
+#: Shingles whose holders are compared in one matrix.
+ITEMS_AT_ONCE = 4_096
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 _FACTOR, _SHIFT = _SEEDS[0] | np.uint64(1), _SEEDS[1]
@@ -144,46 +148,83 @@ def _confirmed(width: int, percent: int):
     return arrow_column(T.BooleanType(), start, 1 << 20)
 
 
-def _apart(members: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Plausible pairs (a, b) of bucket members that are in different components.
-
-    ``members``: key, id, component, signature.  In each bucket the members
-    outside its largest component are compared with all others, block by block.
-    """
-    sizes = members.groupBy("key", "component").agg(F.count("*").alias("size"))
-    buckets = (sizes.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
-                                        F.sum("size").alias("total"), F.count("*").alias("parts"))
-               .where("parts > 1 and total > 2"))
-    rows = members.join(buckets, "key").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / BLOCK)).cast("int"))
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    item = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    out = np.zeros((len(sets), len(sets)), np.float64)
+    for first in range(0, int(item[-1]) + 1 if len(item) else 0, ITEMS_AT_ONCE):
+        a, b = np.searchsorted(item, [first, first + ITEMS_AT_ONCE])
+        holds = np.zeros((len(sets), ITEMS_AT_ONCE), np.float32)
+        holds[owner[a:b], item[a:b] - first] = 1
+        out += holds @ holds.T
+    return out.astype(np.int64)
+
+
+def joining_links(component: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which of the pairs (rows of positions) join two components that the ones before leave apart."""
+    root = {c: c for c in component.tolist()}
+
+    def top(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    out = np.zeros(len(pairs), bool)
+    for n, (a, b) in enumerate(component[pairs].tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            root[a], out[n] = b, True
+    return out
 
-    def blocks(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("key", "block").agg(F.collect_list(F.struct("id", "component", "signature")).alias(name)) \
-            .drop("block")
 
-    def start():
-        bounds = _bounds(percent, miss)
+def _links_apart(members: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) that join different components with members in one bucket.
 
-        def work(some: pa.Array, others: pa.Array) -> pa.Array:
-            out = []
-            for x, y in zip(some, others):
-                x, y = x.values, y.values
-                sx, sy = _signatures(x.field("signature")), _signatures(y.field("signature"))
-                ix, iy = np.asarray(x.field("id")), np.asarray(y.field("id"))
-                cx, cy = np.asarray(x.field("component")), np.asarray(y.field("component"))
-                pairs = []
-                for k in range(len(ix)):
-                    at = np.flatnonzero(cy != cx[k])
-                    at = at[_still_similar(np.broadcast_to(sx[k], (len(at), sx.shape[1])), sy[at], bounds)]
-                    pairs += [{"a": min(int(ix[k]), int(iy[j])), "b": max(int(ix[k]), int(iy[j]))} for j in at]
-                out.append(pairs)
-            return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-        return work
-
-    pair = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
-    found = arrow_column(T.ArrayType(pair), start, BLOCK)
-    met = blocks(rows.where("component != largest"), "some").join(blocks(rows, "others"), "key")
-    return met.select(F.explode(found("some", "others")).alias("p")).select("p.a", "p.b").distinct()
+    ``members``: key, id, component, signature, text, weight.  In each bucket the
+    members outside its largest component meet all others in blocks of bounded
+    weight, each pair of blocks in a group of its own.  There, signatures rule out
+    most pairs and full sets decide the rest, and only links that join components
+    are returned: fewer than a block has members, however many pairs are similar.
+    """
+    sizes = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    buckets = (sizes.groupBy("key").agg(F.max_by("component", F.struct("weight", "component")).alias("largest"),
+                                        F.sum("weight").alias("all"), F.max("weight").alias("most"), F.count("*").alias("parts"))
+               .where("parts > 1")
+               .select("key", "largest", F.ceil(F.col("all") / BLOCK).alias("n_all"),
+                       F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("n_some")))
+    rows = members.join(buckets, "key")
+
+    def dealt(df: DataFrame, own: str, own_count: str, other: str, other_count: str, some: bool) -> DataFrame:
+        return df.select("key", F.pmod(F.xxhash64("id"), own_count).alias(own),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)).alias(other),
+                         F.lit(some).alias("some"), "id", "component", "signature", "text")
+
+    met = (dealt(rows.where("component != largest"), "x", "n_some", "y", "n_all", True)
+           .unionByName(dealt(rows, "y", "n_all", "x", "n_some", False)))
+    bounds = _bounds(percent, miss)
+
+    def compare(group: pa.Table) -> pa.Table:
+        some, id, component = (np.asarray(group.column(c)) for c in ("some", "id", "component"))
+        signs, others, pairs = _signatures(group.column("signature")), np.flatnonzero(~some), []
+        for k in np.flatnonzero(some):
+            at = others[component[others] != component[k]]
+            at = at[_still_similar(np.broadcast_to(signs[k], (len(at), signs.shape[1])), signs[at], bounds)]
+            pairs.append(np.stack([np.full(len(at), k), at], axis=1))
+        pairs = np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64)
+        if len(pairs):
+            used, place = np.unique(pairs, return_inverse=True)
+            place = place.reshape(-1, 2)
+            sets = shingle_sets(split_words(group.column("text").take(pa.array(used)).combine_chunks()), width)
+            both, n = common_counts(sets)[place[:, 0], place[:, 1]], np.array([len(s) for s in sets])[place]
+            pairs = pairs[(both > 0) & (100 * both >= percent * (n.sum(axis=1) - both))]
+            pairs = pairs[joining_links(component, pairs)]
+        ends = np.sort(id[pairs], axis=1).reshape(-1, 2)
+        return pa.table({"a": pa.array(ends[:, 0], pa.int64()), "b": pa.array(ends[:, 1], pa.int64())})
+
+    return met.groupBy("key", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text",
@@ -210,15 +251,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     banded = firsts.select("id", F.explode("bands").alias("key"))
     pivots = banded.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     shared = settle(banded.join(pivots, "key"), "buckets")
-    links = _links(shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(),
-                   firsts, plain, width, percent, miss)
-    found = connected_components(links)
+    # Only documents that share a bucket are looked at again, so all texts are moved just once.
+    texts = settle(plain.join(shared.select("id").distinct(), "id")
+                   .withColumn("weight", 1 + F.floor(F.octet_length("text") / WEIGHT_BYTES)), "texts")
+    candidates = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    found = connected_components(_links(candidates, firsts, texts, width, percent, miss))
 
     labelled = (shared.where("size > 2").select("key", "id").join(found, F.col("id") == F.col("node"), "left")
                 .select("key", "id", F.coalesce("component", "id").alias("component")))
-    apart = settle(_apart(labelled.join(firsts.select("id", "signature"), "id"), percent, miss), "apart")
-    if not apart.isEmpty():
-        more = _confirm(apart, plain, width, percent)
+    more = settle(_links_apart(labelled.join(firsts.select("id", "signature"), "id").join(texts, "id"), width, percent, miss),
+                  "apart")
+    if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                      .unionByName(more))
 
@@ -229,17 +272,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id), F.lit(True))))
 
 
-def _links(pairs: DataFrame, firsts: DataFrame, plain: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
+def _links(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, width: int, percent: int, miss: float) -> DataFrame:
     """The candidate pairs that pass the signature test and the exact one."""
-    left = firsts.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
-    right = firsts.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-    plausible = (pairs.join(left, "a").join(right, "b")
-                 .where(_plausible(percent, miss)("sa", "sb")).select("a", "b"))
-    return _confirm(settle(plausible, "plausible"), plain, width, percent)
-
-
-def _confirm(pairs: DataFrame, plain: DataFrame, width: int, percent: int) -> DataFrame:
-    left = plain.select(F.col("id").alias("a"), F.col("text").alias("ta"))
-    right = plain.select(F.col("id").alias("b"), F.col("text").alias("tb"))
-    return settle(pairs.join(left, "a").join(right, "b")
-                  .where(_confirmed(width, percent)("ta", "tb")).select("a", "b").distinct(), "confirmed")
+    signs = firsts.select("id", "signature")
+    plausible = settle(pairs.join(signs.toDF("a", "sa"), "a").join(signs.toDF("b", "sb"), "b")
+                       .where(_plausible(percent, miss)("sa", "sb")).select("a", "b"), "plausible")
+    words = texts.select("id", "text")
+    return (plausible.join(words.toDF("a", "ta"), "a").join(words.toDF("b", "tb"), "b")
+            .where(_confirmed(width, percent)("ta", "tb")).select("a", "b"))
