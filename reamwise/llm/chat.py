@@ -40,7 +40,7 @@ def unescape(text: str) -> str:
 
 
 def plain_template(turns: list[Turn]) -> str:
-    """Each turn as ``[INST] role``, a line feed, the escaped text and an end mark."""
+    """Each turn as an opening mark, the role, a closing mark, the text and an end mark; role and text are escaped."""
     return "".join(f"{OPEN}{escape(role)}{CLOSE}{escape(text)}{END}" for role, text in turns)
 
 

@@ -123,10 +123,12 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id: str = "do
     """``docs`` with every secret in ``text`` replaced by its kind in brackets.
 
     Overlapping secrets are replaced together, by the kind of the first.  Texts
-    without secrets, null and empty ones included, stay as they are.
+    without secrets, null and empty ones included, stay as they are, and so do all
+    other columns.
     """
     spans = (find_secrets(docs, rules, id, text).where(F.size("spans") > 0)
-             .select("k1", "k2", "spans").dropDuplicates(["k1", "k2"]))
+             .select(F.col("k1").alias("_s1"), F.col("k2").alias("_s2"), F.col("spans").alias("_found"))
+             .dropDuplicates(["_s1", "_s2"]))
     keyed = docs.select("*", *[_keyed_column(docs, id, text, k) for k in ("k1", "k2")])
     body = F.col(text)
 
@@ -137,10 +139,10 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id: str = "do
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
                         F.when(apart, more).otherwise(state["out"]).alias("out"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
+    masked = F.aggregate("_found", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
                          lambda s: F.concat(s["out"], F.substring(body, (s["at"] + 1).cast("int"), F.length(body))))
-    joined = keyed.join(spans, (keyed["_k1"] == spans["k1"]) & (keyed["_k2"] == spans["k2"]), "left")
-    return joined.select(*[F.when(F.col("spans").isNotNull(), masked).otherwise(body).alias(c) if c == text else keyed[c]
+    joined = keyed.join(spans, (keyed["_k1"] == spans["_s1"]) & (keyed["_k2"] == spans["_s2"]), "left")
+    return joined.select(*[F.when(F.col("_found").isNotNull(), masked).otherwise(body).alias(c) if c == text else keyed[c]
                            for c in docs.columns])
 
 
