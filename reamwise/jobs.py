@@ -46,6 +46,7 @@ order_lines_unpivot = over_folder(sales.order_lines_unpivot)
 revenue_restatements = over_folder(changes.revenue_restatements)
 price_volume_effects = over_folder(changes.price_volume_effects)
 gross_to_net_revenue = over_folder(billing.gross_to_net_revenue)
+account_revenue_bridge = over_folder(changes.account_revenue_bridge)
 
 
 # ---------------------------------------------------------------- accounts
@@ -87,6 +88,7 @@ rep_ticket_handling = over_folder(reps.rep_ticket_handling)
 rep_tenure_ramp = over_folder(reps.rep_tenure_ramp)
 csat_by_rep = over_folder(reps.csat_by_rep)
 reps_by_satisfaction_and_revenue = over_folder(reps.reps_by_satisfaction_and_revenue)
+rep_discounting = over_folder(billing.rep_discounting)
 rep_quote_win_rate = over_folder(quotes.rep_quote_win_rate)
 rep_pipeline_coverage = over_folder(quotes.rep_pipeline_coverage)
 

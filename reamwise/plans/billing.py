@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reamwise.functions.calendar import month_start
@@ -83,14 +83,18 @@ WHERE coalesce(o.qty, 0) <> coalesce(b.qty, 0) OR coalesce(o.amount_usd, 0) <> c
 """
 
 
+def discount_share() -> Column:
+    """The discount of an invoice line as a fraction; one below 0 or above 100 percent counts as none."""
+    return F.when(F.col("discount_pct").between(0, 100), F.col("discount_pct")).otherwise(0) * F.lit("0.01").cast("decimal(2,2)")
+
+
 def gross_to_net_revenue(m: Model) -> DataFrame:
     """Monthly list value per paper type, less discounts and returns: what the company keeps.
 
     Impossible discounts (below 0 or above 100 percent) count as none, returns
     are between 0 and the billed quantity.  Amounts are exact, not rounded.
     """
-    qty, price = F.col("qty"), F.col("unit_price_usd")
-    off = F.when(F.col("discount_pct").between(0, 100), F.col("discount_pct")).otherwise(0) * F.lit("0.01").cast("decimal(2,2)")
+    qty, price, off = F.col("qty"), F.col("unit_price_usd"), discount_share()
     returned = F.greatest(F.least(F.coalesce("returned_qty", F.lit(0)), qty), F.lit(0))
     month = month_start(F.col("invoice_date")).alias("month")
     sums = (invoice_rows(m).filter(qty >= 1).groupBy(month, "paper_type")
@@ -120,3 +124,52 @@ SELECT month, paper_type, CAST(qty AS BIGINT) AS qty, CAST(list_usd AS DECIMAL(1
        CAST(back AS DOUBLE) / CAST(qty AS DOUBLE) AS return_rate
 FROM sums
 """
+
+
+def rep_discounting(m: Model) -> DataFrame:
+    """The average discount that each rep's accounts received, next to that of the rep's territory.
+
+    Lines belong to the current rep of the account that ordered; those of cancelled
+    orders count too.  Lines are summed per order and then per account before these
+    are joined to reps.
+    """
+    qty, price = F.col("qty"), F.col("unit_price_usd")
+    sums = ["n_lines", "list_usd", "discount_usd"]
+
+    def added(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in sums])
+
+    orders = (invoice_rows(m).filter(qty >= 1)
+              .select("order_id", F.lit(1).alias("n_lines"), (qty * price).alias("list_usd"),
+                      (qty * price * discount_share()).alias("discount_usd")))
+    accounts = added(orders, "order_id").join(m.current_orders.select("order_id", "account_id"), "order_id")
+    reps = added(accounts, "account_id").join(m.accounts_dim.select("account_id", "rep_id"), "account_id").filter("rep_id is not null")
+    per = (m.reps.select("rep_id", "territory_id").join(added(reps, "rep_id"), "rep_id", "left")
+           .select("rep_id", "territory_id", zero("n_lines").alias("n_lines"), money(F.coalesce("list_usd", F.lit(0))).alias("list_usd"),
+                   F.coalesce("discount_usd", F.lit(0)).cast(EXACT).alias("discount_usd")))
+    territory = Window.partitionBy("territory_id")
+    return (per.withColumn("discount_rate", ratio("discount_usd", "list_usd"))
+            .withColumn("territory_rate", ratio(F.sum("discount_usd").over(territory), F.sum("list_usd").over(territory)))
+            .withColumn("ratio_to_territory", ratio("discount_rate", "territory_rate")))
+
+
+REP_DISCOUNTING_SQL = CLEANED_VIEWS + INVOICES + """
+, billed AS (
+  SELECT d.rep_id, count(*) AS n_lines, sum(i.qty * i.unit_price_usd) AS list_usd,
+         sum(i.qty * i.unit_price_usd * CAST(CASE WHEN i.discount_pct BETWEEN 0 AND 100 THEN i.discount_pct ELSE 0 END
+                                             AS DECIMAL(5, 2)) * 0.01) AS discount_usd
+  FROM invoices i JOIN current_orders o ON i.order_id = o.order_id JOIN accounts_dim d ON o.account_id = d.account_id
+  WHERE i.qty >= 1 GROUP BY 1
+),
+per AS (
+  SELECT r.rep_id, r.territory_id, coalesce(b.n_lines, 0) AS n_lines, CAST(coalesce(b.list_usd, 0) AS DECIMAL(18, 2)) AS list_usd,
+         CAST(coalesce(b.discount_usd, 0) AS DECIMAL(24, 6)) AS discount_usd
+  FROM sales_reps r LEFT JOIN billed b ON r.rep_id = b.rep_id
+),
+rates AS (
+  SELECT *, CAST(discount_usd AS DOUBLE) / nullif(CAST(list_usd AS DOUBLE), 0) AS discount_rate,
+         CAST(sum(discount_usd) OVER t AS DOUBLE) / nullif(CAST(sum(list_usd) OVER t AS DOUBLE), 0) AS territory_rate
+  FROM per WINDOW t AS (PARTITION BY territory_id)
+)
+SELECT *, discount_rate / nullif(territory_rate, 0) AS ratio_to_territory FROM rates
+"""

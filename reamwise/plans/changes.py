@@ -113,3 +113,62 @@ SELECT paper_type, quarter, CAST(cents / 100 AS DECIMAL(18, 2)) AS revenue_usd,
        CAST((cents - prior_cents - volume_cents) / 100 AS DECIMAL(18, 2)) AS price_effect_usd
 FROM compared
 """
+
+
+def account_revenue_bridge(m: Model) -> DataFrame:
+    """Yearly revenue growth at the end of each quarter, by what customers did.
+
+    The twelve months ending with a quarter are compared with the twelve before:
+    revenue came from new and returned accounts, and was lost with accounts that
+    stopped; accounts of both years grew or shrank.  Orders are summed per account and
+    quarter, and each of these sums counts in the eight quarters that look back on it.
+    """
+    number = F.year("order_date") * 4 + F.quarter("order_date") - 1
+    sums = (m.live_orders.groupBy("account_id", number.alias("q")).agg(F.sum("amount_usd").alias("usd")))
+    seen = sums.select("account_id", "usd", "q", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("age"))
+    current, prior = F.col("age") < 4, F.col("age") >= 4
+    per = (seen.groupBy("account_id", (F.col("q") + F.col("age")).alias("quarter_no"))
+           .agg(F.sum(F.when(current, F.col("usd"))).alias("now"), F.sum(F.when(prior, F.col("usd"))).alias("before")))
+    first = m.live_orders.groupBy("account_id").agg(F.min(number).alias("first"))
+    now, before = F.col("now"), F.col("before")
+    known = F.col("first") <= F.col("quarter_no") - 4
+    parts = {
+        "prior_usd": before, "new_usd": F.when(before.isNull() & ~known, now), "returned_usd": F.when(before.isNull() & known, now),
+        "grown_usd": F.when(now > before, now - before), "shrunk_usd": F.when(now < before, before - now),
+        "lost_usd": F.when(now.isNull(), before), "current_usd": now}
+    totals = per.join(first, "account_id").groupBy("quarter_no").agg(*[F.sum(v).alias(c) for c, v in parts.items()])
+
+    # Quarters that are over and have two whole years of data behind them, also those without an order.
+    span = m.live_orders.agg(F.min(number).alias("a"), F.max("order_date").alias("as_of")).where("a is not null")
+    day_after = F.date_add("as_of", 1)
+    last = F.year(day_after) * 4 + F.quarter(day_after) - 2
+    quarters = (span.withColumn("last", last).where("last >= a + 7")
+                .select(F.explode(F.sequence(F.col("a") + 7, F.col("last"))).alias("quarter_no")))
+    start = F.make_date(F.floor(F.col("quarter_no") / 4).cast("int"), F.pmod("quarter_no", F.lit(4)) * 3 + 1, F.lit(1))
+    return (quarters.join(totals, "quarter_no", "left")
+            .select(start.alias("quarter"), *[money(F.coalesce(c, F.lit(0))).alias(c) for c in parts]))
+
+
+ACCOUNT_REVENUE_BRIDGE_SQL = CLEANED_VIEWS + """
+, quarters AS (
+  SELECT CAST(q AS DATE) AS quarter, CAST(q + INTERVAL 3 MONTH AS DATE) AS stop, CAST(q - INTERVAL 9 MONTH AS DATE) AS start,
+         CAST(q - INTERVAL 21 MONTH AS DATE) AS prior_start
+  FROM (SELECT unnest(generate_series(date_trunc('quarter', min(order_date)) + INTERVAL 21 MONTH, max(order_date)::TIMESTAMP,
+                                      INTERVAL 3 MONTH)) AS q FROM live)
+  WHERE CAST(q + INTERVAL 3 MONTH AS DATE) - 1 <= (SELECT as_of FROM as_of_date)
+),
+per AS (
+  SELECT q.quarter, l.account_id, sum(amount_usd) FILTER (WHERE order_date >= q.start) AS now,
+         sum(amount_usd) FILTER (WHERE order_date >= q.prior_start AND order_date < q.start) AS before,
+         bool_or(order_date < q.start) AS known
+  FROM quarters q JOIN live l ON l.order_date < q.stop GROUP BY 1, 2
+)
+SELECT quarter, CAST(coalesce(sum(before), 0) AS DECIMAL(18, 2)) AS prior_usd,
+       CAST(coalesce(sum(now) FILTER (WHERE before IS NULL AND NOT known), 0) AS DECIMAL(18, 2)) AS new_usd,
+       CAST(coalesce(sum(now) FILTER (WHERE before IS NULL AND known), 0) AS DECIMAL(18, 2)) AS returned_usd,
+       CAST(coalesce(sum(now - before) FILTER (WHERE now > before), 0) AS DECIMAL(18, 2)) AS grown_usd,
+       CAST(coalesce(sum(before - now) FILTER (WHERE now < before), 0) AS DECIMAL(18, 2)) AS shrunk_usd,
+       CAST(coalesce(sum(before) FILTER (WHERE now IS NULL), 0) AS DECIMAL(18, 2)) AS lost_usd,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(18, 2)) AS current_usd
+FROM per GROUP BY 1
+"""

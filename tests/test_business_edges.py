@@ -116,6 +116,27 @@ def test_impossible_discounts_and_returns(spark):
     assert tuple(row) == (D(2024, 1, 1), "standard", 6, USD("60.00"), USD("10"), USD("30"), USD("20"), 4 / 6)
 
 
+def test_discounts_belong_to_the_accounts_current_rep(spark):
+    orders = [feed_row(1, 1, 1, T(2024, 1, 5), "cancelled"), feed_row(2, 1, 3, T(2024, 1, 5), "placed")]
+    bills = [invoice(1, 1, qty=2, off="10"), invoice(1, 1, qty=2, off="10"), invoice(2, 1, qty=2, off="101"), invoice(3, 1, qty=0),
+             invoice(4, 2, off="50"), invoice(5, 99, off="50")]
+    got = {r.rep_id: tuple(r)[1:] for r in billing.rep_discounting(Model(spark, tables=tables(spark, orders, invoice_lines=bills))).collect()}
+    assert got == {10: (1, 2, USD("40.00"), USD("2"), 0.05, 0.05, 1.0), 11: (2, 0, USD("0.00"), USD("0"), None, None, None)}
+
+
+def test_revenue_bridge_tells_new_returned_and_lost_accounts_apart(spark):
+    def order(id, account, when, usd):
+        return feed_row(id, 1, account, when, "placed", amt=usd)
+
+    orders = [order(1, 1, T(2021, 1, 1), "1.00"), order(2, 1, T(2023, 12, 31), "2.00"),    # returned in the last quarter of 2023
+              order(3, 2, T(2022, 3, 1), "4.00"), order(4, 2, T(2023, 3, 1), "12.00"),     # grew
+              order(5, 3, T(2022, 1, 1), "16.00"), order(6, 4, T(2023, 1, 1), "32.00"),    # lost, new
+              order(7, 5, T(2022, 6, 1), "64.00"), order(8, 5, T(2023, 6, 1), "60.00")]    # shrank
+    rows = {r.quarter: tuple(r)[1:] for r in changes.account_revenue_bridge(Model(spark, tables=tables(spark, orders))).collect()}
+    assert min(rows) == D(2022, 10, 1) and max(rows) == D(2023, 10, 1) and len(rows) == 5
+    assert rows[D(2023, 10, 1)] == tuple(map(USD, ("84.00", "32.00", "2.00", "8.00", "4.00", "16.00", "106.00")))
+
+
 # ---------------------------------------------------------------- merged accounts
 
 def test_merged_accounts_take_the_first_known_attribute_and_all_facts(spark, tmp_path):

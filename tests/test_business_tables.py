@@ -18,6 +18,8 @@ CASES = {
     "price_volume_effects": changes.PRICE_VOLUME_EFFECTS_SQL,
     "reconcile_invoices": billing.RECONCILE_INVOICES_SQL,
     "gross_to_net_revenue": billing.GROSS_TO_NET_REVENUE_SQL,
+    "rep_discounting": billing.REP_DISCOUNTING_SQL,
+    "account_revenue_bridge": changes.ACCOUNT_REVENUE_BRIDGE_SQL,
     "merge_duplicate_accounts": customers.MERGE_DUPLICATE_ACCOUNTS_SQL,
     "account_activity_timeline": customers.ACCOUNT_ACTIVITY_TIMELINE_SQL,
     "account_territory_moves": customers.ACCOUNT_TERRITORY_MOVES_SQL,
