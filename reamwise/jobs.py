@@ -234,6 +234,10 @@ def sales_discount_impact(spark: SparkSession, base: str) -> DataFrame:
     return products.sales_discount_impact(read_plain(spark, base, "lineitem"))
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return products.products_bought_together(read_plain(spark, base, "lineitem"))
+
+
 def satisfaction_ship_delay(spark: SparkSession, base: str) -> DataFrame:
     return products.satisfaction_ship_delay(read_plain(spark, base, "lineitem"), read_plain(spark, base, "orders"))
 

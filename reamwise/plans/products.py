@@ -113,3 +113,36 @@ SELECT priority, count(*) AS n_lines, count(*) FILTER (WHERE delay IS NULL) AS n
        avg(CASE WHEN delay <= 30 THEN 1.0 ELSE 0.0 END) FILTER (WHERE delay >= 0) AS on_time_rate
 FROM d GROUP BY 1
 """
+
+
+def products_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that occur together in at least ``min_orders`` orders, and how far that exceeds chance.
+
+    A lift of 1 is what independent products would have.  Products in fewer orders
+    cannot be in such a pair and are dropped before an order's products are paired;
+    the pairs of an order are few, as orders have few lines.
+    """
+    baskets = lines.where("l_partkey is not null").select(F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("product")).distinct()
+    held = baskets.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+    frequent = baskets.join(held.select("product"), "product", "left_semi")
+    a, b = (frequent.select("order", F.col("product").alias(f"product_{side}")) for side in "ab")
+    pairs = (a.join(b, "order").where("product_a < product_b").groupBy("product_a", "product_b")
+             .agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_orders))
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_orders_{side}")), f"product_{side}")
+    orders = baskets.select("order").distinct().agg(F.count("*")).scalar()
+    return pairs.select("product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b",
+                        ratio(F.col("n_orders") * orders, F.col("n_orders_a") * F.col("n_orders_b")).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL),
+held AS (SELECT p, count(*) AS n FROM baskets GROUP BY p),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS n_orders
+  FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT product_a, product_b, n_orders, x.n AS n_orders_a, y.n AS n_orders_b,
+       CAST(n_orders * (SELECT count(DISTINCT o) FROM baskets) AS DOUBLE) / (x.n * y.n) AS lift
+FROM pairs JOIN held x ON product_a = x.p JOIN held y ON product_b = y.p
+"""

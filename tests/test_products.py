@@ -11,7 +11,8 @@ from reamwise import jobs
 from reamwise.plans import products
 from tests.oracle import assert_matches
 
-REPORTS = ["sales_top_products", "satisfaction_return_rate", "sales_discount_impact", "satisfaction_ship_delay"]
+REPORTS = ["sales_top_products", "satisfaction_return_rate", "sales_discount_impact", "satisfaction_ship_delay",
+           "products_bought_together"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -37,3 +38,10 @@ def test_hand_made_lines(spark):
     assert bands == {"none": (2, Decimal(0)), "low": (1, Decimal("5.0000")), "high": (1, Decimal("0.6000"))}
     delays = {r.priority: tuple(r)[1:] for r in products.satisfaction_ship_delay(lines, orders).collect()}
     assert delays == {"high": (2, 0, 1, 4.0, 1.0), None: (2, 1, 0, 30.0, 1.0)}
+
+
+def test_products_bought_together_count_orders_once(spark):
+    baskets = {1: [10, 11, 11, None], 2: [11, 10, 12], 3: [10, 12], 4: [13], 5: [None], 6: [10]}
+    lines = spark.createDataFrame([(o, p) for o, ps in baskets.items() for p in ps], "l_orderkey long, l_partkey long")
+    got = sorted(map(tuple, products.products_bought_together(lines).collect()))
+    assert got == [(10, 11, 2, 4, 2, 2 * 5 / 8), (10, 12, 2, 4, 2, 2 * 5 / 8)]
