@@ -122,10 +122,10 @@ def account_rfm(m: Model, as_of: str | None = None) -> DataFrame:
     day = m.as_of_or(as_of)
     acc = m.raw("accounts").select("account_id")
     per = (m.live_orders.filter(F.col("order_date") <= day)
-           .join(acc, "account_id", "left_semi")
            .groupBy("account_id")
            .agg(F.max("order_date").alias("last"), F.count("*").alias("n_orders"),
                 F.sum("amount_usd").alias("revenue_usd"))
+           .join(acc, "account_id", "left_semi")
            .select("account_id", F.datediff(day, "last").cast("int").alias("recency_days"),
                    F.col("n_orders").cast("bigint"), money("revenue_usd").alias("revenue_usd")))
     cuts = quartile_cuts(per, ["recency_days", "n_orders", "revenue_usd"])
@@ -239,10 +239,9 @@ def inactive_accounts(m: Model, days: int = 180, as_of: str | None = None) -> Da
     day = m.as_of_or(as_of)
     upto = m.live_orders.filter(F.col("order_date") <= day)
     last = upto.groupBy("account_id").agg(F.max("order_date").alias("last_order_date"))
-    recent = last.filter(F.col("last_order_date") > F.date_sub(day, days)).select("account_id")
     dim = m.accounts_dim.select("account_id", "account_name", "rep_id", "territory_id")
-    return (dim.join(recent, "account_id", "left_anti")
-            .join(last, "account_id", "left")
+    return (dim.join(last, "account_id", "left")
+            .filter(F.col("last_order_date").isNull() | (F.col("last_order_date") <= F.date_sub(day, days)))
             .select("account_id", "account_name", "rep_id", F.col("territory_id").cast("int"), "last_order_date",
                     F.datediff(day, "last_order_date").cast("int").alias("days_since")))
 
@@ -538,11 +537,11 @@ def declining_accounts(m: Model, days: int = 365, as_of: str | None = None) -> D
     recent = (d > F.date_sub(day, days)) & (d <= day)
     earlier = (d > F.date_sub(day, 2 * days)) & (d <= F.date_sub(day, days))
     per = (m.live_orders.filter(d > F.date_sub(day, 2 * days))
-           .join(m.raw("accounts").select("account_id"), "account_id", "left_semi")
            .groupBy("account_id")
            .agg(F.coalesce(F.sum(F.when(earlier, F.col("amount_usd"))), F.lit(0)).alias("prior"),
                 F.coalesce(F.sum(F.when(recent, F.col("amount_usd"))), F.lit(0)).alias("recent")))
     return (per.filter((F.col("prior") > 0) & (F.col("recent") < F.col("prior")))
+            .join(m.raw("accounts").select("account_id"), "account_id", "left_semi")
             .select("account_id", money("prior").alias("prior_usd"), money("recent").alias("recent_usd"),
                     money(F.col("recent") - F.col("prior")).alias("change_usd"),
                     ratio(F.col("recent") - F.col("prior"), F.col("prior")).alias("change_rate")))
