@@ -14,8 +14,8 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from reamwise.model import Model, over_folder
-from reamwise.plans import accounts, billing, changes, customers, learning, products, publishing, quality, quotes, reps, \
-    sales, satisfaction, service, web
+from reamwise.plans import accounts, billing, changes, customers, drivers, handover, history, learning, products, publishing, \
+    quality, quotes, reps, sales, satisfaction, service, web
 from reamwise.session import table_home
 from reamwise.sources import ingest
 from reamwise.sources.current_table import merge_current_orders, read_current_orders
@@ -206,6 +206,14 @@ account_segments_kmeans = over_folder(learning.account_segments_kmeans)
 churn_risk_model = over_folder(learning.churn_risk_model)
 detractor_comment_classifier = over_folder(learning.detractor_comment_classifier)
 demand_forecast = over_folder(learning.demand_forecast)
+account_revenue_forecast = over_folder(learning.account_revenue_forecast)
+satisfaction_drivers = over_folder(drivers.satisfaction_drivers)
+account_reassignment = over_folder(handover.account_reassignment)
+
+
+def account_monthly_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Store every account's state at the end of each closed month; reruns add newly closed months."""
+    return history.account_monthly_history(Model(spark, base), out_dir or table_home(spark, base, "account_monthly_history"))
 
 
 def stream_channel_hourly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -257,3 +257,45 @@ def demand_forecast(m: Model, holdout: int = HOLDOUT_MONTHS, horizon: int = FORE
                                                                F.expr("INTERVAL 1 MONTH")))))
     ahead = _seasonal_forecast(s.drop("_rank"), future_months).withColumn("is_holdout", F.lit(False))
     return held.unionByName(ahead).select("paper_type", "month", "forecast_qty", "is_holdout")
+
+
+# ---------------------------------------------------------------- revenue per account
+
+#: Revenue at the overall rate that is mixed into each group's rate, so that small groups do not go astray.
+PRIOR_USD = 20_000
+
+
+def account_revenue_forecast(m: Model, days: int = 180) -> DataFrame:
+    """What each buying account will spend in the next ``days`` days, from as_of and, as a check, from ``days`` earlier.
+
+    Accounts are grouped by how many orders they placed in the last year and how long
+    ago the latest was.  An account is expected to spend its own last year's revenue
+    times its group's rate; accounts without any get their group's average.  Rates
+    and averages are those of the same season a year before the forecast's start, so
+    nothing after the start is used.  Without such history, revenue goes on evenly.
+    """
+    orders = (m.live_orders.join(m.raw("accounts").select("account_id"), "account_id", "left_semi")
+              .select("account_id", F.datediff(m.as_of, "order_date").alias("age"), F.col("amount_usd").cast("double").alias("usd")))
+    age = F.col("age")
+    # Every start counts for itself and, a year earlier, as the season it learns from.
+    views = [(start, learns, start + 365 * learns) for start in (0, days) for learns in (0, 1)]
+
+    def view(start: int, learns: int, at: int):
+        year = (age >= at) & (age < at + 365)
+        return F.struct(F.lit(start).alias("start"), F.lit(learns == 1).alias("learns"),
+                        (F.min(F.when(age >= at, age)) - at).alias("recency"), F.count_if(year).alias("n"),
+                        F.coalesce(F.sum(F.when(year, F.col("usd"))), F.lit(0.0)).alias("year_usd"),
+                        F.coalesce(F.sum(F.when((age < at) & (age >= at - days), F.col("usd"))), F.lit(0.0)).alias("next_usd"))
+
+    per = (orders.groupBy("account_id").agg(F.array(*[view(*v) for v in views]).alias("views"))
+           .select("account_id", F.explode("views").alias("v")).select("account_id", "v.*").filter("recency is not null")
+           .withColumn("often", F.floor(F.log2(F.col("n") + 1))).withColumn("lately", F.floor(F.log2(F.col("recency") / 30 + 1))))
+    sums = [F.sum("year_usd").alias("before"), F.sum("next_usd").alias("after"), F.count("*").alias("accounts")]
+    groups = per.filter("learns").groupBy("start", "often", "lately").agg(*sums)
+    overall = groups.groupBy("start").agg((F.sum("after") / F.nullif(F.sum("before"), F.lit(0.0))).alias("overall"))
+    common = F.coalesce("overall", F.lit(days / 365))
+    rate = (F.coalesce("after", F.lit(0.0)) + common * PRIOR_USD) / (F.coalesce("before", F.lit(0.0)) + PRIOR_USD)
+    forecast = F.when(F.col("n") > 0, F.col("year_usd") * rate).otherwise(F.coalesce(F.col("after") / F.col("accounts"), F.lit(0.0)))
+    return (per.filter("not learns").join(groups, ["start", "often", "lately"], "left").join(overall, "start", "left")
+            .select("account_id", F.date_sub(m.as_of, F.col("start")).alias("start_date"), (F.col("start") > 0).alias("is_holdout"),
+                    F.greatest(forecast, F.lit(0.0)).alias("forecast_usd")))

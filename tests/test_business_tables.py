@@ -7,7 +7,7 @@ import os
 import pytest
 
 from reamwise import jobs
-from reamwise.plans import billing, changes, customers, quotes, sales, service
+from reamwise.plans import billing, changes, customers, history, quotes, sales, service
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -22,6 +22,7 @@ CASES = {
     "account_revenue_bridge": changes.ACCOUNT_REVENUE_BRIDGE_SQL,
     "merge_duplicate_accounts": customers.MERGE_DUPLICATE_ACCOUNTS_SQL,
     "account_activity_timeline": customers.ACCOUNT_ACTIVITY_TIMELINE_SQL,
+    "account_monthly_history": history.ACCOUNT_MONTHLY_HISTORY_SQL,
     "account_territory_moves": customers.ACCOUNT_TERRITORY_MOVES_SQL,
     "survey_invitation_funnel": service.SURVEY_INVITATION_FUNNEL_SQL,
     "nps_after_support": service.NPS_AFTER_SUPPORT_SQL,

@@ -12,7 +12,7 @@ from reamwise import jobs
 WRITERS = {"ingest_orders_feed", "ingest_web_visits", "ingest_survey_responses", "ingest_support_tickets",
            "current_orders_upsert", "publish_territory_monthly", "stream_current_orders", "stream_daily_revenue",
            "stream_channel_hourly", "stream_web_sessions", "sales_lines", "merge_duplicate_accounts",
-           "account_activity_timeline", "reconcile_invoices"}
+           "account_activity_timeline", "reconcile_invoices", "account_monthly_history"}
 REPORTS = [name for name in jobs.report_names() if name not in WRITERS]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
