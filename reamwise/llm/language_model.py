@@ -2,9 +2,10 @@
 
 A word's probability is that of its class given the words before it, times that
 of the word within its class.  The class distribution is a softmax over hashed
-n-gram and skip features.  It is trained by gradient steps on all partitions of
-the corpus at once, whose weights are then averaged; word counts come from the
-whole corpus.
+n-gram and skip features.  It starts from how often each class follows each
+feature and is trained by gradient updates; both are summed over all partitions
+of the corpus before the weights change, so that the model does not depend on how
+the corpus is partitioned.  Word counts come from the whole corpus.
 """
 
 from __future__ import annotations
@@ -27,10 +28,17 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Class 0 is the end of a text, the next ones are the most frequent words', the rest are told apart by word endings.
 CLASSES, OWN = 64, 32
 FEATURE_ROWS = 1 << 14
+#: Features of every token.
+FEATURES = 4
 STEP_TOKENS = 4_096
-RATE = 0.5
-#: Passes of training, each over its own share of the documents.
-ROUNDS = 2
+#: Gradient updates, each from its own share of the documents.
+UPDATES = 2
+#: Share of what a feature tells about the class that the first weights keep, as features overlap.
+FIRST_SHARE = 0.3
+#: Expected tokens added to those of a feature and class, so that rare ones move little.
+CALM = 10.0
+#: Length of an update; 1 is the step that never makes the fit worse.
+RATE = 2.0
 #: Words with at least this share of all tokens are sent to every executor; there can be no more than its inverse.
 FREQUENT = 1e-6
 
@@ -97,54 +105,69 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return z
 
 
-def gradient_steps(weights: np.ndarray, size: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> None:
-    """Adaptive gradient steps over the tokens, STEP_TOKENS at a time; ``size`` sums each row's squared slopes."""
-    for at in range(0, len(kind), STEP_TOKENS):
-        some, wanted = rows[at:at + STEP_TOKENS], kind[at:at + STEP_TOKENS]
-        slope = class_chances(weights, some)
-        slope[np.arange(len(wanted)), wanted] -= 1
-        for k in range(some.shape[1]):
-            # Rows fit in 16 bits, for which numpy sorts by radix.
-            order = np.argsort(some[:, k].astype(np.uint16), kind="stable")
-            found = some[order, k]
-            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-            row = found[first]
-            total = np.add.reduceat(slope[order], first, axis=0)
-            size[row] += np.einsum("rc,rc->r", total, total) / CLASSES
-            total *= (RATE / np.sqrt(size[row] + 1)).astype(np.float32)[:, None]
-            weights[row] -= total
-
-
-def _train_round(texts: DataFrame, own: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One pass over ``texts``: every partition trains from ``weights``, and each row becomes its mean over them."""
+def add_by_row(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add every token's values to those of each of its feature rows."""
+    for k in range(rows.shape[1]):
+        # Rows fit in 16 bits, for which numpy sorts by radix.
+        order = np.argsort(rows[:, k].astype(np.uint16), kind="stable")
+        found = rows[order, k]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        sums[found[first]] += np.add.reduceat(values[order], first, axis=0)
+
+
+def _sum_over_tokens(texts: DataFrame, own: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """Tokens of each feature row and class; with ``weights``, how many more of them the model expects than there are."""
     sent = texts.sparkSession.sparkContext.broadcast((own, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, start = sent.value
-        classes, trained = Classes(own), start.copy()
-        size, met = np.zeros(len(start)), np.zeros(len(start))
+        own, weights = sent.value
+        classes, sums = Classes(own), np.zeros((FEATURE_ROWS, CLASSES))
         for batch in batches:
             column = batch.column(0)
             for a, b in slices(column):
                 tokens = tokens_of(column[a:b])
                 kind = classes.of(tokens)
                 rows = features(tokens, kind)
-                met += np.bincount(rows.reshape(-1), minlength=len(met))
-                gradient_steps(trained, size, rows, kind)
-        at = np.flatnonzero(met)
+                if weights is None:
+                    cells = (rows * CLASSES + kind[:, None]).reshape(-1)
+                    sums += np.bincount(cells, minlength=sums.size).reshape(sums.shape)
+                    continue
+                for at in range(0, len(kind), STEP_TOKENS):
+                    some, wanted = rows[at:at + STEP_TOKENS], kind[at:at + STEP_TOKENS]
+                    slope = class_chances(weights, some)
+                    slope[np.arange(len(wanted)), wanted] -= 1
+                    add_by_row(sums, some, slope)
+        at = np.flatnonzero(sums.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)), pa.array(met[at])] + [pa.array(trained[at, c]) for c in range(CLASSES)],
-            names=["row", "met"] + [f"w{c}" for c in range(CLASSES)])
+            [pa.array(at.astype(np.int32))] + [pa.array(sums[at, c].astype(np.float32)) for c in range(CLASSES)],
+            names=["row"] + [f"s{c}" for c in range(CLASSES)])
 
-    schema = "row int, met double, " + ", ".join(f"w{c} float" for c in range(CLASSES))
-    mixed = (texts.mapInArrow(run, schema).groupBy("row")
-             .agg(*[(F.sum(F.col(f"w{c}") * F.col("met")) / F.sum("met")).alias(f"w{c}") for c in range(CLASSES)]))
-    table, out = mixed.toArrow(), weights.copy()
+    schema = "row int, " + ", ".join(f"s{c} float" for c in range(CLASSES))
+    table = texts.mapInArrow(run, schema).groupBy("row").agg(*[F.sum(f"s{c}").alias(f"s{c}") for c in range(CLASSES)]).toArrow()
+    out = np.zeros((FEATURE_ROWS, CLASSES))
     if table.num_rows:
-        out[table.column("row").to_numpy()] = np.stack([table.column(f"w{c}").to_numpy() for c in range(CLASSES)], axis=1)
+        out[table.column("row").to_numpy()] = np.stack([table.column(f"s{c}").to_numpy() for c in range(CLASSES)], axis=1)
     return out
 
 
+def train_weights(texts: DataFrame, own: np.ndarray) -> np.ndarray:
+    """Weights of the class model: one row per hashed feature, one column per class.
+
+    An update divides each weight's slope by the tokens expected there and by the
+    number of features, which share the correction among them.
+    """
+    seen = _sum_over_tokens(texts, own)
+    common = (seen.sum(axis=0) + 1) / (seen.sum() + CLASSES)
+    told = (seen + CALM * common) / (seen.sum(axis=1, keepdims=True) + CALM)
+    weights = np.log(common) / FEATURES + FIRST_SHARE * np.log(told / common)
+    for turn in range(UPDATES):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(UPDATES)) == turn)
+        slope = _sum_over_tokens(share, own, weights.astype(np.float32))
+        expected = np.maximum(seen / UPDATES + slope, 0)
+        weights -= np.clip(slope / (FEATURES * (expected + CALM)) * RATE, -1, 1)
+    return weights.astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     """Word counts of the whole training corpus (a table) and what every executor needs to score texts."""
@@ -190,9 +213,7 @@ def train_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     for k, (ending, n) in enumerate(zip(top.column("ending").to_pylist(), top.column("n").to_pylist()), 1):
         class_tokens[[k, ending]] += n, -n
         class_words[[k, ending]] += 1, -1
-    weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
-    for turn in range(ROUNDS):
-        weights = _train_round(docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn), own, weights)
+    weights = train_weights(docs, own)
     return LanguageModel(counts, int(total), int(distinct), own, frequent_hash, frequent_n, class_tokens, class_words, weights)
 
 
