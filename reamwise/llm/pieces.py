@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,11 @@ class Encoder:
         self.plain[tables.char_codes[low]] = tables.char_symbols[low]
         self.forget()
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        """The pair ranks for looking up one pair at a time, built when the first long word comes."""
+        return dict(zip(self.t.pair_keys.tolist(), self.t.pair_ranks.tolist()))
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat = np.zeros(1 << 16, np.int32)
@@ -147,8 +153,7 @@ class Encoder:
         ranks = self._rank(symbol[:-1], symbol[1:]).tolist()
         heap = [(r, i, s[i], s[i + 1]) for i, r in enumerate(ranks) if r < NO_PAIR]
         heapq.heapify(heap)
-        pairs = dict(zip(self.t.pair_keys.tolist(), self.t.pair_ranks.tolist())) if heap else {}
-        width = int(self.t.width)
+        pairs, width = self.rank_of_pair, int(self.t.width)
 
         def offer(i: int, j: int) -> None:
             if i >= 0 and j < n and s[i] >= 0 and s[j] >= 0 and (r := pairs.get(s[i] * width + s[j])) is not None:
