@@ -1,13 +1,14 @@
 """Toxicity of texts from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts and
-digits written for letters become plain letters.  An Aho-Corasick automaton
+digits written for letters become plain letters, other punctuation spaces.  An Aho-Corasick automaton
 finds all lexicon entries in one pass; exception phrases cancel the entries
 inside them.  The matches' weights are normalised by the text's length.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
@@ -27,22 +28,27 @@ LOOK_ALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
 
+#: Signs that end a word or stand around it; those used as letters are replaced first.
+PUNCTUATION = re.compile(r"""[!"#%&'()*+,\-./:;<=>?\[\\\]^_`{|}~“”„‘’‚«»¡¿…–—]+""")
+
 #: Entries are beginnings of words of these lengths, and whole words.
 BEGINNINGS = range(4, 9)
 MOST_ENTRIES = 400
+#: Words of an exception phrase.
+PHRASE_WORDS = range(1, 4)
 LEAST_DOCUMENTS = 5
 #: Matches per hundred words beyond which an entry adds no more.
 MOST_DENSITY = 5.0
 
 
 def fold(text: str) -> str:
-    """Lower-case text with look-alikes replaced, single spaces between words and around the text."""
+    """Lower-case text with look-alikes replaced, no punctuation, single spaces between words and around the text."""
     if not text.isascii() and not unicodedata.is_normalized("NFKC", text):
         text = unicodedata.normalize("NFKC", text)
     text = text.lower()
     for char, letter in LOOK_ALIKES.items():
         text = text.replace(char, letter)
-    return " " + " ".join(text.split()) + " "
+    return " " + " ".join(PUNCTUATION.sub(" ", text).split()) + " "
 
 
 @dataclass
@@ -68,13 +74,21 @@ def _entries(word: str) -> list[str]:
     return [f" {word[:k]}" for k in BEGINNINGS if k <= len(word)] + [f" {word} "]
 
 
+def _phrases(text: str, weights: dict[str, float]) -> set[str]:
+    """The phrases of a folded text that hold a word with a positive entry, that word included."""
+    words = text.split()
+    told = {w: any(weights.get(e, 0) > 0 for e in _entries(w)) for w in set(words)}
+    return {" " + " ".join(words[a:a + n]) + " " for at, w in enumerate(words) if told[w]
+            for n in PHRASE_WORDS for a in range(max(at - n + 1, 0), min(at, len(words) - n) + 1)}
+
+
 def fit_lexicon(sample: list[tuple[str, int, float]]) -> Lexicon:
     """Learn entries and weights from (text, 1 for toxic, weight) triples.
 
     Entries are the word beginnings and words that tell most about the label by
     their share of toxic and other documents; a logistic regression over their
-    densities weighs them.  Words that hold a positive entry but are no more
-    common in toxic texts become exceptions.
+    densities weighs them.  Words and phrases that hold a positive entry but are
+    less common in toxic texts than in others become exceptions.
     """
     texts = [fold(t) for t, _, _ in sample]
     label = np.array([y for _, y, _ in sample], float)
@@ -95,10 +109,18 @@ def fit_lexicon(sample: list[tuple[str, int, float]]) -> Lexicon:
     x = np.array([_densities(t, grams, len(grams)) for t in texts]).reshape(len(texts), len(grams))
     w, intercept = fit_logistic(x, label, np.array([v for _, _, v in sample]), penalty=3e-4)
     weights = {g: float(w[i]) for g, i in grams.items()}
-    exceptions = sorted(
-        g for g, n in seen[0].items() if g.endswith(" ") and n >= LEAST_DOCUMENTS and g not in grams
-        and seen[1][g] / size[1] < n / size[0] and any(weights.get(b, 0) > 0 for b in _entries(g.strip())))
-    return Lexicon(weights, exceptions, intercept)
+    held = (Counter(), Counter())
+    for text, y in zip(texts, label):
+        held[int(y)].update(_phrases(text, weights))
+    exceptions = sorted(p for p, n in held[0].items()
+                        if n >= LEAST_DOCUMENTS and p not in grams and held[1][p] / size[1] < n / size[0])
+    if not exceptions:
+        return Lexicon(weights, [], intercept)
+    # Entries weigh more once harmless phrases no longer count against them.
+    scorer = Scorer(Lexicon(weights, exceptions, intercept))
+    x = np.array([scorer.densities(t)[0] for t in texts])
+    w, intercept = fit_logistic(x, label, np.array([v for _, _, v in sample]), penalty=3e-4)
+    return Lexicon(dict(zip(scorer.entries, w.tolist())), exceptions, intercept)
 
 
 class Scorer:
@@ -129,15 +151,16 @@ class Scorer:
             found = [m for m in found if m[0] >= 0 and m[1] not in inside]
         return found
 
+    def densities(self, folded: str) -> tuple[np.ndarray, int]:
+        """Each entry's matches per hundred words of a folded text, and the number of all matches."""
+        found = self.matches(folded)
+        count = np.bincount([m[0] for m in found], minlength=len(self.weight)) if found else np.zeros(len(self.weight))
+        return np.minimum(100 * count / max(folded.count(" ") - 1, 1), MOST_DENSITY), len(found)
+
     def score(self, text: str | None) -> tuple[float, int]:
         """Probability that the text is toxic, and its number of matches."""
-        folded = fold(text or "")
-        found = self.matches(folded)
-        if not found:
-            return float(sigmoid(self.lexicon.intercept)), 0
-        count = np.bincount([m[0] for m in found], minlength=len(self.weight))
-        density = np.minimum(100 * count / max(folded.count(" ") - 1, 1), MOST_DENSITY)
-        return float(sigmoid(density @ self.weight + self.lexicon.intercept)), len(found)
+        density, found = self.densities(fold(text or ""))
+        return float(sigmoid(density @ self.weight + self.lexicon.intercept)), found
 
 
 _SCORED = T.StructType([T.StructField("toxicity", T.DoubleType()), T.StructField("n_matches", T.LongType())])
