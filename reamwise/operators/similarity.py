@@ -11,44 +11,45 @@ blocking is exact: no pair within distance d is missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def deletion_variants(keys: DataFrame, key: str, max_deletions: int = 2) -> DataFrame:
-    """Distinct (key, variant) rows: each key with 0 to ``max_deletions`` characters deleted.
+    """Distinct (key, variant) rows: each key with 0 to ``max_deletions`` characters deleted, as a 64-bit hash.
 
-    Positions count Unicode code points, as Spark's ``substring`` does.
+    Positions count Unicode code points, as Spark's ``substring`` does.  ``keys``
+    must not repeat a key.
     """
     if max_deletions not in (1, 2):
         raise ValueError("max_deletions must be 1 or 2")
     s = F.col(key)
     n = F.char_length(s)
-    positions = F.sequence(F.lit(1), n)
-    one = keys.select(key, F.explode(positions).alias("i"))
-    variants = [keys.select(key, s.alias("variant")),
-                one.select(key, F.concat(F.substring(s, F.lit(1), F.col("i") - 1),
-                                         F.substring(s, F.col("i") + 1, n)).alias("variant"))]
-    if max_deletions == 2:
-        later = F.when(F.col("i") < n, F.sequence(F.col("i") + 1, n)).otherwise(F.array().cast("array<int>"))
-        two = one.select(key, "i", F.explode(later).alias("j"))
-        variants.append(two.select(key, F.concat(
-            F.substring(s, F.lit(1), F.col("i") - 1),
-            F.substring(s, F.col("i") + 1, F.col("j") - F.col("i") - 1),
-            F.substring(s, F.col("j") + 1, n)).alias("variant")))
-    out = variants[0]
-    for v in variants[1:]:
-        out = out.unionByName(v)
-    return out.distinct()
+
+    def without(i: Column, j: Column) -> Column:
+        """Hash of the key less its characters i and j; positions after its end delete nothing."""
+        return F.xxhash64(F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, j - i - 1), F.substring(s, j + 1, n)))
+
+    if max_deletions == 1:
+        hashes = F.transform(F.sequence(F.lit(1), n + 1), lambda i: without(i, n + 2))
+    else:
+        hashes = F.flatten(F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.transform(
+            F.sequence(i + 1, n + 2), lambda j: without(i, j))))
+    return keys.select(key, F.explode(F.array_distinct(hashes)).alias("variant"))
 
 
 def close_pairs(keys: DataFrame, key: str, max_distance: int = 2) -> DataFrame:
-    """Pairs (key_a < key_b) of distinct keys with 1 <= Levenshtein distance <= ``max_distance``."""
-    distinct_keys = keys.select(key).distinct()
-    v = deletion_variants(distinct_keys, key, max_distance)
+    """Pairs (key_a < key_b) of distinct keys with 1 <= Levenshtein distance <= ``max_distance``.
+
+    A key has about a hundred variants, far more than its own size suggests, so
+    they are always shuffled by variant and never broadcast, and keys are dealt
+    to all tasks before their variants are made.
+    """
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    v = deletion_variants(keys.select(key).repartition(tasks, key).distinct(), key, max_distance)
     a = v.select(F.col(key).alias("key_a"), "variant")
     b = v.select(F.col(key).alias("key_b"), "variant")
-    candidates = a.join(b, "variant").filter(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
-    d = F.levenshtein("key_a", "key_b", max_distance)
-    return (candidates.withColumn("distance", d)
-            .filter((F.col("distance") >= 1) & (F.col("distance") <= max_distance)))
+    return (a.hint("merge").join(b.hint("merge"), "variant").filter(F.col("key_a") < F.col("key_b"))
+            .withColumn("distance", F.levenshtein("key_a", "key_b", max_distance))
+            .filter(F.col("distance").between(1, max_distance))
+            .select("key_a", "key_b", "distance").distinct())

@@ -83,3 +83,9 @@ def test_close_pairs_equal_brute_force(spark):
     got = {(r["key_a"], r["key_b"], r["distance"]) for r in close_pairs(df, "k").collect()}
     want = {(a, b, levenshtein(a, b)) for a in words for b in words if a < b and levenshtein(a, b) <= 2}
     assert got == want
+
+
+def test_close_pairs_never_broadcast_the_variants(spark, small_dir):
+    """A small table of names has a hundred times as many variants, which must not pass through the driver."""
+    names = spark.read.parquet(f"{small_dir}/accounts.parquet").select("account_name")
+    assert "Broadcast" not in close_pairs(names, "account_name")._jdf.queryExecution().executedPlan().toString()
