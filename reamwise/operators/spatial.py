@@ -78,8 +78,9 @@ def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, k: int,
 
     Ties in distance go to the smaller neighbour key.  Each level's
     unresolved points are checkpointed, so later levels do not recompute
-    earlier ones.  Without ``start_cell`` the first cell size comes from the
-    data's density (:func:`starting_cell`).
+    earlier ones.  Both sides of every join grow with the points, so they are
+    shuffled and never broadcast.  Without ``start_cell`` the first cell size comes
+    from the data's density (:func:`starting_cell`).
     """
     checkpoint_root(points.sparkSession)
     pts = points.select(F.col(key).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).checkpoint()
@@ -91,7 +92,7 @@ def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, k: int,
         around = int(360.0 / cell)
         final = around < 3
         q, cand = _in_blocks(pending, candidates) if final else _in_cells(pending, candidates, around)
-        pairs = (q.join(cand, ["cx", "cy"]).filter(F.col("nid") != F.col("id"))
+        pairs = (q.join(cand.hint("merge"), ["cx", "cy"]).filter(F.col("nid") != F.col("id"))
                  .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"), F.col("nlat"), F.col("nlon"))))
         w = Window.partitionBy("id").orderBy("distance_km", "nid")
         top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -101,9 +102,9 @@ def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, k: int,
         stats = top.groupBy("id").agg(F.count("*").alias("n"), F.max("distance_km").alias("kth"), F.first(
             _block_radius_km(F.col("lat"), F.col("lon"), 360.0 / around)).alias("radius"))
         resolved = stats.filter((F.col("n") == k) & (F.col("kth") < F.col("radius"))).select("id").checkpoint()
-        found.append(top.join(resolved, "id", "left_semi")
+        found.append(top.join(resolved.hint("merge"), "id", "left_semi")
                      .select("id", "rank", "nid", "distance_km").checkpoint())
-        pending = pending.join(resolved, "id", "left_anti").checkpoint()
+        pending = pending.join(resolved.hint("merge"), "id", "left_anti").checkpoint()
         if pending.isEmpty():
             break
         cell *= growth

@@ -67,3 +67,20 @@ def test_nearest_neighbours_equal_brute_force_across_longitude_180(spark):
     for cell in (1.0, 50.0):
         got = nearest_neighbours(df, "id", "lat", "lon", 2, start_cell=cell)
         assert {(r["id"], r["rank"], r["neighbor_id"]) for r in got.collect()} == want
+
+
+def test_nearest_neighbours_send_no_points_through_the_driver(spark, monkeypatch):
+    # Made-up points on a line.
+    from reamwise.operators.spatial import nearest_neighbours
+
+    df = spark.range(200).selectExpr("id", "id / 7.0D as lat", "id / 9.0D as lon")
+    plans, checkpoint = [], type(df).checkpoint
+
+    def recorded(self, *args):
+        out = checkpoint(self, *args)
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(type(df), "checkpoint", recorded)
+    assert nearest_neighbours(df, "id", "lat", "lon", 2).count() == 400
+    assert plans and not any("Broadcast" in p for p in plans)
