@@ -2,10 +2,11 @@
 
 A window ``PARTITION BY account ORDER BY time`` puts each account in one
 task; an account with a third of all rows would then be sorted by a single
-task.  These operators split each key's rows into time buckets (days),
-work inside (key, bucket) partitions, and stitch buckets together through a
-small table with one row per (key, bucket) - a table bounded by the
-calendar, not by the data volume.
+task.  These operators split each key's rows into time buckets (see
+:func:`span_number`), work inside (key, bucket) partitions, and stitch buckets
+together through a small table with one row per (key, bucket).  Buckets are long,
+because most keys have few rows: with a bucket per day that table would be nearly
+as large as the data.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column],
     """Add ``out``: the last non-NULL ``value`` at or before each row, per ``key``.
 
     Rows are scanned in ascending (``bucket``, ``order``); ``bucket`` is a
-    coarse prefix of that order (a day number for a timestamp) and
+    coarse prefix of that order (a span number for a timestamp) and
     ``order`` are value expressions.  To scan backwards, pass negated
-    buckets and keys (see :func:`backward_day` and :func:`backward_micros`).
+    buckets and keys (see :func:`backward_span` and :func:`backward_micros`).
     """
     b = df.withColumn("_bucket", bucket)
     keys = [o.alias(f"_o{i}") for i, o in enumerate(order)]
@@ -29,13 +30,10 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column],
     okeys = [F.col(f"_o{i}") for i in range(len(order))]
     within = Window.partitionBy(key, "_bucket").orderBy(*okeys).rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.last(value, ignorenulls=True).over(within))
-    ends = (b.filter(F.col(value).isNotNull())
-            .groupBy(key, "_bucket")
-            .agg(F.max_by(value, F.struct(*okeys)).alias("_end")))
+    end = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*okeys)))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (b.select(key, "_bucket").distinct().join(ends, [key, "_bucket"], "left")
-               .withColumn("_carried", F.last("_end", ignorenulls=True).over(earlier))
-               .drop("_end"))
+    carried = (b.groupBy(key, "_bucket").agg(end.alias("_end"))
+               .select(key, "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_carried")))
     return (local.join(carried, [key, "_bucket"], "left")
             .withColumn(out, F.coalesce("_local", "_carried"))
             .drop("_local", "_carried", "_bucket", *[f"_o{i}" for i in range(len(order))]))
@@ -113,8 +111,16 @@ def day_number(ts: Column) -> Column:
     return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date"))
 
 
-def backward_day(ts: Column) -> Column:
-    return -day_number(ts)
+SPAN_DAYS = 91
+
+
+def span_number(ts: Column) -> Column:
+    """Number of the quarter-long span of days that a timestamp or date falls in."""
+    return F.floor(day_number(ts) / SPAN_DAYS).cast("int")
+
+
+def backward_span(ts: Column) -> Column:
+    return -span_number(ts)
 
 
 def forward_micros(ts: Column) -> Column:
@@ -136,18 +142,20 @@ def sessionize(visits: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds:
     of sessions.  ``tiebreak`` must tell rows with equal ``ts`` apart.
     """
     end = end or ts
-    day = F.col(ts).cast("date")
-    before = Window.partitionBy(key, day).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
-    day_ends = visits.groupBy(key, day.alias("_day")).agg(F.max(end).alias("_end"))
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_ends = day_ends.select(key, "_day", F.max("_end").over(earlier_days).alias("_days_end"))
-    joined = (visits.withColumn("_prev", F.max(end).over(before)).withColumn("_day", day)
-              .join(day_ends, [key, "_day"], "left")
-              .withColumn("_prev", F.greatest("_prev", "_days_end"))
-              .drop("_days_end", "_day"))
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
-    starts = joined.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
-    tagged = carry_forward(starts, key, day_number(F.col(ts)), [forward_micros(F.col(ts)), F.col(tiebreak)],
-                           "_start", out)
-    return tagged.drop("_prev", "_start")
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    scan = Window.partitionBy(key, "_span").orderBy(ts, tiebreak)
+    starts = (visits.withColumn("_span", span_number(F.col(ts)))
+              .withColumn("_before", F.max(end).over(scan.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_start", F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before") + gap), F.col(ts)))
+              .withColumn("_start", F.max("_start").over(scan.rowsBetween(Window.unboundedPreceding, 0))))
+    # Sessions that reach into a later span take over those that start there within the gap; few spans have any.
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    reaching = (starts.groupBy(key, "_span")
+                .agg(F.min(ts).alias("_first"), F.max("_start").alias("_last"), F.max(end).alias("_end"))
+                .withColumn("_until", F.max("_end").over(earlier) + gap)
+                .withColumn("_own", F.when(F.col("_until").isNull() | (F.col("_last") > F.col("_until")), F.col("_last")))
+                .withColumn("_open", F.last("_own", ignorenulls=True).over(earlier))
+                .filter(F.col("_first") <= F.col("_until")).select(key, "_span", "_until", "_open"))
+    return (starts.join(reaching, [key, "_span"], "left")
+            .withColumn(out, F.when(F.col("_start") <= F.col("_until"), F.col("_open")).otherwise(F.col("_start")))
+            .drop("_span", "_before", "_start", "_until", "_open"))

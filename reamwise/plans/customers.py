@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reamwise.functions.measures import MONEY, money, zero
 from reamwise.model import Model
-from reamwise.operators.sequences import day_number, forward_micros, numbered, running_counts
+from reamwise.operators.sequences import forward_micros, numbered, running_counts, span_number
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 from reamwise.plans.web import SESSIONS_CTE, session_visits
 from reamwise.sources.snapshots import read_snapshot, write_snapshot
@@ -129,7 +129,7 @@ def account_timeline(m: Model) -> DataFrame:
         entries(m.clean_tickets, "ticket", "opened_at", "ticket_id"),
         entries(m.owner_intervals, "owner", "valid_from", "rep_id")])
     order = [F.col(c) for c in ("happened_at", "kind", "source_id")]
-    return (numbered(rows, "account_id", day_number(F.col("happened_at")), order, "seq")
+    return (numbered(rows, "account_id", span_number(F.col("happened_at")), order, "seq")
             .withColumn("seq", F.col("seq").cast("bigint")).select(*TIMELINE_COLUMNS))
 
 
@@ -194,7 +194,7 @@ def account_territory_moves(m: Model, days: int = 180) -> DataFrame:
               .select("account_id", F.lit(None).cast("timestamp_ntz").alias("moved_at"), F.lit(3).alias("end"),
                       F.col("occurred_at").alias("at"), F.col("amount_usd").alias("usd")))
     # At the same moment, window ends come before orders: a window includes its start and not its end.
-    running = running_counts(marks.unionByName(orders), "account_id", day_number(F.col("at")),
+    running = running_counts(marks.unionByName(orders), "account_id", span_number(F.col("at")),
                              [forward_micros(F.col("at")), (F.col("end") == 3).cast("int")], ["usd"])
     sums = (running.filter("end < 3").groupBy("account_id", "moved_at")
             .agg(*[F.max(F.when(F.col("end") == i, F.col("usd"))).alias(f"usd{i}") for i in range(3)]))

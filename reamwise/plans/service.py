@@ -10,7 +10,7 @@ from reamwise.functions.measures import ratio
 from reamwise.functions.scores import is_detractor, is_promoter, nps_value
 from reamwise.model import Model
 from reamwise.operators.quantiles import exact_percentiles
-from reamwise.operators.sequences import carry_forward, day_number, forward_micros
+from reamwise.operators.sequences import carry_forward, forward_micros, span_number
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 from reamwise.plans.satisfaction import SLA_HOURS
 
@@ -86,7 +86,7 @@ def nps_after_support(m: Model, days: int = 90) -> DataFrame:
               .select("account_id", F.col("submitted_at").alias("at"), F.lit(1).alias("turn"), F.col("response_id").alias("id"),
                       F.lit(None).cast(tickets.schema["ticket"].dataType).alias("ticket"), "nps_score", "csat"))
     order = [forward_micros(F.col("at")), F.col("turn"), F.col("id")]
-    met = carry_forward(tickets.unionByName(scored), "account_id", day_number(F.col("at")), order, "ticket", "latest").filter("turn = 1")
+    met = carry_forward(tickets.unionByName(scored), "account_id", span_number(F.col("at")), order, "ticket", "latest").filter("turn = 1")
     recent = F.coalesce(F.col("latest.opened_at") >= F.col("at") - F.make_dt_interval(F.lit(days)), F.lit(False))
     closed, target = F.col("latest.closed_at"), _hours(SLA_HOURS)
     experience = (F.when(~recent, "no_ticket").when(closed.isNull() | (closed > F.col("at")), "unresolved")

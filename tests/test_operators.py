@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reamwise.operators.quantiles import exact_percentiles
 from reamwise.operators.running import running_sum
-from reamwise.operators.sequences import adjacent_value, carry_forward
+from reamwise.operators.sequences import SPAN_DAYS, adjacent_value, carry_forward, sessionize
 from reamwise.operators.similarity import close_pairs
 
 rng = random.Random(20240101)
@@ -89,3 +90,23 @@ def test_close_pairs_never_broadcast_the_variants(spark, small_dir):
     """A small table of names has a hundred times as many variants, which must not pass through the driver."""
     names = spark.read.parquet(f"{small_dir}/accounts.parquet").select("account_name")
     assert "Broadcast" not in close_pairs(names, "account_name")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sessions_reach_over_several_spans(spark):
+    """Periods around the edges of spans, one longer than a span, against a plain scan."""
+    edge, rows = datetime(1970, 1, 1) + timedelta(days=200 * SPAN_DAYS), []
+    for i in range(400):
+        start = edge + timedelta(days=SPAN_DAYS * rng.randint(0, 3), minutes=rng.randint(-300, 300))
+        rows.append((rng.randint(1, 4), i, start, start + timedelta(minutes=rng.randint(0, 9))))
+    rows += [(4, 400, edge - timedelta(minutes=5), edge + timedelta(days=SPAN_DAYS + 3)), (5, 401, edge, edge)]
+    want, open_sessions = {}, {}
+    for key, i, start, end in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        session, until = open_sessions.get(key, (None, datetime.min))
+        if start > until + timedelta(minutes=10) or session is None:
+            session = start
+        open_sessions[key] = (session, max(until, end))
+        want[i] = session
+    df = spark.createDataFrame(rows, "k long, id long, at timestamp_ntz, until timestamp_ntz")
+    got = sessionize(df, "k", "at", "id", 600, end="until")
+    assert got.columns == [*df.columns, "session_start"]
+    assert {r["id"]: r["session_start"] for r in got.collect()} == want

@@ -38,3 +38,10 @@ def test_flagship_prunes_columns(spark, small_dir):
 def test_score_reports_read_no_comments(spark, small_dir, report):
     plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "survey_responses" in plan and "comment" not in plan
+
+
+@pytest.mark.parametrize("report, most", [(jobs.web_sessions, 6), (jobs.web_funnel_by_channel, 7),
+                                          (jobs.visit_to_order_conversion, 18)])
+def test_session_reports_shuffle_visits_few_times(spark, small_dir, report, most):
+    plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= most
