@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reamwise.operators.dealing import deal
+
 
 def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str,
                   out: str) -> DataFrame:
@@ -51,7 +53,7 @@ def running_counts(df: DataFrame, key: str, bucket: Column, order: list[Column],
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = (b.groupBy(key, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
               .select(key, "_bucket", *[F.sum(v).over(earlier).alias(f"_before_{v}") for v in values]))
-    local = b.withColumns({v: F.sum(v).over(within) for v in values})
+    local = deal(b, key, "_bucket").withColumns({v: F.sum(v).over(within) for v in values})
     return (local.join(before, [key, "_bucket"], "left")
             .withColumns({v: F.col(v) + F.coalesce(F.col(f"_before_{v}"), F.lit(0)) for v in values})
             .drop("_bucket", *okeys, *[f"_before_{v}" for v in values]))
