@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reamwise.model import Model
+from reamwise.operators.dealing import deal
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 from reamwise.sources.ingest import ORDER_STATUSES, QUANTITY_COLUMNS, normalised_status
 from reamwise.sources.schemas import WEB_VISITS
@@ -30,7 +31,8 @@ def data_quality_report(m: Model) -> DataFrame:
     """Rows failing each named check across the raw tables; all ten checks always appear.
 
     The five order-feed checks share one scan of the feed; every check is a
-    conditional count, so each table is read once and combined map-side.
+    conditional count, so each table is read once and combined map-side.  Visits are
+    dealt by id first, so that every task compares only its share of them.
     """
     feed = m.raw("orders_feed")
     qty_sum = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in QUANTITY_COLUMNS])
@@ -47,9 +49,9 @@ def data_quality_report(m: Model) -> DataFrame:
     known = m.raw("accounts").select("account_id").withColumn("_known", F.lit(True))
     current = m.current_orders.select("account_id").join(known, "account_id", "left")
     unknown = _checks(current, {"orders_unknown_account": F.col("_known").isNull()})
-    visits = m.raw("web_visits")
-    repeated = (visits.agg(F.count("*").alias("n_checked"),
-                           F.count_distinct(F.struct(*WEB_VISITS.fieldNames())).alias("_d"))
+    visits = deal(m.raw("web_visits"), "visit_id")
+    repeated = (visits.groupBy(*WEB_VISITS.fieldNames()).agg(F.count("*").alias("_n"))
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_checked"), F.count("*").alias("_d"))
                 .select(F.lit("visits_repeated").alias("check_name"),
                         (F.col("n_checked") - F.col("_d")).alias("n_failed"), "n_checked"))
     surveys = _checks(m.raw("survey_responses"), {
