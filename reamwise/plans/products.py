@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reamwise.functions.measures import ratio
+from reamwise.operators.dealing import deal
 
 NET = "decimal(22,4)"
 
@@ -126,8 +127,8 @@ def products_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame
     held = baskets.groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
     frequent = baskets.join(held.select("product"), "product", "left_semi")
     a, b = (frequent.select("order", F.col("product").alias(f"product_{side}")) for side in "ab")
-    pairs = (a.join(b, "order").where("product_a < product_b").groupBy("product_a", "product_b")
-             .agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_orders))
+    pairs = (deal(a.join(b, "order").where("product_a < product_b").select("product_a", "product_b"), "product_a", "product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")).where(F.col("n_orders") >= min_orders))
     for side in "ab":
         pairs = pairs.join(held.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_orders_{side}")), f"product_{side}")
     orders = baskets.select("order").distinct().agg(F.count("*")).scalar()
