@@ -9,6 +9,7 @@ from reamwise.functions.calendar import month_start
 from reamwise.functions.measures import money, money_sum, ratio, zero
 from reamwise.functions.text import strip_whitespace
 from reamwise.model import PAPER_TYPES, Model
+from reamwise.operators.dealing import deal
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 from reamwise.sources.ingest import Split
 from reamwise.sources.snapshots import write_snapshot
@@ -42,8 +43,9 @@ def billing_differences(m: Model) -> DataFrame:
         return rows.select("order_id", "paper_type", values[ordered][0].alias("oq"), values[ordered][1].alias("ou"),
                            values[not ordered][0].alias("bq"), values[not ordered][1].alias("bu"))
 
-    both = (side(m.order_lines, "qty", F.col("amount_usd"), True)
-            .unionByName(side(checked_invoice_rows(m).accepted, "qty", F.col("qty") * F.col("unit_price_usd"), False))
+    both = (deal(side(m.order_lines, "qty", F.col("amount_usd"), True)
+                 .unionByName(side(checked_invoice_rows(m).accepted, "qty", F.col("qty") * F.col("unit_price_usd"), False)),
+                 "order_id", "paper_type")
             .groupBy("order_id", "paper_type").agg(*[F.sum(c).alias(c) for c in ("oq", "ou", "bq", "bu")]))
     issue = (F.when(F.col("bq").isNull(), "unbilled").when(F.col("oq").isNull(), "no_live_order")
              .when(F.col("oq") != F.col("bq"), "quantity").otherwise("price"))
