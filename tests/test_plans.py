@@ -7,6 +7,9 @@ import re
 import pytest
 
 from reamwise import jobs
+from reamwise.functions.text import nfc
+from reamwise.model import Model
+from reamwise.plans.billing import billing_differences
 
 # Jobs that write tables or run streams take an output folder; they are covered elsewhere.
 WRITERS = {"ingest_orders_feed", "ingest_web_visits", "ingest_survey_responses", "ingest_support_tickets",
@@ -45,3 +48,22 @@ def test_score_reports_read_no_comments(spark, small_dir, report):
 def test_session_reports_shuffle_visits_few_times(spark, small_dir, report, most):
     plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= most
+
+
+@pytest.mark.parametrize("report", [jobs.linear_touch_attribution, jobs.data_quality_report, jobs.products_bought_together])
+def test_wide_groups_are_dealt_to_all_tasks(spark, small_dir, report):
+    """Partitions of a number that is asked for are not merged into few large ones."""
+    plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_billing_groups_are_dealt_to_all_tasks(spark, small_dir):
+    plan = billing_differences(Model(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_only_texts_beyond_ascii_are_sent_to_python(spark):
+    df = spark.createDataFrame([("cafe\u0301",), ("plain",), (None,), ("",)], "t string").select(nfc("t").alias("t"))
+    assert [r.t for r in df.collect()] == ["caf\u00e9", "plain", None, ""]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" in plan
