@@ -11,6 +11,8 @@ as large as the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,3 +163,54 @@ def sessionize(visits: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds:
     return (starts.join(reaching, [key, "_span"], "left")
             .withColumn(out, F.when(F.col("_start") <= F.col("_until"), F.col("_open")).otherwise(F.col("_start")))
             .drop("_span", "_before", "_start", "_until", "_open"))
+
+
+def sessions_by_span(rows: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
+                     out: str = "session_start", end: str | None = None) -> DataFrame:
+    """Tag each row with its span ``_span`` and the start of its session within that span.
+
+    Sessions are those of :func:`sessionize`, cut at the edges of spans.  Rows are
+    shuffled once, by key and span; a column ``_span`` that they bring is kept.  Rows
+    that are equal in ``key``, ``ts`` and ``tiebreak`` are copies and count once.
+    ``_edge`` marks sessions that may go on in a neighbouring span; periods up to
+    ``end`` must end in the span they begin in.
+    """
+    end, gap = end or ts, F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    span = Window.partitionBy(key, "_span")
+    scan = span.orderBy(ts, tiebreak)
+    rows = rows if "_span" in rows.columns else rows.withColumn("_span", span_number(F.col(ts)))
+    begin = F.date_add(F.lit("1970-01-01").cast("date"), F.col("_span") * SPAN_DAYS).cast("timestamp_ntz")
+    until = begin + F.expr(f"INTERVAL {SPAN_DAYS} DAYS")
+    copied = (F.col(ts) == F.col("_ts")) & (F.col(tiebreak) == F.col("_tie"))
+    return (rows.withColumns({"_ts": F.lag(ts).over(scan), "_tie": F.lag(tiebreak).over(scan),
+                              "_before": F.max(end).over(scan.rowsBetween(Window.unboundedPreceding, -1))})
+            .withColumn(out, F.when(F.col("_before").isNull() | (F.col(ts) > F.col("_before") + gap), F.col(ts)))
+            .withColumn(out, F.max(out).over(scan.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumns({"_last": F.max(out).over(span), "_end": F.max(end).over(span)})
+            .filter(~F.coalesce(copied, F.lit(False)))
+            .withColumn("_edge", (F.col(out) <= begin + gap) | ((F.col(out) == F.col("_last")) & (F.col("_end") + gap >= until)))
+            .drop("_ts", "_tie", "_before", "_last", "_end"))
+
+
+def per_session(rows: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
+                summarise: Callable[[DataFrame, list[str]], DataFrame], out: str = "session_start",
+                end: str | None = None) -> DataFrame:
+    """What ``summarise(rows, keys)`` makes of every session.
+
+    ``summarise`` groups rows by ``keys``, which include ``key`` and ``out``.  Most
+    sessions lie within a span and are summarised where :func:`sessions_by_span` forms
+    them; only those at an edge, at most two per key and span, are joined and shuffled again.
+    """
+    gap, keys = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS"), [key, "_span", out]
+    tagged = sessions_by_span(rows, key, ts, tiebreak, gap_seconds, out, end)
+    edge = tagged.filter("_edge").drop("_edge")
+    scan = Window.partitionBy(key).orderBy(out)
+    whole = (edge.groupBy(*keys).agg(F.max(end or ts).alias("_end"))
+             .withColumn("_before", F.lag("_end").over(scan))
+             .withColumn("_whole", F.when(F.col("_before").isNull() | (F.col(out) > F.col("_before") + gap), F.col(out)))
+             .withColumn("_whole", F.max("_whole").over(scan.rowsBetween(Window.unboundedPreceding, 0)))
+             .select(*keys, "_whole"))
+    across = (edge.join(whole, keys).withColumn(out, F.col("_whole")).withColumn("_span", span_number(F.col(out)))
+              .drop("_whole"))
+    return (summarise(tagged.filter(~F.col("_edge")).drop("_edge"), keys)
+            .unionByName(summarise(across, keys)).drop("_span"))

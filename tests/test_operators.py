@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reamwise.operators.quantiles import exact_percentiles
 from reamwise.operators.running import running_sum
-from reamwise.operators.sequences import SPAN_DAYS, adjacent_value, carry_forward, sessionize
+from reamwise.operators.sequences import SPAN_DAYS, adjacent_value, carry_forward, per_session, sessionize
 from reamwise.operators.similarity import close_pairs
 
 rng = random.Random(20240101)
@@ -110,3 +110,24 @@ def test_sessions_reach_over_several_spans(spark):
     got = sessionize(df, "k", "at", "id", 600, end="until")
     assert got.columns == [*df.columns, "session_start"]
     assert {r["id"]: r["session_start"] for r in got.collect()} == want
+
+
+def test_sessions_at_edges_of_spans_are_summarised_whole(spark):
+    """Visits around the edges of spans, each delivered twice, and one account that never pauses for a whole span."""
+    edge = datetime(1970, 1, 1) + timedelta(days=200 * SPAN_DAYS)
+    rows = [(rng.randint(1, 4), i, edge + timedelta(days=SPAN_DAYS * rng.randint(0, 3), minutes=rng.randint(-90, 90)))
+            for i in range(200)]
+    rows += [(5, 1000 + i, edge + timedelta(hours=12 * i - 30)) for i in range(2 * SPAN_DAYS + 9)]
+    want = {}
+    for gap, keys in ((10, (1, 2, 3, 4)), (12 * 60, (5,))):
+        last = {}
+        for key, _, at in sorted((r for r in rows if r[0] in keys), key=lambda r: (r[0], r[2], r[1])):
+            start, end = last.get(key, (at, at))
+            start = at if at > end + timedelta(minutes=gap) else start
+            last[key] = (start, at)
+            want[key, start] = (at, want.get((key, start), (at, 0))[1] + 1)
+        df = spark.createDataFrame([r for r in rows if r[0] in keys] * 2, "k long, id long, at timestamp_ntz")
+        got = per_session(df, "k", "at", "id", gap * 60,
+                          lambda r, by: r.groupBy(*by).agg(F.max("at").alias("end"), F.count("*").alias("n")))
+        assert {(r.k, r.session_start): (r.end, r.n) for r in got.collect()} == {k: v for k, v in want.items() if k[0] in keys}
+        assert got.count() == sum(k[0] in keys for k in want)

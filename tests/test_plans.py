@@ -50,6 +50,12 @@ def test_session_reports_shuffle_visits_few_times(spark, small_dir, report, most
     assert plan.count("Exchange hashpartitioning") <= most
 
 
+@pytest.mark.parametrize("report", [jobs.web_sessions, jobs.visit_to_order_conversion])
+def test_session_reports_do_not_shuffle_visits_by_id(spark, small_dir, report):
+    plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(visit_id" not in plan
+
+
 @pytest.mark.parametrize("report", [jobs.linear_touch_attribution, jobs.data_quality_report, jobs.products_bought_together])
 def test_wide_groups_are_dealt_to_all_tasks(spark, small_dir, report):
     """Partitions of a number that is asked for are not merged into few large ones."""
