@@ -50,7 +50,7 @@ def test_session_reports_shuffle_visits_few_times(spark, small_dir, report, most
     assert plan.count("Exchange hashpartitioning") <= most
 
 
-@pytest.mark.parametrize("report", [jobs.web_sessions, jobs.visit_to_order_conversion])
+@pytest.mark.parametrize("report", [jobs.web_sessions, jobs.web_funnel_by_channel, jobs.visit_to_order_conversion])
 def test_session_reports_do_not_shuffle_visits_by_id(spark, small_dir, report):
     plan = report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(visit_id" not in plan
