@@ -16,7 +16,7 @@ from reamwise.functions.measures import MONEY, money, zero
 from reamwise.model import Model
 from reamwise.operators.sequences import forward_micros, numbered, running_counts, span_number
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
-from reamwise.plans.web import SESSIONS_CTE, session_visits
+from reamwise.plans.web import SESSIONS_CTE, each_session
 from reamwise.sources.snapshots import read_snapshot, write_snapshot
 
 # ---------------------------------------------------------------- duplicate accounts
@@ -121,7 +121,7 @@ def account_timeline(m: Model) -> DataFrame:
                            F.col(values["usd"]).alias("amount_usd") if "usd" in values else F.lit(None).cast(MONEY).alias("amount_usd"),
                            F.col(values["nps"]).alias("nps_score") if "nps" in values else F.lit(None).cast("int").alias("nps_score"))
 
-    sessions = session_visits(m).select("account_id", "session_start").distinct()
+    sessions = each_session(m, lambda visits, keys: visits.select(*keys).distinct())
     rows = reduce(DataFrame.unionByName, [
         entries(m.live_orders, "order", "occurred_at", "order_id", usd="amount_usd"),
         entries(sessions, "session", "session_start", None),
