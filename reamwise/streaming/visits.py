@@ -34,10 +34,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reamwise.functions.calendar import hours_between
-from reamwise.operators.sequences import sessionize
+from reamwise.operators.sequences import per_session, sessions_by_span
 from reamwise.plans.cleaned_sql import CLEANED_VIEWS
 from reamwise.sources.files import table_exists
-from reamwise.sources.ingest import clean_visit_rows
+from reamwise.sources.ingest import clean_visit_rows, delivered_visit_rows
 from reamwise.sources.schemas import WEB_VISITS
 from reamwise.sources.sinks import replace_partitions
 from reamwise.streaming.sources import FILES_PER_BATCH, read_stream
@@ -60,29 +60,35 @@ def _earlier(spark: SparkSession, path: str, dates: list, batch_id: int, columns
 
 
 def new_visits(batch: DataFrame, batch_id: int, out_dir: str, lateness_hours: float) -> DataFrame:
-    """Store the batch's visits not delivered before; return them with a ``late`` flag."""
+    """Store the batch's visits not delivered before; return them with a ``late`` flag.
+
+    Copies of a visit share its day, so visits are shuffled once, by day and, where a
+    batch has few days, by parts of a day: repeats are dropped and files written there.
+    """
     spark = batch.sparkSession
-    clean = (clean_visit_rows(batch)
-             .withColumn("late", hours_between(F.col("occurred_at"), F.col("received_at"))
-                         > F.lit(float(lateness_hours)))
-             .withColumn("batch", F.lit(batch_id).cast("long"))
-             .persist())
     # Days the batch touches: at most one row per calendar day, so a short list.
-    days = clean.groupBy("visit_date").agg(F.max("received_at").alias("latest")).collect()
+    days = (batch.groupBy(F.col("occurred_at").cast("date").alias("visit_date"))
+            .agg(F.max("received_at").alias("latest")).collect())
     if not days:
-        clean.unpersist()
-        return clean.limit(0)
+        return clean_visit_rows(batch).withColumns({"late": F.lit(False), "batch": F.lit(batch_id).cast("long")}).limit(0)
     dates = [d["visit_date"] for d in days]
     latest = max((d["latest"] for d in days if d["latest"] is not None), default=None)
     progress = spark.createDataFrame([(latest, batch_id)], "latest timestamp_ntz, batch bigint")
     replace_partitions(progress, f"{out_dir}/progress", BATCH_ONLY)
+    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // len(dates))
+    part, place = F.pmod(F.xxhash64("visit_id"), F.lit(parts)), ["visit_date", "_part", "visit_id"]
+    fresh = (delivered_visit_rows(batch).withColumn("_part", part)
+             .repartition("visit_date", "_part").dropDuplicates(place)
+             .withColumn("late", hours_between(F.col("occurred_at"), F.col("received_at"))
+                         > F.lit(float(lateness_hours)))
+             .withColumn("batch", F.lit(batch_id).cast("long")))
     seen = _earlier(spark, f"{out_dir}/visits", dates, batch_id, ["visit_date", "visit_id"])
-    fresh = clean if seen is None else clean.join(seen, ["visit_date", "visit_id"], "left_anti")
-    replace_partitions(fresh.hint("rebalance", "visit_date"), f"{out_dir}/visits", BATCH_PARTITIONS)
+    if seen is not None:
+        fresh = fresh.join(seen.withColumn("_part", part), place, "left_anti")
+    replace_partitions(fresh.drop("_part"), f"{out_dir}/visits", BATCH_PARTITIONS)
     stored = spark.read.parquet(f"{out_dir}/visits").filter(
         F.col("visit_date").isin(dates) & (F.col("batch") == batch_id))
     replace_partitions(stored.filter("late").sortWithinPartitions("visit_date"), f"{out_dir}/late", BATCH_ONLY)
-    clean.unpersist()
     return stored
 
 
@@ -167,10 +173,11 @@ def process_session_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None
     fresh = (new_visits(batch, batch_id, out_dir, SESSION_LATENESS_HOURS)
              .filter(~F.col("late") & F.col("account_id").isNotNull())
              .select("visit_id", "account_id", "occurred_at"))
-    tagged = sessionize(fresh, "account_id", "occurred_at", "visit_id", SESSION_GAP_SECONDS)
-    parts = (tagged.groupBy("account_id", "session_start")
+    # Sessions are left cut at the edges of spans: reading joins parts anyway.
+    tagged = sessions_by_span(fresh, "account_id", "occurred_at", "visit_id", SESSION_GAP_SECONDS)
+    parts = (tagged.groupBy("account_id", "_span", "session_start")
              .agg(F.max("occurred_at").alias("session_end"), F.count("*").alias("n_visits"))
-             .withColumn("batch", F.lit(batch_id).cast("long")))
+             .drop("_span").withColumn("batch", F.lit(batch_id).cast("long")))
     replace_partitions(parts, f"{out_dir}/session_parts", BATCH_ONLY)
 
 
@@ -195,9 +202,12 @@ def read_sessions(spark: SparkSession, out_dir: str, include_open: bool = False)
         return spark.createDataFrame([], "account_id bigint, session_start timestamp_ntz, "
                                          "session_end timestamp_ntz, n_visits bigint")
     parts = spark.read.parquet(f"{out_dir}/session_parts").withColumnRenamed("session_start", "part_start")
-    sessions = (sessionize(parts, "account_id", "part_start", "batch", SESSION_GAP_SECONDS, end="session_end")
-                .groupBy("account_id", "session_start")
-                .agg(F.max("session_end").alias("session_end"), F.sum("n_visits").cast("bigint").alias("n_visits")))
+
+    def joined(parts: DataFrame, keys: list[str]) -> DataFrame:
+        return parts.groupBy(*keys).agg(F.max("session_end").alias("session_end"),
+                                        F.sum("n_visits").cast("bigint").alias("n_visits"))
+
+    sessions = per_session(parts, "account_id", "part_start", "batch", SESSION_GAP_SECONDS, joined, end="session_end")
     if include_open:
         return sessions
     gap_end = F.col("session_end") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
