@@ -10,6 +10,7 @@ from reamwise import jobs
 from reamwise.functions.text import nfc
 from reamwise.model import Model
 from reamwise.plans.billing import billing_differences
+from reamwise.plans.customers import account_timeline
 
 # Jobs that write tables or run streams take an output folder; they are covered elsewhere.
 WRITERS = {"ingest_orders_feed", "ingest_web_visits", "ingest_survey_responses", "ingest_support_tickets",
@@ -56,6 +57,11 @@ def test_session_reports_do_not_shuffle_visits_by_id(spark, small_dir, report):
     assert "hashpartitioning(visit_id" not in plan
 
 
+def test_timeline_does_not_shuffle_visits_by_id(spark, small_dir):
+    plan = account_timeline(Model(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "web_visits" in plan and "hashpartitioning(visit_id" not in plan
+
+
 @pytest.mark.parametrize("report", [jobs.linear_touch_attribution, jobs.data_quality_report, jobs.products_bought_together])
 def test_wide_groups_are_dealt_to_all_tasks(spark, small_dir, report):
     """Partitions of a number that is asked for are not merged into few large ones."""
