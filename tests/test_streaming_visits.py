@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reamwise.operators.sequences import SPAN_DAYS
 from reamwise.sources.schemas import WEB_VISITS
 from reamwise.sources.tables import read_table
 from reamwise.streaming import visits
@@ -66,6 +67,17 @@ def test_files_out_of_order_give_the_same_sessions(spark):
         assert {tuple(r) for r in closed} == {w for w in want if w[2] != at(30)}
 
 
+def test_a_session_over_the_edge_of_a_span_is_stored_in_parts_and_read_whole(spark):
+    """No visit is shuffled again to join the parts before they are stored."""
+    edge = datetime(1970, 1, 1) + timedelta(days=221 * SPAN_DAYS)
+    hour = (edge - at(0)).total_seconds() / 3600
+    out = tempfile.mkdtemp(prefix="sessions-out-")
+    visits.process_session_batch(batch_of(spark, [(1, 7, hour - 0.25), (2, 7, hour), (2, 7, hour), (3, 7, hour + 0.25)]), 0, out)
+    assert spark.read.parquet(f"{out}/session_parts").count() == 2
+    got = visits.read_sessions(spark, out, include_open=True).collect()
+    assert [tuple(r) for r in got] == [(7, edge - timedelta(minutes=15), edge + timedelta(minutes=15), 3)]
+
+
 def test_hour_is_published_once_closed(spark):
     out = tempfile.mkdtemp(prefix="visits-out-")
     visits.process_hourly_batch(batch_of(spark, [(1, 7, 10.5), (2, 8, 34.9)]), 0, out)
