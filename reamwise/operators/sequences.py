@@ -26,7 +26,7 @@ def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column],
     Rows are scanned in ascending (``bucket``, ``order``); ``bucket`` is a
     coarse prefix of that order (a span number for a timestamp) and
     ``order`` are value expressions.  To scan backwards, pass negated
-    buckets and keys (see :func:`backward_span` and :func:`backward_micros`).
+    buckets and keys.
     """
     b = df.withColumn("_bucket", bucket)
     keys = [o.alias(f"_o{i}") for i, o in enumerate(order)]
@@ -123,18 +123,10 @@ def span_number(ts: Column) -> Column:
     return F.floor(day_number(ts) / SPAN_DAYS).cast("int")
 
 
-def backward_span(ts: Column) -> Column:
-    return -span_number(ts)
-
-
 def forward_micros(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
 
-def backward_micros(ts: Column) -> Column:
-    return -forward_micros(ts)
-
-
 def sessionize(visits: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
                out: str = "session_start", end: str | None = None) -> DataFrame:
     """Tag each row with the start time of its session.
