@@ -29,12 +29,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of rows that repeat a doc_id one stays, the first by text; rows without an id are left alone.
     """
-    copies = near_duplicates(docs, width=5, percent=80).where("not kept").select("doc_id").distinct()
-    stay = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    marked = near_duplicates(docs, width=5, percent=80).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    # Written tables have a known size, so short ones are broadcast and the texts stay where they are.
+    special = settle(marked.where("not kept or n_rows > 1"), "special")
+    repeated = settle(special.where("kept").select("doc_id"), "repeated")
     first = Window.partitionBy("doc_id").orderBy("text", *[c for c in docs.columns if c not in ("doc_id", "text")])
-    one = stay.join(repeated, "doc_id").withColumn("_turn", F.row_number().over(first)).where("_turn = 1")
-    return stay.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
+    one = docs.join(repeated, "doc_id", "left_semi").withColumn("_turn", F.row_number().over(first)).where("_turn = 1")
+    return docs.join(special, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,21 @@ def test_groups_at_the_threshold_equal_brute_force(spark, monkeypatch, block):
     assert 3 < len(set(expected.values())) < len(texts)
 
 
+def test_texts_are_fetched_only_for_buckets_with_several_components(spark, monkeypatch):
+    counts, settle = {}, nd.settle
+
+    def counted(df, purpose):
+        table = settle(df, purpose)
+        counts[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(nd, "settle", counted)
+    texts = [edited(words(1, 200), copy, 0.002) for copy in range(12)]
+    found = nd.near_duplicates(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA), width=2).collect()
+    assert {r.component_id for r in found} == {0}
+    assert counts["buckets"] > 0 and counts["apart-members"] == 0
+
+
 def test_common_counts_equal_set_intersections(monkeypatch):
     monkeypatch.setattr(nd, "ITEMS_AT_ONCE", 7)
     rng = np.random.default_rng(1)

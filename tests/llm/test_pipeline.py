@@ -36,6 +36,13 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, *range(3, 3 + len(ODD_TEXTS))]
 
 
+def test_texts_stay_where_they_are_when_few_documents_go(spark):
+    base = words(1, 80)
+    kept = keep_one_of_each(spark, frame(spark, [" ".join(base), " ".join(base[:-2]), " ".join(words(2, 80))]), "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_documents_with_benchmark_items_go(spark, tmp_path):
     item = words(3, 40)
     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
