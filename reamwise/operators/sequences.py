last_touch_attribution: find the last visit in one shuffle

Symptom: last_touch_attribution shuffled orders and visits several times to credit each order to one channel.
Evidence: the plan had 14 exchanges: live orders were built anew for the total and for orders without an account, and visits went through a second shuffle and a join only to carry visits over from earlier quarters.
Fix: carry_forward can be told how long a value is wanted; visits near the end of a quarter are copied to the next one, so the join and its shuffles go, and the total is the sum over the credited channels.
Effect: at 1 GB of input CPU 776 -> 411 s, shuffle 4.65 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 2845 -> 1650 s, shuffle 30.73 -> 15.89 GB, spill 0.63 -> 0.15 GB, read 6.01 -> 3.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 877 -> 772 MB; with hot keys, at 1 GB of input CPU 704 -> 387 s, shuffle 4.44 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.64 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -20,14 +20,25 @@ from reamwise.operators.dealing import deal
 
 
 def carry_forward(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str,
-                  out: str) -> DataFrame:
+                  out: str, until: Column | None = None) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row, per ``key``.
 
     Rows are scanned in ascending (``bucket``, ``order``); ``bucket`` is a
     coarse prefix of that order (a span number for a timestamp) and
     ``order`` are value expressions.  To scan backwards, pass negated
     buckets and keys.
+
+    Where a value is wanted for a limited time only, ``until`` is the last bucket
+    that it may be wanted in.  Values are then copied to the buckets up to there, and
+    rows are shuffled once; a row of a later bucket may get NULL instead of the value.
     """
+    if until is not None:
+        wanted = F.when(F.col(value).isNotNull(), F.sequence(bucket, until))
+        scan = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        # Shuffled before the window, which would otherwise send its order expressions along.
+        return (df.withColumn("_bucket", F.explode(F.coalesce(wanted, F.array(bucket)))).repartition(key, "_bucket")
+                .withColumn(out, F.last(value, ignorenulls=True).over(scan))
+                .filter(F.col("_bucket").eqNullSafe(bucket)).drop("_bucket"))
     b = df.withColumn("_bucket", bucket)
     keys = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     b = b.select("*", *keys)

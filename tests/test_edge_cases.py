@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from reamwise.model import Model
+from reamwise.operators.sequences import SPAN_DAYS
 from reamwise.plans import accounts, learning, reps, sales, web
 from reamwise.sources import schemas
 
@@ -160,6 +161,20 @@ def test_linear_attribution_counts_both_ends_of_the_window(spark):
     assert got == {"search": (0.5, 20.0), "social": (0.25, 10.0), "unknown": (0.25, 10.0), "none": (1.0, 5.0)}
 
 
+def test_last_touch_is_found_over_the_edge_of_a_span(spark):
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(days=221 * SPAN_DAYS)
+    def visit(id, account, when, channel):
+        return (id, account, when, when, channel, "/", None, "phone")
+    visits = [visit(1, 1, edge - dt.timedelta(days=6), "email"), visit(1, 1, edge - dt.timedelta(days=6), "email"),
+              visit(2, 1, edge - dt.timedelta(days=8), "search"), visit(3, 2, edge - dt.timedelta(days=6, seconds=1), "social"),
+              visit(4, 3, edge + dt.timedelta(days=1), None), visit(5, 3, edge - dt.timedelta(days=1), "direct"),
+              visit(6, None, edge, "referral")]
+    orders = [feed_row(i, 1, i, edge + dt.timedelta(days=1), "placed", std=1) for i in (1, 2, 3, 4)]
+    m = Model(spark, tables=base_tables(spark, orders, visits_rows=visits))
+    got = {r["channel"]: (r["n_orders"], r["share"]) for r in web.last_touch_attribution(m).collect()}
+    assert got == {"email": (1, 0.25), "unknown": (1, 0.25), "none": (2, 0.5)}
+
+
 def test_forecast_from_eighteen_steady_months_stays_steady(spark):
     rows = [feed_row(i, 1, 1, T(2023 + i // 12, i % 12 + 1, 28), "placed", std=100) for i in range(18)]
     rows.append(feed_row(18, 1, 1, T(2024, 7, 31), "placed", std=100))

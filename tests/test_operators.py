@@ -67,6 +67,22 @@ def test_adjacent_value_and_carry_forward_equal_pandas(spark):
         assert ((g.isna() & w.isna()) | (g == w)).loc[w.index].all(), col
 
 
+def test_a_value_wanted_for_a_time_reaches_over_bucket_edges(spark):
+    """Up to 15 after its own time every value is found, also from the bucket before; NULL keys and times stay."""
+    rows = [(rng.choice([1, 2, None]), i, rng.choice([None, *range(90)]), (i if rng.random() < 0.2 else None)) for i in range(300)]
+    df = (spark.createDataFrame(rows, "k long, id long, t long, v long")
+          .withColumn("v", F.when(F.col("v").isNotNull(), F.struct("t", "id"))))
+    carried = carry_forward(df, "k", F.floor(F.col("t") / 10), [F.col("t"), F.col("id")], "v", "last_v",
+                            until=F.floor((F.col("t") + 15) / 10))
+    got = {r["id"]: r["last_v"] for r in carried.collect()}
+    assert carried.count() == len(got) == len(rows)
+    for k, i, t, _ in rows:
+        if t is not None:
+            want = max(((u, j) for q, j, u, v in rows if q == k and u is not None and v is not None and (u, j) <= (t, i)), default=None)
+            recent = want if want and want[0] >= t - 15 else None
+            assert (tuple(got[i]) if got[i] and got[i]["t"] >= t - 15 else None) == recent
+
+
 def levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):

@@ -57,6 +57,12 @@ def test_session_reports_do_not_shuffle_visits_by_id(spark, small_dir, report):
     assert "hashpartitioning(visit_id" not in plan
 
 
+def test_last_touch_reads_and_shuffles_orders_and_visits_once(spark, small_dir):
+    plan = jobs.last_touch_attribution(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning(account_id") == 1
+
+
 def test_timeline_does_not_shuffle_visits_by_id(spark, small_dir):
     plan = account_timeline(Model(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "web_visits" in plan and "hashpartitioning(visit_id" not in plan
